@@ -47,7 +47,8 @@ def round_half_away(c: Column | str, digits: int) -> Column:
 
 def fixed_text(c: Column | str, digits: int) -> Column:
     """Text with exactly ``digits`` decimals after half-away rounding; NULL stays NULL."""
-    return F.format_string(f"%.{digits}f", round_half_away(c, digits))
+    rounded = round_half_away(c, digits)
+    return F.when(rounded.isNotNull(), F.format_string(f"%.{digits}f", rounded))
 
 
 def plain_text(c: Column | str, digits: int) -> Column:

@@ -227,8 +227,8 @@ def return_correlation(returns: DataFrame, members: DataFrame) -> DataFrame:
     )
     out = upper.unionByName(lower)
     # One diagonal row per symbol with returns: keep the matrix only if there are two.
-    enough = stats.where(F.col("symbol_a") == F.col("symbol_b")).agg(F.count(F.lit(1)).alias("_k")).where("_k >= 2")
-    return out.join(F.broadcast(enough), how="left_semi")
+    n_symbols = stats.where(F.col("symbol_a") == F.col("symbol_b")).agg(F.count(F.lit(1))).scalar()
+    return out.where(n_symbols >= 2)
 
 
 def pair_correlation(pct: DataFrame, members: DataFrame) -> DataFrame:
