@@ -5,10 +5,30 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+from tickwise.sources.tables import SCHEMAS, table_path
+
+
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each landed table of ``folder`` as a view of its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in SCHEMAS:
+        path = table_path(folder, name)
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:

@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
-import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from tickwise.session import build_session  # noqa: E402
-from tickwise.sources.tables import SCHEMAS, table_path  # noqa: E402
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from compare import data_root, duck_for
+from tickwise.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -50,16 +42,6 @@ def spark():
     session.stop()
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = table_path(folder, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return duck_for(data_dir)

@@ -23,7 +23,7 @@ def test_matches_sql(spark, duck, data_dir, name, job, query):
 
 
 def test_mentions_on_odd_rows(spark, odd_dir):
-    from conftest import duck_for
+    from compare import duck_for
 
     assert_same(X.symbol_mentions(spark, odd_dir), duck_for(odd_dir).sql(X.SYMBOL_MENTIONS_SQL))
 

@@ -33,7 +33,7 @@ def test_matches_sql(spark, duck, data_dir, name, job, query, ordered):
 def test_registry_edits_on_other_tables(spark, folder):
     import os
 
-    from conftest import data_root, duck_for
+    from compare import data_root, duck_for
 
     d = os.path.join(data_root(), folder)
     con = duck_for(d)
