@@ -104,12 +104,13 @@ def constituents(pages: DataFrame, rule: IndexRule, parsed: DataFrame | None = N
     return first.select("page_id", "symbol", *[F.col(f"r.{f}").alias(f) for f in fields])
 
 
-def all_members(pages: DataFrame) -> DataFrame:
+def all_members(pages: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Distinct (index_symbol, symbol, name, rule order) over every page of the three indices.
 
-    The pages are parsed once and the parsed rows are shared by the rules.
+    Pass the parsed table rows (``sources.html.table_rows``), stored once, so
+    the three rules share one parse of the pages.
     """
-    parsed = table_rows(pages)
+    parsed = parsed if parsed is not None else table_rows(pages)
     parts = []
     for order, rule in enumerate(RULES):
         c = constituents(pages, rule, parsed)

@@ -140,6 +140,7 @@ class PriceTable:
         self.spark = spark
         self.root = root
         self.month_format = month_format
+        self._cached: tuple[int, list[tuple[str, int]], set[str]] | None = None
 
     # -- layout
     def _data(self, version: int) -> str:
@@ -152,7 +153,13 @@ class PriceTable:
         return os.path.join(self.root, "rejects", f"v={version:08d}")
 
     def manifest(self) -> tuple[int, list[tuple[str, int]], set[str]]:
-        """Newest version, its (month, version) parts and the run keys applied so far."""
+        """Newest version, its (month, version) parts and the run keys applied so far.
+
+        The manifest written by this object's last merge is remembered, so a
+        chain of merges does not re-read it; a fresh object reads the newest one.
+        """
+        if self._cached is not None:
+            return self._cached
         path = os.path.join(self.root, "manifest")
         if not path_exists(self.spark, path):
             return 0, [], set()
@@ -189,19 +196,27 @@ class PriceTable:
         ``(fetched_at, row_seq)`` among stored and incoming rows wins, with all
         its values, NULLs included.  Returns rows processed (the batch's
         winning rows, updates included) and rejects written.
+
+        The batch is deduplicated once and written beside the table; the
+        touched months and the row count are then read from that small staged
+        copy, and only the touched months of the table are read and rewritten.
+        The rewrite is range-partitioned by (month, symbol), so a large month
+        is split over many tasks and a small one shares a task, and each task
+        writes about one file per month it holds.
         """
         version, parts, runs = self.manifest()
         if run_key is not None and run_key in runs:
             return MergeReport(version, 0, 0, True)
         new_version = version + 1
         month = F.date_format("timestamp", self.month_format)
-        incoming = latest_per_key(batch, keep_order=True).withColumn("month", month)
-        # The months a batch touches are calendar keys, a bounded set.
+        staged_path = os.path.join(self.root, "incoming", f"v={new_version:08d}")
+        incoming = write_table(latest_per_key(batch, keep_order=True).withColumn("month", month), staged_path)
         touched = sorted(r["month"] for r in incoming.select("month").distinct().collect())
+        processed = incoming.count()
         stored = self.read(touched, with_order=True).withColumn("month", month)
         merged = latest_per_key(stored.unionByName(incoming).drop("month"), keep_order=True).withColumn("month", month)
         (
-            merged.repartition("month", "symbol")
+            merged.repartitionByRange("month", "symbol")
             .sortWithinPartitions("month", "symbol", "timestamp")
             .write.mode("errorifexists")
             .partitionBy("month")
@@ -211,16 +226,15 @@ class PriceTable:
         if rejects is not None:
             rejects.write.mode("errorifexists").parquet(self._rejects(new_version))
             n_rejected = self.spark.read.parquet(self._rejects(new_version)).count()
-        processed = incoming.count()
         kept = {m: v for m, v in parts}
         for m in touched:
             kept[m] = new_version
-        entries = [(m, v, None) for m, v in sorted(kept.items())] + [(None, None, k) for k in sorted(runs)]
-        if run_key is not None:
-            entries.append((None, None, run_key))
+        keys = sorted(runs | ({run_key} if run_key is not None else set()))
+        entries = [(m, v, None) for m, v in sorted(kept.items())] + [(None, None, k) for k in keys]
         if not entries:
             entries.append((None, None, None))
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
             self._manifest(new_version)
         )
+        self._cached = (new_version, sorted(kept.items()), set(keys))
         return MergeReport(new_version, processed, n_rejected, False)

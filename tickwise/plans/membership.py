@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import membership as M
 from tickwise.operators import registry as R
+from tickwise.operators.store import write_table
 from tickwise.plans import layers
 from tickwise.plans.warehouse import Warehouse
+from tickwise.session import new_work_dir
 from tickwise.sources import html
 from tickwise.sources.tables import read_table
 
@@ -25,16 +28,35 @@ def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return html.extract_html_tables(_pages(spark, data_dir))
 
 
+def parsed_pages(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> DataFrame:
+    """Parse every page's tables once and store the rows, for the rules to share."""
+    folder = folder or new_work_dir(spark, "parsed-pages")
+    return write_table(html.table_rows(pages), os.path.join(folder, "table_rows"), mode="overwrite")
+
+
+def _constituents(spark: SparkSession, data_dir: str, rule: M.IndexRule) -> DataFrame:
+    pages = _pages(spark, data_dir).where(F.col("index_symbol") == rule.index_symbol)
+    return M.constituents(pages, rule, parsed_pages(spark, pages))
+
+
 def composite_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.constituents(_pages(spark, data_dir), M.COMPOSITE)
+    return _constituents(spark, data_dir, M.COMPOSITE)
 
 
 def tech100_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.constituents(_pages(spark, data_dir), M.TECH100)
+    return _constituents(spark, data_dir, M.TECH100)
 
 
 def fifty_constituents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.constituents(_pages(spark, data_dir), M.FIFTY)
+    return _constituents(spark, data_dir, M.FIFTY)
+
+
+def _members(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
+    """Members of every index, parsed once and stored in the warehouse's run folder."""
+    pages = _pages(spark, data_dir)
+    run = os.path.join(wh.root, "runs", "membership")
+    found = M.all_members(pages, parsed_pages(spark, pages, run))
+    return write_table(found, os.path.join(run, "members"), mode="overwrite")
 
 
 def _warehouse(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None) -> Warehouse:
@@ -48,7 +70,7 @@ def _warehouse(spark: SparkSession, data_dir: str, name: str, warehouse: Warehou
 def upsert_index_constituents(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge the parsed members into the stored membership; leavers are never removed."""
     wh = _warehouse(spark, data_dir, "upsert-members", warehouse)
-    members = M.all_members(_pages(spark, data_dir)).withColumnRenamed("symbol", "stock_symbol")
+    members = _members(spark, data_dir, wh).withColumnRenamed("symbol", "stock_symbol")
     return wh.members.write(M.upsert_index_constituents(wh.members.read(), members))
 
 
@@ -57,7 +79,7 @@ def resolve_index_membership(spark: SparkSession, data_dir: str, now: dt.datetim
     """Register the indices and their members, store membership, report count and status per index."""
     wh = _warehouse(spark, data_dir, "resolve-members", warehouse)
     registry = wh.registry.read()
-    members = M.all_members(_pages(spark, data_dir))
+    members = _members(spark, data_dir, wh)
     indices = spark.createDataFrame(
         [(r.index_symbol, i) for i, r in enumerate(M.RULES)], "index_symbol string, rule_order int"
     )
