@@ -162,3 +162,29 @@ def test_ema_stays_within_the_close_range(spark):
             e200 = c * 0.009950248756 + e200 * (1 - 0.009950248756)
         assert lo <= r.ema_50 <= hi and lo <= r.ema_200 <= hi
         assert math.isclose(r.ema_50, e50, rel_tol=1e-12) and math.isclose(r.ema_200, e200, rel_tol=1e-12)
+
+
+def test_pair_statistics_tiles_agree_with_brute_force(spark):
+    import random
+    from collections import defaultdict
+
+    rnd = random.Random(1)
+    rows = []
+    for s in [f"S{i:02d}" for i in range(23)]:
+        for d in range(70):
+            if rnd.random() < 0.8:
+                rows.append((s, dt.date(2024, 1, 1) + dt.timedelta(days=d), None if rnd.random() < 0.05 else rnd.gauss(0, 1)))
+    df = spark.createDataFrame(rows, "symbol string, date date, v double")
+    tiled = {(r.symbol_a, r.symbol_b): r for r in A.pair_statistics(df, "v", tile_symbols=5).collect()}
+    by = defaultdict(dict)
+    for s, d, v in rows:
+        by[s][d] = v
+    syms = sorted(by)
+    expected_pairs = {(a, b) for a in syms for b in syms if a <= b and set(by[a]) & set(by[b])}
+    assert set(tiled) == expected_pairs
+    for (a, b), r in tiled.items():
+        both = [d for d in set(by[a]) & set(by[b]) if by[a][d] is not None and by[b][d] is not None]
+        assert (r.common, r.n) == (len(set(by[a]) & set(by[b])), len(both))
+        for got, want in ((r.sa, sum(by[a][d] for d in both)), (r.sb, sum(by[b][d] for d in both)),
+                          (r.sab, sum(by[a][d] * by[b][d] for d in both)), (r.saa, sum(by[a][d] ** 2 for d in both))):
+            assert math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)

@@ -140,51 +140,75 @@ PAIR_STATS = T.StructType(
 )
 
 
-def _chunk_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pair sums of one chunk of dates as matrix products (a <= b only).
+def _tile_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Pair sums between the two symbol tiles of one chunk of dates, as matrix products.
 
-    Rows are (symbol, date, value); a missing or NULL value is masked out, so
-    each pair is summed over the dates where both sides have a value.
+    Rows carry ``side`` 0 (left tile), 1 (right tile) or 2 (both, when the two
+    tiles are the same).  A missing or NULL value is masked out, so each pair
+    is summed over the dates where both sides have a value.  Pairs are emitted
+    once, ordered ``symbol_a <= symbol_b``.
     """
-    present = pdf.pivot_table(index="date", columns="symbol", values="present", aggfunc="max", fill_value=0)
-    values = pdf.pivot_table(index="date", columns="symbol", values="value", aggfunc="first", dropna=False)
-    values = values.reindex(index=present.index, columns=present.columns)
-    symbols = list(present.columns)
-    p = present.to_numpy(dtype=np.float64)
-    m = (~np.isnan(values.to_numpy(dtype=np.float64))).astype(np.float64)
-    x = np.nan_to_num(values.to_numpy(dtype=np.float64))
-    common = p.T @ p
-    n = m.T @ m
-    sa = x.T @ m  # sa[i, j]: sum of x_i over dates where j has a value (and i, since x_i is 0 otherwise)
-    saa = (x * x).T @ m
-    sab = x.T @ x
-    i, j = np.triu_indices(len(symbols))
+    dates = pd.Index(sorted(pdf["date"].unique()))
+
+    def side(rows: pd.DataFrame):
+        present = rows.pivot_table(index="date", columns="symbol", values="present", aggfunc="max", fill_value=0)
+        values = rows.pivot_table(index="date", columns="symbol", values="value", aggfunc="first", dropna=False)
+        present = present.reindex(index=dates, fill_value=0)
+        values = values.reindex(index=dates, columns=present.columns)
+        v = values.to_numpy(dtype=np.float64)
+        return (np.array(present.columns, dtype=object), present.to_numpy(dtype=np.float64),
+                (~np.isnan(v)).astype(np.float64), np.nan_to_num(v))
+
+    same = bool((pdf["side"] == 2).any())
+    left = side(pdf[pdf["side"].isin([0, 2])])
+    right = left if same else side(pdf[pdf["side"].isin([1, 2])])
+    (sa_sym, pa, ma, xa), (sb_sym, pb, mb, xb) = left, right
+    common = pa.T @ pb
+    n = ma.T @ mb
+    sum_a = xa.T @ mb
+    sum_b = ma.T @ xb
+    sq_a = (xa * xa).T @ mb
+    sq_b = ma.T @ (xb * xb)
+    cross = xa.T @ xb
+    if same:
+        i, j = np.triu_indices(len(sa_sym))
+    else:
+        i, j = (g.ravel() for g in np.meshgrid(np.arange(len(sa_sym)), np.arange(len(sb_sym)), indexing="ij"))
     keep = common[i, j] > 0
     i, j = i[keep], j[keep]
-    sym = np.array(symbols, dtype=object)
+    a, b = sa_sym[i], sb_sym[j]
+    swap = a > b
+
+    def pick(m1: np.ndarray, m2: np.ndarray) -> np.ndarray:
+        return np.where(swap, m2[i, j], m1[i, j])
+
     return pd.DataFrame(
         {
-            "symbol_a": sym[i],
-            "symbol_b": sym[j],
+            "symbol_a": np.where(swap, b, a),
+            "symbol_b": np.where(swap, a, b),
             "common": common[i, j].astype(np.int64),
             "n": n[i, j].astype(np.int64),
-            "sa": sa[i, j],
-            "sb": sa[j, i],
-            "saa": saa[i, j],
-            "sbb": saa[j, i],
-            "sab": sab[i, j],
+            "sa": pick(sum_a, sum_b),
+            "sb": pick(sum_b, sum_a),
+            "saa": pick(sq_a, sq_b),
+            "sbb": pick(sq_b, sq_a),
+            "sab": cross[i, j],
         }
     )
 
 
-def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month") -> DataFrame:
+def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month", tile_symbols: int = 256) -> DataFrame:
     """Per pair ``a <= b``: dates both present, dates both non-NULL, and the sums a
     Pearson correlation needs, over those dates.
 
-    Dates are cut into chunks (calendar months by default); each chunk turns its
-    slice into dense date × symbol matrices and emits one row of partial sums per
-    pair, so pairs are pre-aggregated per chunk instead of being expanded per
-    date.  The partial sums are then added up per pair.
+    This is a blocked matrix product.  Dates are cut into chunks (calendar
+    months by default) and symbols into hash tiles of about ``tile_symbols``;
+    each (chunk, tile pair) group builds two dense date × symbol matrices and
+    emits one row of partial sums per symbol pair.  No group holds more than a
+    month of dates for two tiles of symbols, pairs are never expanded per
+    date, and the partial sums are then added up per pair (with a map-side
+    partial aggregation).  The number of tiles comes from one count of the
+    distinct symbols.
     """
     rows = series.select(
         "symbol",
@@ -193,8 +217,19 @@ def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month") ->
         F.lit(1).alias("present"),
         F.date_trunc(chunk, "date").alias("_chunk"),
     )
-    partial = rows.groupBy("_chunk").applyInPandas(
-        lambda pdf: _chunk_pair_sums(pdf.drop(columns=["_chunk"])), PAIR_STATS
+    n_symbols = rows.select("symbol").distinct().count()
+    tiles = max(1, -(-n_symbols // tile_symbols))
+    tile = F.pmod(F.xxhash64("symbol"), F.lit(tiles))
+    other = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("_other")
+    spread = rows.withColumn("_tile", tile).select("*", other)
+    keyed = spread.select(
+        "symbol", "date", "value", "present", "_chunk",
+        F.least("_tile", "_other").alias("_ta"),
+        F.greatest("_tile", "_other").alias("_tb"),
+        F.when(F.col("_tile") == F.col("_other"), 2).when(F.col("_tile") < F.col("_other"), 0).otherwise(1).alias("side"),
+    )
+    partial = keyed.groupBy("_chunk", "_ta", "_tb").applyInPandas(
+        lambda pdf: _tile_pair_sums(pdf.drop(columns=["_chunk", "_ta", "_tb"])), PAIR_STATS
     )
     return partial.groupBy("symbol_a", "symbol_b").agg(
         *[F.sum(c).alias(c) for c in ["common", "n", "sa", "sb", "saa", "sbb", "sab"]]
