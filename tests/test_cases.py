@@ -150,9 +150,11 @@ def test_later_delivery_wins_and_null_key_is_rejected(spark, tmp_path):
     assert table.merge(B.good_deliveries(second), run_key="b").skipped
 
 
-def test_ema_stays_within_the_close_range(spark):
-    closes = [100.0 * (1 + 0.3 * math.sin(i / 7.0)) for i in range(700)]
-    ema = M.ema(bars(spark, closes).select("symbol", "timestamp", "close")).orderBy("timestamp").collect()
+@pytest.mark.parametrize("block_rows", [None, 16, 1])
+def test_ema_equals_the_recursion_and_stays_in_range(spark, block_rows):
+    closes = [100.0 * (1 + 0.3 * math.sin(i / 7.0)) + (i % 5) for i in range(700)]
+    series = bars(spark, closes).select("symbol", "timestamp", "close")
+    ema = M.ema(series, block_rows=block_rows).orderBy("timestamp").collect()
     lo = hi = closes[0]
     e50 = e200 = closes[0]
     for i, (c, r) in enumerate(zip(closes, ema)):

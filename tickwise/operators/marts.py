@@ -66,7 +66,7 @@ def sma(clean: DataFrame, periods: tuple[int, ...] = (20, 50), time_col: str = "
     return out
 
 
-def _block_rows(alphas: list[float], cap: int = 256) -> int:
+def _block_rows(alphas: list[float], cap: int = 512) -> int:
     """Rows per scan block so that (1 - a) ** -rows stays far from overflow."""
     rows = cap
     for a in alphas:
@@ -75,7 +75,8 @@ def _block_rows(alphas: list[float], cap: int = 256) -> int:
     return rows
 
 
-def ema(clean: DataFrame, periods: tuple[int, ...] = (50, 200), time_col: str = "timestamp") -> DataFrame:
+def ema(clean: DataFrame, periods: tuple[int, ...] = (50, 200), time_col: str = "timestamp",
+        block_rows: int | None = None) -> DataFrame:
     """EMA per symbol: ``e[1] = close[1]``, ``e[t] = close[t]·a + e[t-1]·(1 - a)``.
 
     The recursion is evaluated as a blocked parallel scan, entirely with window
@@ -84,13 +85,15 @@ def ema(clean: DataFrame, periods: tuple[int, ...] = (50, 200), time_col: str =
     ``z[t] = a·q^t·Σ close[k]·q^-k`` (``q = 1 - a``; all terms positive, so no
     cancellation).  Block ends are then chained: the EMA entering block ``b``
     folds the previous blocks' end values, ``E = z_end + q^len·E``, seeded with
-    the symbol's first close.  Finally ``e[t] = z[t] + q^t·E``.  No group is
-    ever materialised whole, so a very long series costs no more memory than a
-    short one.  The result is clamped to the running close range, which only
+    the symbol's first close, over a bounded frame of recent blocks (older
+    ones weigh less than double precision resolves).  Finally
+    ``e[t] = z[t] + q^t·E``.  No group is ever materialised whole and every
+    frame is bounded, so a very long series costs no more memory than a short
+    one.  The result is clamped to the running close range, which only
     removes last-bit rounding noise (an EMA is a convex combination of closes).
     """
     alphas = {n: ema_alpha(n) for n in periods}
-    block = _block_rows(list(alphas.values()))
+    block = block_rows or _block_rows(list(alphas.values()))
     w = series_window(time_col)
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     df = (
@@ -101,37 +104,43 @@ def ema(clean: DataFrame, periods: tuple[int, ...] = (50, 200), time_col: str =
         .withColumn("_t", F.col("_rn") - F.col("_blk") * block)
     )
     wb = Window.partitionBy("symbol", "_blk").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    running = {}
     for n, a in alphas.items():
         q = 1.0 - a
         if q <= 0:
-            df = df.withColumn(f"_z{n}", F.col("close"))
-            continue
-        scaled = F.col("close") * F.pow(F.lit(q), -F.col("_t"))
-        df = df.withColumn(f"_z{n}", F.lit(a) * F.pow(F.lit(q), F.col("_t")) * F.sum(scaled).over(wb))
+            running[f"_z{n}"] = F.col("close")
+        else:
+            scaled = F.col("close") * F.pow(F.lit(q), -F.col("_t"))
+            running[f"_z{n}"] = F.lit(a) * F.pow(F.lit(q), F.col("_t")) * F.sum(scaled).over(wb)
+    df = df.withColumns(running)
 
     ends = df.groupBy("symbol", "_blk").agg(
-        F.count(F.lit(1)).alias("_len"),
         F.min_by("close", "_t").alias("_first"),
         *[F.max_by(f"_z{n}", "_t").alias(f"_end{n}") for n in alphas],
     )
+    # Every block before a symbol's last one is full, so the EMA entering block
+    # b is E[b] = z_end[b-1] + D·E[b-1] with D = q^block, seeded by the first
+    # close.  Older blocks weigh D^k, below 1e-17 after a few blocks, so only
+    # the last `reach` block ends are folded (a bounded frame) and the seed
+    # enters as c0·D^b.
     wk = Window.partitionBy("symbol").orderBy("_blk")
     seed = F.first("_first").over(wk.rowsBetween(Window.unboundedPreceding, 0))
+    decay = {n: (1.0 - a) ** block for n, a in alphas.items() if a < 1}
+    reach = max([1, *[math.ceil(40 / -math.log(d)) for d in decay.values() if 0 < d < 1]])
     carries = []
-    for n, a in alphas.items():
-        q = 1.0 - a
-        prior = F.collect_list(F.struct(F.col(f"_end{n}").alias("z"), F.col("_len").alias("n"))).over(
-            wk.rowsBetween(Window.unboundedPreceding, -1)
-        )
-        fold = F.aggregate(prior, seed, lambda acc, x: x["z"] + F.pow(F.lit(q), x["n"]) * acc)
+    for n, d in decay.items():
+        prior = F.collect_list(F.col(f"_end{n}")).over(wk.rowsBetween(-reach, -1))
+        start = seed * F.pow(F.lit(d), F.col("_blk") - F.size(prior))
+        fold = F.aggregate(prior, start, lambda acc, z: z + F.lit(d) * acc)
         carries.append(fold.alias(f"_in{n}"))
     entry = ends.select("symbol", "_blk", *carries)
 
     out = df.join(entry, ["symbol", "_blk"])
     for n, a in alphas.items():
         q = 1.0 - a
-        raw = F.col(f"_z{n}") if q <= 0 else F.col(f"_z{n}") + F.pow(F.lit(q), F.col("_t")) * F.col(f"_in{n}")
+        raw = F.col(f"_z{n}") if n not in decay else F.col(f"_z{n}") + F.pow(F.lit(q), F.col("_t")) * F.col(f"_in{n}")
         out = out.withColumn(f"ema_{n}", F.least(F.greatest(raw, F.col("_lo")), F.col("_hi")))
-    helpers = ["_rn", "_lo", "_hi", "_blk", "_t", *[f"_z{n}" for n in alphas], *[f"_in{n}" for n in alphas]]
+    helpers = ["_rn", "_lo", "_hi", "_blk", "_t", *[f"_z{n}" for n in alphas], *[f"_in{n}" for n in decay]]
     return out.drop(*helpers)
 
 
