@@ -13,6 +13,7 @@ CASES = [
     ("upsert_prices", L.upsert_prices, L.UPSERT_PRICES_SQL),
     ("upsert_intraday_prices", L.upsert_intraday_prices, L.UPSERT_INTRADAY_PRICES_SQL),
     ("request_outcomes", L.request_outcomes, L.REQUEST_OUTCOMES_SQL),
+    ("merge_rejects", L.merge_rejects, L.MERGE_REJECTS_SQL),
     ("ingest_active_symbols", L.ingest_active_symbols, L.INGEST_ACTIVE_SYMBOLS_SQL),
     ("scheduled_daily_load", L.scheduled_daily_load, L.SCHEDULED_DAILY_LOAD_SQL),
     ("append_ingestion_log", L.append_ingestion_log, L.APPEND_INGESTION_LOG_SQL),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import context as C
 from tickwise.operators import explore as E
+from tickwise.operators import marts
 from tickwise.operators.store import write_table
 from tickwise.plans import layers, sql
 from tickwise.plans.registry import active_symbols
@@ -42,8 +43,21 @@ def context_blocks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 
 
 def stored_blocks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Render every block once and store it, so questions join to a table, not to its plan."""
-    return write_table(context_blocks(spark, data_dir, n), os.path.join(new_work_dir(spark, "context"), "blocks"))
+    """Render every block once and store it, so questions join to a table, not to its plan.
+
+    The clean bars and the daily mart are written first; the four kinds of
+    block then read those tables instead of each re-deriving them from the feed.
+    """
+    work = new_work_dir(spark, "context")
+    clean = write_table(layers.clean(spark, data_dir), os.path.join(work, "clean"))
+    daily = write_table(marts.daily_prices(clean), os.path.join(work, "daily"))
+    blocks = C.context_blocks(
+        C.price_context(daily, n),
+        C.indicator_context(marts.technical_indicators(clean), n),
+        C.snapshot_block(E.latest_snapshot(daily)),
+        C.ranges_block(E.price_range_stats(daily)),
+    )
+    return write_table(blocks, os.path.join(work, "blocks"))
 
 
 def retrieve_context(spark: SparkSession, data_dir: str, n: int = 10, blocks: DataFrame | None = None) -> DataFrame:

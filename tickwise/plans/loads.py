@@ -71,6 +71,12 @@ def upsert_intraday_prices(spark: SparkSession, data_dir: str, warehouse: Wareho
     return wh.prices.read()
 
 
+def merge_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered daily rows a price merge refuses, with the reason (a NaN volume or a missing key)."""
+    rejected = B.rejected_deliveries(layers.daily_feed(spark, data_dir))
+    return rejected.select("row_seq", "batch_id", "symbol", "timestamp", "fetched_at", "reason")
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.request_outcomes(
         read_table(spark, data_dir, "fetch_requests"),
@@ -290,6 +296,10 @@ FROM r"""
 
 UPSERT_PRICES_SQL = sql.with_ctes(sql.merged_cte(), body="SELECT * FROM merged")
 
+MERGE_REJECTS_SQL = """SELECT row_seq, batch_id, symbol, timestamp, fetched_at,
+  CASE WHEN symbol IS NULL OR timestamp IS NULL THEN 'null key' ELSE 'volume is NaN' END AS reason
+FROM daily_feed WHERE symbol IS NULL OR timestamp IS NULL OR isnan(volume)"""
+
 UPSERT_INTRADAY_PRICES_SQL = sql.with_ctes(sql.merged_cte(feed="intraday_feed"), body="SELECT * FROM merged")
 
 REQUEST_OUTCOMES_SQL = """WITH d AS (
