@@ -34,6 +34,9 @@ def test_matches_sql(spark, duck, data_dir, name, job, query):
 def test_returns_pivot_has_one_column_per_member(spark, data_dir):
     piv = A.returns_pivot(spark, data_dir)
     returns = A.daily_returns(spark, data_dir, A.YEAR_START, A.YEAR_END)
-    assert piv.columns[0] == "date"
-    assert piv.count() == returns.join(
-        A.members_of(spark, data_dir, "^QNT"), "symbol", "left_semi").select("date").distinct().count()
+    members = A.members_of(spark, data_dir, "^QNT").distinct()
+    assert piv.columns == ["date", *sorted(r.symbol for r in members.collect())]
+    assert piv.count() == returns.join(members, "symbol", "left_semi").select("date").distinct().count()
+    cells = {(r.date, s): r[s] for r in piv.collect() for s in piv.columns[1:]}
+    for r in returns.join(members, "symbol", "left_semi").collect():
+        assert cells[(r.date, r.symbol)] == r.daily_return

@@ -197,7 +197,8 @@ def _tile_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month", tile_symbols: int = 256) -> DataFrame:
+def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month", tile_symbols: int = 256,
+                    n_symbols: int | None = None) -> DataFrame:
     """Per pair ``a <= b``: dates both present, dates both non-NULL, and the sums a
     Pearson correlation needs, over those dates.
 
@@ -217,7 +218,8 @@ def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month", til
         F.lit(1).alias("present"),
         F.date_trunc(chunk, "date").alias("_chunk"),
     )
-    n_symbols = rows.select("symbol").distinct().count()
+    if n_symbols is None:
+        n_symbols = rows.select("symbol").distinct().count()
     tiles = max(1, -(-n_symbols // tile_symbols))
     tile = F.pmod(F.xxhash64("symbol"), F.lit(tiles))
     other = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("_other")
@@ -254,8 +256,10 @@ def return_correlation(returns: DataFrame, members: DataFrame) -> DataFrame:
     ``members`` has a ``symbol`` column.  Fewer than two symbols with returns
     give no rows.
     """
-    rows = returns.join(members.select("symbol").distinct(), "symbol", "left_semi")
-    stats = pair_statistics(rows, "daily_return").withColumn("corr", round_half_away(correlation_from_sums(), 4))
+    symbols = members.select("symbol").distinct()
+    rows = returns.join(symbols, "symbol", "left_semi")
+    stats = pair_statistics(rows, "daily_return", n_symbols=symbols.count())
+    stats = stats.withColumn("corr", round_half_away(correlation_from_sums(), 4))
     upper = stats.select("symbol_a", "symbol_b", "corr")
     lower = stats.where(F.col("symbol_a") != F.col("symbol_b")).select(
         F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "corr"
@@ -268,8 +272,9 @@ def return_correlation(returns: DataFrame, members: DataFrame) -> DataFrame:
 
 def pair_correlation(pct: DataFrame, members: DataFrame) -> DataFrame:
     """Correlation of daily percent change for member pairs a < b with a common date."""
-    rows = pct.join(members.select("symbol").distinct(), "symbol", "left_semi")
-    stats = pair_statistics(rows, "pct_change_daily")
+    symbols = members.select("symbol").distinct()
+    rows = pct.join(symbols, "symbol", "left_semi")
+    stats = pair_statistics(rows, "pct_change_daily", n_symbols=symbols.count())
     return stats.where(F.col("symbol_a") < F.col("symbol_b")).select(
         "symbol_a", "symbol_b", F.col("n").alias("days"), correlation_from_sums().alias("corr")
     )

@@ -60,13 +60,14 @@ def returns_pivot(spark: SparkSession, data_dir: str, symbols: list[str] | None
     """Date × symbol return matrix; columns are ``symbols`` or the index's members.
 
     The member list is a dimension (one row per member) and is the only thing
-    brought to the driver, to name the pivot columns.
+    brought to the driver, to name the pivot columns; a member without returns
+    in range gets an all-NULL column.
     """
     returns = daily_returns(spark, data_dir, start, end)
     if symbols is None:
         members = members_of(spark, data_dir, index_symbol).distinct()
-        symbols = sorted(r["symbol"] for r in members.join(returns, "symbol", "left_semi").collect())
-    return A.returns_pivot(returns, symbols)
+        symbols = sorted(r["symbol"] for r in members.collect())
+    return A.returns_pivot(returns.where(F.col("symbol").isin(symbols)), symbols)
 
 
 def trailing_performance(spark: SparkSession, data_dir: str, start=START_90, end=AS_OF) -> DataFrame:

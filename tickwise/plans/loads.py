@@ -167,7 +167,10 @@ def validate_load(spark: SparkSession, data_dir: str, prices: DataFrame | None =
     Skipped (no rows) when no registry symbol is active; fails when the prices
     table is empty; active symbols without bars are logged as a warning.
     """
-    prices = prices if prices is not None else layers.merged(spark, data_dir)
+    if prices is None:
+        wh = Warehouse.fresh(spark, "validate-load")
+        merge_feed(wh.prices, layers.daily_feed(spark, data_dir), "all-deliveries")
+        prices = wh.prices.read()
     registry = registry if registry is not None else layers.registry(spark, data_dir)
     active = _active(registry)
     if active.isEmpty():
