@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC wall-clock times, adaptive execution for
 # runtime re-planning (partition coalescing, skew splits, broadcast
 # conversion measured on real shuffle sizes) and Arrow for Python exchange.
+# Series data is hash-partitioned by symbol once; letting a join on
+# (symbol, block) reuse that partitioning avoids re-shuffling every bar.
 RECOMMENDED_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
