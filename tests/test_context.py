@@ -66,3 +66,17 @@ def test_prompts(spark, data_dir):
         assert [(m.role, m.content) for m in msgs[1:-1]] == [(t.role, t.text) for t in earlier]
         question = next(t for t in by_conv[r.conv_id] if t.turn == r.turn)
         assert (msgs[-1].role, msgs[-1].content) == ("user", question.text)
+
+
+def test_generate_answers_keeps_context_and_model(spark, data_dir):
+    prompts = X.assemble_prompts(spark, data_dir)
+
+    def ask(messages, model):
+        # Made-up stand-in for a chat model: echoes the last question.
+        return f"{model}: {messages[-1]['content'][:20]}"
+
+    out = {(r.conv_id, r.turn): r for r in C.generate_answers(prompts, ask, "echo").collect()}
+    for p in prompts.collect():
+        r = out[(p.conv_id, p.turn)]
+        assert r.model == "echo" and r.data_context == p.messages[0].content
+        assert r.response == "echo: " + p.messages[-1].content[:20]

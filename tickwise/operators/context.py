@@ -107,21 +107,26 @@ def _int(c: str) -> Column:
     return F.col(c).cast("bigint").cast("string")
 
 
-def _blocks(rows: DataFrame, key: list[str], order: str, line: Column, title: Column, columns: list[str]) -> DataFrame:
-    """One block per key: title, table head and the rows' lines in ``order``."""
+def _blocks(rows: DataFrame, key: list[str], order: str, line: Column, title, columns: list[str]) -> DataFrame:
+    """One block per key: title, table head and the rows' lines in ``order``.
+
+    ``title`` maps the number of rows shown (a Column) to the title line.
+    """
     lines = rows.select(*key, F.col(order).alias("_o"), line.alias("_line"))
     grouped = lines.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.struct("_o", "_line"))).alias("_rows")
     )
     body = F.array_join(F.transform("_rows", lambda r: r["_line"]), "\n")
+    shown = F.size("_rows").cast("int")
     return grouped.select(
         *key,
-        F.size("_rows").cast("int").alias("rows"),
-        F.concat_ws("\n", title, F.lit(_table_head(columns)), body).alias("block"),
+        shown.alias("rows"),
+        F.concat_ws("\n", title(shown), F.lit(_table_head(columns)), body).alias("block"),
     )
 
 
 def last_rows(df: DataFrame, time_col: str, n: int) -> DataFrame:
+    """Each symbol's ``n`` latest rows (a per-symbol top-n, planned as a group limit)."""
     w = Window.partitionBy("symbol").orderBy(F.desc(time_col))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
@@ -130,26 +135,22 @@ PRICE_COLUMNS = ["date", "daily_open", "daily_high", "daily_low", "daily_close",
 INDICATOR_COLUMNS = ["date", "close", "sma_20", "sma_50", "ema_50", "ema_200"]
 
 
+def _symbol_title(label: str):
+    return lambda k: F.concat(F.lit("### "), F.col("symbol"), F.lit(f" {label} (Last "), k, F.lit(" trading days):"))
+
+
 def price_context(daily: DataFrame, n: int = 10) -> DataFrame:
     """Each symbol's last ``n`` daily bars, oldest first, as a titled Markdown block."""
     rows = last_rows(daily, "date", n)
     line = _row_line([date_text("date"), *[_num(c) for c in PRICE_COLUMNS[1:5]], _int("daily_volume")])
-    counted = rows.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
-    title = F.concat(F.lit("### "), F.col("symbol"), F.lit(" Price History (Last "), F.col("_k"), F.lit(" trading days):"))
-    return _blocks(counted.withColumn("_title", title), ["symbol", "_title"], "date", line, F.col("_title"), PRICE_COLUMNS).drop("_title")
+    return _blocks(rows, ["symbol"], "date", line, _symbol_title("Price History"), PRICE_COLUMNS)
 
 
 def indicator_context(indicators: DataFrame, n: int = 10) -> DataFrame:
     """Each symbol's last ``n`` indicator rows, oldest first, as a titled Markdown block."""
     rows = last_rows(indicators, "timestamp", n)
     line = _row_line([date_text("timestamp"), *[_num(c) for c in INDICATOR_COLUMNS[1:]]])
-    counted = rows.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
-    title = F.concat(
-        F.lit("### "), F.col("symbol"), F.lit(" Technical Indicators (Last "), F.col("_k"), F.lit(" trading days):")
-    )
-    return _blocks(
-        counted.withColumn("_title", title), ["symbol", "_title"], "timestamp", line, F.col("_title"), INDICATOR_COLUMNS
-    ).drop("_title")
+    return _blocks(rows, ["symbol"], "timestamp", line, _symbol_title("Technical Indicators"), INDICATOR_COLUMNS)
 
 
 SNAPSHOT_COLUMNS = ["symbol", "date", "daily_open", "daily_high", "daily_low", "daily_close", "daily_volume"]
@@ -159,13 +160,15 @@ RANGE_COLUMNS = ["symbol", "data_points", "min_price", "max_price", "volatility_
 def snapshot_block(snapshot: DataFrame) -> DataFrame:
     """The latest-date snapshot of every symbol as one block (one line per symbol)."""
     line = _row_line([F.col("symbol"), date_text("date"), *[_num(c) for c in SNAPSHOT_COLUMNS[2:6]], _int("daily_volume")])
-    return _blocks(snapshot.withColumn("_k", F.lit("snapshot")), ["_k"], "symbol", line, F.lit(SNAPSHOT_TITLE), SNAPSHOT_COLUMNS)
+    return _blocks(snapshot.withColumn("_k", F.lit("snapshot")), ["_k"], "symbol", line, lambda k: F.lit(SNAPSHOT_TITLE),
+                   SNAPSHOT_COLUMNS)
 
 
 def ranges_block(ranges: DataFrame) -> DataFrame:
     """Historical price ranges of every symbol as one block (one line per symbol)."""
     line = _row_line([F.col("symbol"), _int("data_points"), *[_num(c) for c in RANGE_COLUMNS[2:]]])
-    return _blocks(ranges.withColumn("_k", F.lit("ranges")), ["_k"], "symbol", line, F.lit(RANGES_TITLE), RANGE_COLUMNS)
+    return _blocks(ranges.withColumn("_k", F.lit("ranges")), ["_k"], "symbol", line, lambda k: F.lit(RANGES_TITLE),
+                   RANGE_COLUMNS)
 
 
 def context_blocks(prices: DataFrame, indicators: DataFrame, snapshot: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -226,3 +229,28 @@ def assemble_prompts(turns: DataFrame, contexts: DataFrame, history: int = 6) ->
         F.size("_hist").cast("int").alias("n_history"),
         F.concat(system, F.col("_hist"), question).alias("messages"),
     )
+
+
+def generate_answers(prompts: DataFrame, ask, model: str) -> DataFrame:
+    """Send each prompt's messages to a chat model and keep its answer with the context and model name.
+
+    ``ask(messages, model) -> str`` is the client call (for example an HTTP
+    request to a model server); it runs on the executors, one batch of prompts
+    at a time, so answering spreads over the prompt partitions.  The context is
+    the system message's content.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            answers, contexts = [], []
+            for messages in pdf["messages"]:
+                msgs = [{"role": m["role"], "content": m["content"]} for m in messages]
+                contexts.append(msgs[0]["content"] if msgs and msgs[0]["role"] == "system" else None)
+                answers.append(ask(msgs, model))
+            yield pd.DataFrame(
+                {"conv_id": pdf["conv_id"], "turn": pdf["turn"], "response": answers, "data_context": contexts,
+                 "model": model}
+            )
+
+    schema = "conv_id bigint, turn int, response string, data_context string, model string"
+    return prompts.select("conv_id", "turn", "messages").mapInPandas(run, schema)
