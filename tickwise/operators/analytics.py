@@ -37,9 +37,10 @@ def daily_returns(daily: DataFrame, start=None, end=None) -> DataFrame:
 def cumulative_returns(daily: DataFrame, start=None, end=None) -> DataFrame:
     """Percent change of daily close from the symbol's first close in range."""
     rows = in_range(daily, start, end)
-    first = F.first("daily_close").over(series_window("date").rowsBetween(Window.unboundedPreceding, 0))
-    return rows.select(
-        "symbol", "date", "daily_close", ((F.try_divide(F.col("daily_close"), first) - 1) * 100).alias("cumulative_return")
+    first = rows.groupBy("symbol").agg(F.min_by("daily_close", "date").alias("_first"))
+    return rows.join(first, "symbol").select(
+        "symbol", "date", "daily_close",
+        ((F.try_divide(F.col("daily_close"), F.col("_first")) - 1) * 100).alias("cumulative_return"),
     )
 
 
@@ -74,20 +75,19 @@ def _thousands(c) -> F.Column:
 
 
 def volume_spikes(daily: DataFrame, start=None, end=None, min_rows: int = 10, sigmas: float = 2.0) -> DataFrame:
-    """Days whose volume exceeds the symbol's mean + ``sigmas`` sample deviations in range."""
+    """Days whose volume exceeds the symbol's mean + ``sigmas`` sample deviations in range.
+
+    The per-symbol statistics are an aggregation (partial sums before the
+    shuffle), joined back to the rows; the statistics table has one row per
+    symbol, so the join is broadcast when it is small and skew-split when not.
+    """
     rows = in_range(daily, start, end)
-    w = Window.partitionBy("symbol")
-    stats = rows.select(
-        "symbol",
-        "date",
-        "daily_volume",
-        F.count(F.lit(1)).over(w).alias("_rows"),
-        F.avg("daily_volume").over(w).alias("avg_volume"),
-        F.stddev_samp("daily_volume").over(w).alias("_sd"),
-    )
-    spikes = stats.where(
-        (F.col("_rows") >= min_rows) & (F.col("daily_volume") > F.col("avg_volume") + sigmas * F.col("_sd"))
-    )
+    stats = rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.avg("daily_volume").alias("avg_volume"),
+        F.stddev_samp("daily_volume").alias("_sd"),
+    ).where(F.col("_rows") >= min_rows)
+    spikes = rows.join(stats, "symbol").where(F.col("daily_volume") > F.col("avg_volume") + sigmas * F.col("_sd"))
     ratio = F.col("daily_volume") / F.col("avg_volume")
     desc = F.concat(
         F.lit("Volume spike of "),
@@ -289,9 +289,9 @@ def returns_pivot(returns: DataFrame, symbols: list[str]) -> DataFrame:
 
 def trailing_performance(daily: DataFrame, start=None, end=None, days: int = 7) -> DataFrame:
     """Change from the last close on or before latest date − ``days``, else from the first close."""
-    rows = in_range(daily, start, end).withColumn(
-        "_latest", F.max("date").over(Window.partitionBy("symbol"))
-    )
+    rows = in_range(daily, start, end)
+    latest = rows.groupBy("symbol").agg(F.max("date").alias("_latest"))
+    rows = rows.join(latest, "symbol")
     point = F.struct("date", "daily_close")
     cutoff = F.date_sub("_latest", days)
     agg = rows.groupBy("symbol").agg(
