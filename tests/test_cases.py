@@ -190,3 +190,19 @@ def test_pair_statistics_tiles_agree_with_brute_force(spark):
         for got, want in ((r.sa, sum(by[a][d] for d in both)), (r.sb, sum(by[b][d] for d in both)),
                           (r.sab, sum(by[a][d] * by[b][d] for d in both)), (r.saa, sum(by[a][d] ** 2 for d in both))):
             assert math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_scan_fails_on_a_drifted_file(spark, tmp_path):
+    from tickwise.sources import feeds
+    from tickwise.sources.tables import SchemaMismatch
+
+    good = str(tmp_path / "good")
+    spark.createDataFrame([(1, 1, "T", DAY, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, DAY)],
+                          "row_seq long, batch_id long, symbol string, timestamp timestamp_ntz, open double, "
+                          "high double, low double, close double, adj_close double, volume double, "
+                          "dividends double, fetched_at timestamp_ntz").write.parquet(good)
+    assert feeds.scan_daily_bars(spark, good, period="max").count() == 1
+    drifted = str(tmp_path / "drifted")
+    spark.createDataFrame([(1, "T", "x")], "row_seq long, symbol string, close string").write.parquet(drifted)
+    with pytest.raises(SchemaMismatch):
+        feeds.scan_daily_bars(spark, drifted)

@@ -68,13 +68,13 @@ def scan_daily_bars(spark: SparkSession, path: str, start=None, end=None, period
                     as_of: dt.date = dt.date(2025, 1, 1), symbols: list[str] | None = None) -> DataFrame:
     """Every delivered daily row in ``[start, end)`` (or the trailing ``period`` before ``as_of``)."""
     lo, hi = period_window(period, as_of, start, end)
-    return _bars(read_path(spark, path, SCHEMAS["daily_feed"]), lo, hi, symbols)
+    return _bars(read_path(spark, path, SCHEMAS["daily_feed"], every_file=True), lo, hi, symbols)
 
 
 def scan_intraday_bars(spark: SparkSession, path: str, start=dt.datetime(2024, 11, 1), end=dt.datetime(2025, 1, 1),
                        symbols: list[str] | None = None) -> DataFrame:
     """Every delivered 5-minute row whose bar start lies in ``[start, end)``."""
-    return _bars(read_path(spark, path, SCHEMAS["intraday_feed"]), start, end, symbols)
+    return _bars(read_path(spark, path, SCHEMAS["intraday_feed"], every_file=True), start, end, symbols)
 
 
 VENDOR_FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}

@@ -90,9 +90,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Fail if the files at ``path`` lack a declared column or type it differently."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+def check_schema(spark: SparkSession, path: str, declared: T.StructType, every_file: bool = False) -> None:
+    """Fail if the files at ``path`` lack a declared column or type it differently.
+
+    By default one footer is compared.  With ``every_file`` all footers are
+    read and merged (``mergeSchema``, a metadata-only job), so one drifted file
+    among many conflicts with the rest instead of going unseen.
+    """
+    reader = spark.read.option("mergeSchema", "true") if every_file else spark.read
+    found = {f.name: f.dataType for f in reader.parquet(path).schema.fields}
     problems = []
     for f in declared.fields:
         if f.name not in found:
@@ -103,9 +109,10 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
-def read_path(spark: SparkSession, path: str, schema: T.StructType, check: bool = True) -> DataFrame:
+def read_path(spark: SparkSession, path: str, schema: T.StructType, check: bool = True,
+              every_file: bool = False) -> DataFrame:
     if check:
-        check_schema(spark, path, schema)
+        check_schema(spark, path, schema, every_file)
     return spark.read.schema(schema).parquet(path)
 
 
