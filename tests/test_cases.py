@@ -206,3 +206,26 @@ def test_scan_fails_on_a_drifted_file(spark, tmp_path):
     spark.createDataFrame([(1, "T", "x")], "row_seq long, symbol string, close string").write.parquet(drifted)
     with pytest.raises(SchemaMismatch):
         feeds.scan_daily_bars(spark, drifted)
+
+
+def test_unpivot_skips_absent_tickers_and_empty_days(spark):
+    from tickwise.sources import feeds
+
+    wide = spark.createDataFrame(
+        [(DAY, (1.0, 2.0, 0.5, 1.5, 100.0), None), (DAY + dt.timedelta(days=1), (1.5, 2.5, 1.0, 2.0, 200.0), (9.0, 9.5, 8.5, 9.2, 5.0))],
+        "timestamp timestamp_ntz, `AAA` struct<Open:double,High:double,Low:double,Close:double,Volume:double>, "
+        "`B.B` struct<Open:double,High:double,Low:double,Close:double,Volume:double>",
+    )
+    rows = feeds.unpivot_symbols(wide, ["AAA", "B.B", "ABSENT"]).orderBy("symbol", "timestamp").collect()
+    assert [(r.symbol, r.timestamp.day, r.close) for r in rows] == [("AAA", 1, 1.5), ("AAA", 2, 2.0), ("B.B", 2, 9.2)]
+    assert feeds.unpivot_symbols(wide, ["ABSENT"]).count() == 0
+
+
+@pytest.mark.parametrize("period,start", [("1y", dt.date(2024, 1, 1)), ("1mo", dt.date(2024, 12, 1)),
+                                          ("5d", dt.date(2024, 12, 27)), ("ytd", dt.date(2025, 1, 1)),
+                                          ("max", None), ("3mo", dt.date(2024, 10, 1))])
+def test_period_windows(period, start):
+    from tickwise.sources import feeds
+
+    assert feeds.period_window(period, dt.date(2025, 1, 1)) == (start, dt.date(2025, 1, 1))
+    assert feeds.period_window(period, dt.date(2025, 1, 1), start="2020-01-01")[0] == dt.date(2020, 1, 1)
