@@ -28,16 +28,10 @@ def odd_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tickwise-test-")
-    session = build_session(
-        "local[4]",
-        conf={
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": os.path.join(scratch, "shared"),
-            "spark.driver.memory": "4g",
-        },
-    )
+    session = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tickwise-test-"))
     yield session
     session.stop()
 

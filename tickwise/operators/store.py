@@ -53,9 +53,10 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path`` (local or remote file system)."""
-    if os.path.isdir(path):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isdir(local):
         return True
-    if "://" not in path:
+    if ":" not in path.split("/", 1)[0] or path.startswith("file:"):
         return False
     try:
         spark.read.parquet(path).schema
