@@ -14,11 +14,11 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.operators.bars import BAR_COLUMNS, PRICE_FIELDS, latest_per_key
+from tickwise.operators.bars import BAR_COLUMNS, PRICE_FIELDS
 
 STORED_FIELDS = [
     T.StructField("symbol", T.StringType()),
@@ -198,35 +198,49 @@ class PriceTable:
         its values, NULLs included.  Returns rows processed (the batch's
         winning rows, updates included) and rejects written.
 
-        The batch is deduplicated once and written beside the table; the
-        touched months and the row count are then read from that small staged
-        copy, and only the touched months of the table are read and rewritten.
-        The rewrite is range-partitioned by (month, symbol), so a large month
-        is split over many tasks and a small one shares a task, and each task
-        writes about one file per month it holds.
+        The months the batch touches are read off the batch (a one-column
+        distinct), and only those months of the table are read and rewritten,
+        in one aggregation over stored and incoming rows that also drops
+        repeated deliveries.  The rewrite is range-partitioned by (month,
+        symbol), so a large month is split over many tasks and a small one
+        shares a task, and each task writes about one file per month it holds.
+        Row counts are observed while writing, not by re-reading.
         """
         version, parts, runs = self.manifest()
         if run_key is not None and run_key in runs:
             return MergeReport(version, 0, 0, True)
         new_version = version + 1
         month = F.date_format("timestamp", self.month_format)
-        staged_path = os.path.join(self.root, "incoming", f"v={new_version:08d}")
-        incoming = write_table(latest_per_key(batch, keep_order=True).withColumn("month", month), staged_path)
-        touched = sorted(r["month"] for r in incoming.select("month").distinct().collect())
-        processed = incoming.count()
-        stored = self.read(touched, with_order=True).withColumn("month", month)
-        merged = latest_per_key(stored.unionByName(incoming).drop("month"), keep_order=True).withColumn("month", month)
+        touched = sorted(r["month"] for r in batch.select(month.alias("month")).distinct().collect())
+        incoming = batch.select(*BAR_COLUMNS, "fetched_at", "row_seq", F.lit(True).alias("_new"))
+        stored = self.read(touched, with_order=True).withColumn("_new", F.lit(False))
+        carried = [*PRICE_FIELDS, "volume"]
+        winner = F.max(F.struct("fetched_at", "row_seq", "_new", *carried)).alias("w")
+        merged = (
+            stored.unionByName(incoming)
+            .groupBy("symbol", "timestamp")
+            .agg(winner)
+            .select("symbol", "timestamp", *[F.col(f"w.{c}").alias(c) for c in (*carried, "fetched_at", "row_seq", "_new")])
+        )
+        written = Observation("merged")
+        # Observed above the range exchange, so its sampling pass is not counted.
+        spread = merged.withColumn("month", month).repartitionByRange("month", "symbol")
         (
-            merged.repartitionByRange("month", "symbol")
+            spread.observe(written, F.count_if("_new").alias("processed"))
+            .drop("_new")
             .sortWithinPartitions("month", "symbol", "timestamp")
             .write.mode("errorifexists")
             .partitionBy("month")
             .parquet(self._data(new_version))
         )
+        processed = int(written.get.get("processed") or 0) if touched else 0
         n_rejected = 0
         if rejects is not None:
-            rejects.write.mode("errorifexists").parquet(self._rejects(new_version))
-            n_rejected = self.spark.read.parquet(self._rejects(new_version)).count()
+            refused = Observation("rejected")
+            rejects.observe(refused, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
+                self._rejects(new_version)
+            )
+            n_rejected = int(refused.get.get("n") or 0)
         kept = {m: v for m, v in parts}
         for m in touched:
             kept[m] = new_version
