@@ -102,3 +102,17 @@ def test_series_windows_are_partitioned_by_symbol(spark, data_dir):
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and all("windowspecdefinition(symbol" in w for w in windows)
     assert "SinglePartition" not in plan
+
+
+def test_date_ranges_reach_the_scan(spark, data_dir):
+    from tickwise.plans import analytics
+
+    plan = _plan(analytics.daily_returns(spark, data_dir))
+    assert "GreaterThanOrEqual(timestamp,2024-10-02T00:00)" in plan
+    assert "PushedFilters" in plan and "LessTha" in plan
+
+
+def test_dedupe_combines_before_the_shuffle(spark, data_dir):
+    plan = _plan(layers.stored(spark, data_dir))
+    exchange = plan.index("Exchange hashpartitioning(symbol")
+    assert "partial_max" in plan[exchange:]
