@@ -37,14 +37,16 @@ def typed_bars(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame, keep_order: bool = False) -> DataFrame:
+def latest_per_key(rows: DataFrame, keep_order: bool = False, columns: list[str] | None = None) -> DataFrame:
     """For each ``(symbol, timestamp)`` the row with the greatest ``(fetched_at, row_seq)``.
 
     ``rows`` must hold the bar columns plus ``fetched_at`` and ``row_seq``.  With
     ``keep_order`` the two ordering columns are returned too, so a later merge
-    can still decide which delivery is newer.
+    can still decide which delivery is newer.  ``columns`` limits the carried
+    values (all prices and volume by default): the winner is a struct compared
+    during the sort-based aggregation, so a narrower struct is cheaper.
     """
-    carried = [*PRICE_FIELDS, "volume"]
+    carried = list(columns) if columns is not None else [*PRICE_FIELDS, "volume"]
     winner = F.max(F.struct("fetched_at", "row_seq", *carried)).alias("w")
     out = rows.groupBy("symbol", "timestamp").agg(winner)
     cols = [F.col(f"w.{c}").alias(c) for c in carried]
@@ -53,12 +55,13 @@ def latest_per_key(rows: DataFrame, keep_order: bool = False) -> DataFrame:
     return out.select("symbol", "timestamp", *cols)
 
 
-def stored_bars(feed: DataFrame) -> DataFrame:
+def stored_bars(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The prices table as the feed defines it: latest delivery per key, every row kept.
 
     NaN prices are NULL and a NaN volume is a NULL volume (not a rejected row).
+    ``columns`` keeps only some value columns (all by default).
     """
-    return latest_per_key(typed_bars(feed))
+    return latest_per_key(typed_bars(feed), columns=columns)
 
 
 def good_deliveries(feed: DataFrame) -> DataFrame:

@@ -36,8 +36,13 @@ def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_prices(clean(spark, data_dir))
 
 
+def close_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars with only the close: what the indicator mart needs, deduplicated narrowly."""
+    return marts.clean_prices(bars.stored_bars(daily_feed(spark, data_dir), columns=["close"]))
+
+
 def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.technical_indicators(clean(spark, data_dir))
+    return marts.technical_indicators(close_only(spark, data_dir))
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sma(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.sma(layers.clean(spark, data_dir).select("symbol", "timestamp", "close"))
+    return marts.sma(layers.close_only(spark, data_dir))
 
 
 def ema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.ema(layers.clean(spark, data_dir).select("symbol", "timestamp", "close"))
+    return marts.ema(layers.close_only(spark, data_dir))
 
 
 def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
