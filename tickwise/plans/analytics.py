@@ -75,7 +75,7 @@ def trailing_performance(spark: SparkSession, data_dir: str, start=START_90, end
 
 
 def period_summary(spark: SparkSession, data_dir: str, start="2024-01-01", end="2025-01-01") -> DataFrame:
-    return A.period_summary(layers.stored(spark, data_dir), start, end)
+    return A.period_summary(layers.stored(spark, data_dir, ["high", "low", "close"]), start, end)
 
 
 def period_kpis(spark: SparkSession, data_dir: str, start=START_90, end=AS_OF) -> DataFrame:

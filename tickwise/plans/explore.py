@@ -52,15 +52,15 @@ def latest_prices(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.latest_bar(layers.stored(spark, data_dir))
+    return E.latest_bar(layers.stored(spark, data_dir, ["high", "low", "close", "volume"]))
 
 
 def price_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.price_table_stats(layers.stored(spark, data_dir))
+    return E.price_table_stats(layers.stored(spark, data_dir, []))
 
 
 def distinct_symbols(spark: SparkSession, data_dir: str, source: str = "raw") -> DataFrame:
-    tables = {"raw": layers.stored, "daily": layers.daily, "indicators": layers.indicators}
+    tables = {"raw": lambda s, d: layers.stored(s, d, []), "daily": layers.daily, "indicators": layers.indicators}
     return E.distinct_symbols(tables[source](spark, data_dir))
 
 

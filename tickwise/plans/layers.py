@@ -18,9 +18,13 @@ def daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_feed")
 
 
-def stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivery per (symbol, timestamp), NaN as NULL, volume as bigint."""
-    return bars.stored_bars(daily_feed(spark, data_dir))
+def stored(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Latest delivery per (symbol, timestamp), NaN as NULL, volume as bigint.
+
+    ``columns`` narrows the value columns carried (all by default), so a job
+    that needs a few of them scans and sorts only those.
+    """
+    return bars.stored_bars(daily_feed(spark, data_dir), columns)
 
 
 def merged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def ma_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_direction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.candle_direction(layers.stored(spark, data_dir))
+    return signals.candle_direction(layers.stored(spark, data_dir, ["open", "close"]))
 
 
 # Reference SQL (DuckDB) for the jobs above, over the landed tables.
