@@ -124,7 +124,8 @@ def _run_daily_load(spark: SparkSession, data_dir: str, wh: Warehouse, as_of: dt
     registry = wh.registry.read()
     feed = layers.daily_feed(spark, data_dir)
     window = G.window_bars(B.stored_bars(feed), as_of, 5)
-    results = write_table(G.ingest_results(_active(registry), window), results_path)
+    # Overwrite: a run that died before logging is redone from the start.
+    results = write_table(G.ingest_results(_active(registry), window), results_path, mode="overwrite")
     # Upsert the successful symbols' bars (their latest good deliveries in the window).
     ok = results.where(F.col("status") == "success").select("symbol")
     good = G.window_bars(B.good_deliveries(feed), as_of, 5).join(ok, "symbol", "left_semi")
