@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.exprs import date_text, plain_text
 
+# Fixed texts of the context: the no-data message, the system prompt lead-in
+# and the titles of the two all-symbol blocks.
 NO_DATA = "No relevant database data found."
 SYSTEM_PREFIX = (
     "You are a market data assistant. Answer the user's question using the database context below; "
