@@ -88,7 +88,7 @@ def volume_spikes(daily: DataFrame, start=None, end=None, min_rows: int = 10, si
         F.stddev_samp("daily_volume").alias("_sd"),
     ).where(F.col("_rows") >= min_rows)
     spikes = rows.join(stats, "symbol").where(F.col("daily_volume") > F.col("avg_volume") + sigmas * F.col("_sd"))
-    ratio = F.col("daily_volume") / F.col("avg_volume")
+    ratio = F.try_divide(F.col("daily_volume"), F.col("avg_volume"))
     desc = F.concat(
         F.lit("Volume spike of "),
         _thousands(F.col("daily_volume")),
