@@ -40,3 +40,10 @@ def test_returns_pivot_has_one_column_per_member(spark, data_dir):
     cells = {(r.date, s): r[s] for r in piv.collect() for s in piv.columns[1:]}
     for r in returns.join(members, "symbol", "left_semi").collect():
         assert cells[(r.date, r.symbol)] == r.daily_return
+
+
+@pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, query):
+    from compare import duck_for
+
+    assert_same(job(spark, odd_dir), duck_for(odd_dir).sql(query), rel=1e-8, abs_=1e-9)

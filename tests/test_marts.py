@@ -26,3 +26,10 @@ CASES = [
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, duck, data_dir, name, job, query):
     assert_same(job(spark, data_dir), duck.sql(query))
+
+
+@pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, query):
+    from compare import duck_for
+
+    assert_same(job(spark, odd_dir), duck_for(odd_dir).sql(query))
