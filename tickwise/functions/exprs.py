@@ -6,6 +6,8 @@ inside whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
@@ -72,5 +74,20 @@ def series_window(time_col: str = "timestamp") -> Window:
     return Window.partitionBy("symbol").orderBy(time_col)
 
 
+def ntz(value) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``) from a datetime, date or ISO text.
+
+    Built from text, so the value never passes through the Python process's
+    local time zone.
+    """
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def date_text(c: Column | str) -> Column:
     return F.date_format(col_of(c), "yyyy-MM-dd")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.functions.exprs import round_half_away, series_window
+from tickwise.functions.exprs import ntz, round_half_away, series_window
 from tickwise.operators.signals import date_range
 
 ANNUALISE = math.sqrt(252)
@@ -315,9 +315,9 @@ def period_summary(bars: DataFrame, start="2024-01-01", end="2025-01-01") -> Dat
     """Per symbol over bars in ``[start, end)``: latest close, change from the first close, range."""
     rows = bars
     if start is not None:
-        rows = rows.where(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") >= ntz(start))
     if end is not None:
-        rows = rows.where(F.col("timestamp") < F.lit(end).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") < ntz(end))
     has_close = F.when(F.col("close").isNotNull(), F.col("timestamp"))
     agg = rows.groupBy("symbol").agg(
         F.min_by("close", has_close).alias("_first"),

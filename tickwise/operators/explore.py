@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.exprs import date_text, fixed_text, round_half_away
+from tickwise.functions.exprs import date_text, fixed_text, ntz, round_half_away
 from tickwise.operators.analytics import newest
 
 OHLCV = ["open", "high", "low", "close", "volume"]
@@ -37,17 +37,17 @@ def filter_prices(bars: DataFrame, symbols, start=None, end=None) -> DataFrame:
     """Bars of ``symbols`` with ``start 00:00 <= timestamp < end + 1 day 00:00``."""
     rows = by_symbols(bars, symbols)
     if start is not None:
-        rows = rows.where(F.col("timestamp") >= F.lit(dt.datetime.combine(_as_date(start), dt.time())))
+        rows = rows.where(F.col("timestamp") >= ntz(_as_date(start)))
     if end is not None:
         stop = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
-        rows = rows.where(F.col("timestamp") < F.lit(stop))
+        rows = rows.where(F.col("timestamp") < ntz(stop))
     return rows
 
 
 def recent_prices(bars: DataFrame, as_of, days_back: int = 7, symbols=None) -> DataFrame:
     """Bars from midnight of ``as_of − days_back`` onward."""
     since = dt.datetime.combine(_as_date(as_of) - dt.timedelta(days=days_back), dt.time())
-    return by_symbols(bars, symbols).where(F.col("timestamp") >= F.lit(since))
+    return by_symbols(bars, symbols).where(F.col("timestamp") >= ntz(since))
 
 
 def browse_prices(rows: DataFrame, max_rows: int = 500) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.exprs import nan_to_null, volume_to_long
+from tickwise.functions.exprs import nan_to_null, ntz, volume_to_long
 from tickwise.operators.bars import PRICE_FIELDS
 
 # Load kinds whose missing values are filled with zero; the others keep NULL.
@@ -104,7 +104,7 @@ def log_entries(results: DataFrame, last_id: Column, now: dt.datetime) -> DataFr
     Results hold one row per symbol of a run (a dimension-sized set), so the
     global numbering window sees only that many rows.
     """
-    stamp = F.date_trunc("second", F.lit(now).cast("timestamp_ntz")).cast("timestamp_ntz")
+    stamp = F.date_trunc("second", ntz(now)).cast("timestamp_ntz")
     rank = F.row_number().over(Window.orderBy("symbol"))
     return results.select(
         (F.coalesce(last_id, F.lit(0)) + rank).cast("bigint").alias("id"),
@@ -130,6 +130,6 @@ def refresh_starts(stored: DataFrame, registry: DataFrame, as_of: dt.date, lookb
     marks = stored.groupBy("symbol").agg(F.max("timestamp").alias("_last"))
     default = dt.datetime.combine(years_before(as_of, lookback_years), dt.time())
     start = F.coalesce(
-        F.date_add(F.to_date("_last"), 1).cast("timestamp_ntz"), F.lit(default).cast("timestamp_ntz")
+        F.date_add(F.to_date("_last"), 1).cast("timestamp_ntz"), ntz(default)
     )
     return registry.select("symbol").distinct().join(marks, "symbol", "left").select("symbol", start.alias("_from"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.exprs import ntz
 from tickwise.sources.html import HEADER_ROW, table_rows, trim_cells
 
 _WS = r"(?U)^\s+|\s+$"
@@ -148,7 +149,7 @@ def membership_edits(members: DataFrame, index_names: DataFrame, now: dt.datetim
     active stocks on ``NSE`` (``.NS`` symbols) or ``US``.  A symbol in several
     indices takes the row of the later index.
     """
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
     idx = index_names.select(
         stamp.alias("edited_at"),
         F.col("rule_order").cast("long").alias("edit_id"),

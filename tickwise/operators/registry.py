@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.exprs import ntz
 from tickwise.sources.tables import REGISTRY_COLUMNS
 
 
@@ -172,7 +173,7 @@ def apply_ingestion_status(registry: DataFrame, results: DataFrame, now: dt.date
         "exchange",
         new_flag.alias("is_active"),
         "created_at",
-        F.when(changed, F.lit(now)).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(changed, ntz(now)).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 
@@ -198,7 +199,7 @@ def seed_registry(registry: DataFrame, seed: DataFrame, now: dt.datetime) -> tup
     """
     typed = seed_rows(seed)
     as_edits = typed.select(
-        F.lit(now).cast("timestamp_ntz").alias("edited_at"),
+        ntz(now).alias("edited_at"),
         F.col("line_no").alias("edit_id"),
         F.lit("add").alias("action"),
         "symbol",

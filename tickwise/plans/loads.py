@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.exprs import date_text, fixed_text
+from tickwise.functions.exprs import date_text, fixed_text, ntz
 from tickwise.operators import bars as B
 from tickwise.operators import ingest as G
 from tickwise.operators import registry as R
@@ -38,7 +38,7 @@ class EmptyPricesError(RuntimeError):
 
 
 def _fetched_before(feed: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    before = F.col("fetched_at") < F.lit(cutoff)
+    before = F.col("fetched_at") < ntz(cutoff)
     return feed.where(before), feed.where(~before)
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions.exprs import nan_to_null
+from tickwise.functions.exprs import nan_to_null, ntz
 from tickwise.sources.tables import SCHEMAS, read_path
 
 OHLC = ["open", "high", "low", "close"]
@@ -56,9 +56,9 @@ def _as_date(d) -> dt.date:
 
 def _bars(rows: DataFrame, lo, hi, symbols) -> DataFrame:
     if lo is not None:
-        rows = rows.where(F.col("timestamp") >= F.lit(lo).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") >= ntz(lo))
     if hi is not None:
-        rows = rows.where(F.col("timestamp") < F.lit(hi).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") < ntz(hi))
     if symbols is not None:
         rows = rows.where(F.col("symbol").isin(list(symbols))) if symbols else rows.where(F.lit(False))
     return rows.select("symbol", "timestamp", *[nan_to_null(c).alias(c) for c in OHLC], nan_to_null("volume").alias("volume"))
