@@ -42,29 +42,36 @@ def _is_word(ch: str) -> bool:
     return ch == "_" or ch.isalpha() or unicodedata.category(ch) == "Nd"
 
 
-def boundary_candidates(text: str, max_len: int) -> set[str]:
-    """Lower-cased substrings of ``text`` with a non-word character (or an edge) on each side."""
+def boundary_candidates(text: str, lengths) -> set[str]:
+    """Lower-cased substrings of ``text`` with a non-word character (or an edge) on each side.
+
+    ``lengths`` are the symbol lengths to look for (an int means every length
+    up to it); only substrings of those lengths can equal a symbol.
+    """
+    sizes = sorted(range(1, lengths + 1) if isinstance(lengths, int) else set(lengths))
     n = len(text)
     word = [_is_word(c) for c in text]
     found = set()
     for start in range(n):
         if start > 0 and word[start - 1]:
             continue
-        stop = min(n, start + max_len)
-        for end in range(start + 1, stop + 1):
+        for size in sizes:
+            end = start + size
+            if end > n:
+                break
             if end == n or not word[end]:
                 found.add(text[start:end].lower())
     return found
 
 
-def _candidates_fn(max_len: int):
+def _candidates_fn(lengths: list[int]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = {"conv_id": [], "turn": [], "cand": []}
             for conv, turn, text in zip(pdf["conv_id"], pdf["turn"], pdf["text"]):
                 if text is None:
                     continue
-                for c in boundary_candidates(text, max_len):
+                for c in boundary_candidates(text, lengths):
                     out["conv_id"].append(int(conv))
                     out["turn"].append(int(turn))
                     out["cand"].append(c)
@@ -77,15 +84,16 @@ def _candidates_fn(max_len: int):
 def symbol_mentions(questions_df: DataFrame, symbols: DataFrame) -> DataFrame:
     """(conv_id, turn, symbol) for every symbol a question mentions as a whole word, ignoring case.
 
-    The longest symbol length is the one figure taken to the driver; it bounds
-    the candidate substrings exactly, so no mention is missed.
+    The distinct symbol lengths (a handful of numbers) are the one thing taken
+    to the driver; only substrings of those lengths are cut, which bounds the
+    candidates exactly, so no mention is missed.
     """
     syms = symbols.select("symbol").distinct().where(F.col("symbol").isNotNull() & (F.length("symbol") > 0))
-    max_len = syms.agg(F.max(F.length("symbol"))).first()[0] or 0
-    if max_len == 0:
+    lengths = sorted(r[0] for r in syms.select(F.length("symbol")).distinct().collect())
+    if not lengths:
         return questions_df.sparkSession.createDataFrame([], "conv_id bigint, turn int, symbol string")
     cands = questions_df.select("conv_id", "turn", "text").mapInPandas(
-        _candidates_fn(int(max_len)), "conv_id bigint, turn int, cand string"
+        _candidates_fn(lengths), "conv_id bigint, turn int, cand string"
     )
     keyed = syms.select("symbol", F.lower("symbol").alias("cand"))
     return cands.join(keyed, "cand").select("conv_id", "turn", "symbol").distinct()
