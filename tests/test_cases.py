@@ -229,3 +229,36 @@ def test_period_windows(period, start):
 
     assert feeds.period_window(period, dt.date(2025, 1, 1)) == (start, dt.date(2025, 1, 1))
     assert feeds.period_window(period, dt.date(2025, 1, 1), start="2020-01-01")[0] == dt.date(2020, 1, 1)
+
+
+def test_jdbc_read_is_split_on_the_partition_column():
+    from tickwise.sources.warehouse import scan_warehouse
+
+    class Reader:
+        def __init__(self):
+            self.options_seen = {}
+
+        def format(self, name):
+            self.options_seen["format"] = name
+            return self
+
+        def options(self, **kw):
+            self.options_seen.update(kw)
+            return self
+
+        def load(self):
+            return self.options_seen
+
+    class Session:
+        def __init__(self):
+            self.read = Reader()
+
+    got = scan_warehouse(Session(), query="SELECT * FROM prices", jdbc_url="jdbc:postgresql://db/x",
+                         properties={"user": "u"}, partition_column="id", lower_bound=0, upper_bound=100,
+                         num_partitions=4)
+    assert got == {"format": "jdbc", "url": "jdbc:postgresql://db/x", "user": "u", "dbtable": "(SELECT * FROM prices) q",
+                   "partitionColumn": "id", "lowerBound": "0", "upperBound": "100", "numPartitions": "4"}
+    with pytest.raises(ValueError):
+        scan_warehouse(Session(), table="t", jdbc_url="jdbc:x", partition_column="id")
+    with pytest.raises(ValueError):
+        scan_warehouse(Session(), table="t", query="q")
