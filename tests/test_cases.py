@@ -253,6 +253,7 @@ def test_jdbc_read_is_split_on_the_partition_column():
         def __init__(self):
             self.read = Reader()
 
+    # Made-up connection settings for the test; nothing is contacted.
     got = scan_warehouse(Session(), query="SELECT * FROM prices", jdbc_url="jdbc:postgresql://db/x",
                          properties={"user": "u"}, partition_column="id", lower_bound=0, upper_bound=100,
                          num_partitions=4)
