@@ -116,3 +116,10 @@ def test_dedupe_combines_before_the_shuffle(spark, data_dir):
     plan = _plan(layers.stored(spark, data_dir))
     exchange = plan.index("Exchange hashpartitioning(symbol")
     assert "partial_max" in plan[exchange:]
+
+
+def test_ema_collects_only_bounded_frames(spark, data_dir):
+    plan = _plan(signals.ema(spark, data_dir))
+    collects = [line for line in plan.splitlines() if "collect_list" in line and "windowspecdefinition" in line]
+    assert collects and all("unboundedpreceding" not in line.split("collect_list", 1)[1].split(" AS ", 1)[0]
+                            for line in collects)
