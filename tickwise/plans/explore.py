@@ -60,7 +60,14 @@ def price_table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_symbols(spark: SparkSession, data_dir: str, source: str = "raw") -> DataFrame:
-    tables = {"raw": lambda s, d: layers.stored(s, d, []), "daily": layers.daily, "indicators": layers.indicators}
+    """Distinct symbols of the stored bars (``raw``), the daily mart or the indicator mart.
+
+    Every delivered key is a stored bar, so the raw symbols come straight from
+    the feed with a partial distinct, without deduplicating the bars first.
+    """
+    if source == "raw":
+        return E.distinct_symbols(layers.daily_feed(spark, data_dir).where(F.col("timestamp").isNotNull()))
+    tables = {"daily": layers.daily, "indicators": layers.indicators}
     return E.distinct_symbols(tables[source](spark, data_dir))
 
 
