@@ -33,3 +33,11 @@ def test_empty_symbol_list_gives_no_rows(spark, data_dir):
 
 def test_unknown_symbol_gives_no_rows(spark, data_dir):
     assert X.filter_prices(spark, data_dir, symbols=["NO SUCH"]).count() == 0
+
+
+def test_distinct_symbols_of_each_source(spark, data_dir):
+    from tickwise.plans import layers
+
+    for source, table in (("daily", layers.daily), ("indicators", layers.indicators)):
+        got = [r.symbol for r in X.distinct_symbols(spark, data_dir, source).orderBy("rn").collect()]
+        assert got == sorted(r.symbol for r in table(spark, data_dir).select("symbol").distinct().collect())
