@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import quality as Q
 from tickwise.operators import registry as R
+from tickwise.operators.store import write_table
 from tickwise.plans import layers, sql
 from tickwise.plans.warehouse import Warehouse
+from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_table
 
 SEED_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -85,8 +88,11 @@ def missing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts per rule; the stored bars are written once and every prices rule reads them."""
+    stored = layers.stored(spark, data_dir, ["close"])
+    prices = write_table(stored, os.path.join(new_work_dir(spark, "checks"), "prices"))
     return Q.column_checks(
-        layers.stored(spark, data_dir),
+        prices,
         layers.daily_feed(spark, data_dir),
         layers.registry(spark, data_dir),
         read_table(spark, data_dir, "ingestion_history"),
