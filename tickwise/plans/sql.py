@@ -9,12 +9,15 @@ The SQL reads the landed tables as views named after them.
 
 from __future__ import annotations
 
+from tickwise.functions import exprs
+
 
 def rnd(expr: str, digits: int) -> str:
     """Half-away-from-zero rounding with the same noise allowance as the Spark helper."""
     scale = f"{10 ** digits}.0"
     scaled = f"(abs({expr}) * {scale})"
-    return f"(sign({expr}) * floor({scaled} + 0.5 + greatest(1e-6, {scaled} * 1e-11)) / {scale} + 0.0)"
+    excess = f"greatest(1e-6, {scaled} * 1e-11)" if exprs.NOISE_ALLOWANCE else "0.0"
+    return f"(sign({expr}) * floor({scaled} + 0.5 + {excess}) / {scale} + 0.0)"
 
 
 def nan_null(expr: str) -> str:
