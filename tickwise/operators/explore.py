@@ -107,39 +107,26 @@ def describe_prices(bars: DataFrame, digits: int = 4) -> DataFrame:
     """Per symbol and OHLCV column: count, mean, sample std, min, quartiles, max.
 
     Quartiles interpolate linearly between order statistics at position
-    ``(n − 1)·q``.  They are found exactly by ranking each (symbol, column)
-    group in a sorted window, which streams and spills, rather than by
-    collecting every value of a group into memory.
+    ``(n − 1)·q``, computed exactly by Spark's ``percentile`` aggregate, which
+    combines partial value counts before the shuffle (a group holds at most
+    one value per bar of one symbol).
     """
     stack = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in OHLCV)
     long = bars.selectExpr("symbol", f"stack({len(OHLCV)}, {stack}) AS (column, value)")
-    w = Window.partitionBy("symbol", "column")
-    ranked = long.withColumn("_n", F.count("value").over(w)).withColumn(
-        "_r", F.row_number().over(w.orderBy(F.asc_nulls_last("value")))
-    )
-    quart = {}
-    aggs = [
+    stats = long.groupBy("symbol", "column").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
+        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.max("value").alias("max"),
-    ]
-    for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-        pos = (F.col("_n") - 1) * q
-        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
-        aggs += [
-            F.max(F.when(F.col("_r") == lo, F.col("value"))).alias(f"_{name}_lo"),
-            F.max(F.when(F.col("_r") == hi, F.col("value"))).alias(f"_{name}_hi"),
-            F.max(pos - F.floor(pos)).alias(f"_{name}_f"),
-        ]
-        quart[name] = F.col(f"_{name}_lo") + (F.col(f"_{name}_hi") - F.col(f"_{name}_lo")) * F.col(f"_{name}_f")
-    stats = ranked.groupBy("symbol", "column").agg(*aggs)
+    )
+    quartile = {name: F.col("_q")[i] for i, name in enumerate(("p25", "p50", "p75"))}
     out = [F.col("symbol"), F.col("column"), F.col("count")]
     for name in ("mean", "std", "min"):
         out.append(round_half_away(name, digits).alias(name))
     for name in ("p25", "p50", "p75"):
-        out.append(round_half_away(quart[name], digits).alias(name))
+        out.append(round_half_away(quartile[name], digits).alias(name))
     out.append(round_half_away("max", digits).alias("max"))
     return stats.select(*out)
 
