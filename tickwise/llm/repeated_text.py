@@ -261,30 +261,40 @@ def repeated_spans(docs: DataFrame, steps: Steps, length: int = LENGTH) -> DataF
     return whole.union(steps.store(edges, "edges"))
 
 
+def _runs(cuts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping and touching intervals joined to maximal ones."""
+    if not cuts.is_valid:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    start, stop = (cuts.values.field(k).to_numpy() for k in range(2))
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(stop[order])
+    new = np.ones(len(start), bool)
+    new[1:] = start[1:] > reach[:-1]
+    return start[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
+
+
+def _without(text: bytes, start: np.ndarray, stop: np.ndarray) -> bytes:
+    edges = [0, *np.stack([start, stop], 1).ravel().tolist(), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pair = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
     for batch in batches:
         texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
-        kept, removed, spans = [], [], []
-        for text, cuts in zip(texts, batch.column("cuts")):
-            text = text.as_py()
-            if cuts.is_valid:
-                start, stop = (cuts.values.field(k).to_numpy() for k in range(2))
-                order = np.argsort(start, kind="stable")
-                start, reach = start[order], np.maximum.accumulate(stop[order])
-                new = np.ones(len(start), bool)
-                new[1:] = start[1:] > reach[:-1]
-                start, stop = start[new], reach[np.append(np.flatnonzero(new)[1:] - 1, len(reach) - 1)]
-            else:
-                start = stop = np.zeros(0, np.int64)
-            edges = [0, *np.stack([start, stop], 1).ravel().tolist(), len(text)]
-            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append(int((stop - start).sum()))
-            spans.append(list(zip(start.tolist(), stop.tolist())))
-        pair = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
+        runs = [_runs(cuts) for cuts in batch.column("cuts")]
+        kept = [_without(text.as_py(), *run) for text, run in zip(texts, runs)]
+        removed = [int((stop - start).sum()) for start, stop in runs]
+        spans = [list(zip(start.tolist(), stop.tolist())) for start, stop in runs]
         arrays = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.list_(pair))]
         yield pa.record_batch([batch.column("doc_id"), *arrays], ["doc_id", "kept", "n_removed", "spans"])
 
 
+def _cuts(docs: DataFrame, length: int) -> DataFrame:
+    spans = repeated_spans(docs, Steps(docs.sparkSession, "repeated-text"), length)
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Each document's text without what repeats earlier text.
 
@@ -294,11 +304,25 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the smallest ``doc_id`` stays.  Other columns are not read.  A cut may
     fall inside a character, so the result is bytes.
     """
-    steps = Steps(docs.sparkSession, "repeated-text")
-    spans = repeated_spans(docs, steps, length)
-    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
     schema = "doc_id long, kept binary, n_removed long, spans array<struct<start:long,stop:long>>"
-    return docs.select("doc_id", "text").join(cuts, "doc_id", "left").mapInArrow(_remove, schema)
+    return docs.select("doc_id", "text").join(_cuts(docs, length), "doc_id", "left").mapInArrow(_remove, schema)
+
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [
+            _without(text.encode(), *_runs(cuts)).decode(errors="ignore") if text and cuts.is_valid else text
+            for text, cuts in zip(batch.column("text").to_pylist(), batch.column("cuts_of_text"))
+        ]
+        batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        yield batch.drop_columns(["cuts_of_text"])
+
+
+def shorten_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The same rows and columns with repeats taken out of ``text``; a character cut in two goes as well."""
+    cuts = _cuts(docs, length).select(F.col("doc_id").alias("cut_id"), F.col("cuts").alias("cuts_of_text"))
+    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left").drop("cut_id")
+    return joined.mapInArrow(_shorten, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

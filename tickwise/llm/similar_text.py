@@ -255,6 +255,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """The rows, with all their columns, that stand for their class of similar documents."""
+    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its shingle set and the smallest document that links lead to."""
     return similar_documents(documents_of(spark, folder))
