@@ -3,11 +3,12 @@
 A set's shingles are dealt into blocks by hash, and each block keeps the XOR
 of its shingles' hashes.  Two sets differ in at most as many blocks as they
 have shingles that only one of them holds, so sets similar enough must agree
-in some block even among the first few that each set lists in a common order.
-Joining these few finds every pair; rare blocks come first in the order, so
-that widespread passages bring nothing together by themselves.  What meets is
-compared by a parity sketch of one bit per shingle, whose Hamming distance is
-a lower bound of the difference, and then exactly.
+in many blocks even among those that each set lists first in a common order.
+Joining these finds every pair.  Rare blocks come first in the order, and sets
+that agree with others in too few blocks are left out, so that widespread
+passages bring nothing together by themselves.  What meets is compared by a
+parity sketch of one bit per shingle, whose Hamming distance is a lower bound
+of the difference, and then exactly.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tickwise.llm.text import MULTIPLIER, Hasher, mix, text_blocks
 WORDS = 5
 COUNTERS, PARTS = 1 << 20, 64  # shingle counts kept by hash: 4 MB at any corpus size
 SKETCH_BITS = 2048
+PRUNED = 2  # times that sets with too few shared blocks are left out
 TILE = 2_000  # sets compared with each other at once
 
 PROFILE = "doc_id long, set_id long, n_shingles long, part int, counts binary"
@@ -112,12 +114,15 @@ def _bands(size: int) -> list[int]:
 
 
 def _block_keys(counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The blocks under which each set is looked for: as many of its rarest as a partner may miss, and one more."""
+    """The blocks under which each set is looked for: as many of its rarest as a partner may miss, and a quarter more.
+
+    Partners share at least this quarter of the smaller set; ``need`` is what that comes to at least.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, frequency, done = Hasher(fold_case=True), counts.value, set()
         for batch in batches:
-            keys, sets = [], []
+            keys, sets, needs = [], [], []
             for _, shingles in shingle_sets(hasher, batch.column("text")):
                 n = len(shingles)
                 own = _set_id(shingles)
@@ -131,14 +136,42 @@ def _block_keys(counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                     parity = mix(np.bitwise_xor.reduceat(shingles, start) + np.uint64(band))
                     rarest = np.lexsort((parity, np.minimum.reduceat(common, start)))
                     # Sets of sizes a <= b with similarity 3/4 differ in at most (a + b) / 7 <= a / 3 shingles.
-                    keys.append(parity[rarest[: n // 3 + 1]])
+                    keys.append(parity[rarest[: n // 3 + max(1, n // 4)]])
                     sets.append(np.full(len(keys[-1]), own))
+                    needs.append(np.full(len(keys[-1]), max(1, 3 * n // 4 // 4), np.int32))
             if keys:
-                yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(sets)], ["key", "set_id"])
+                yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(sets), np.concatenate(needs)], ["key", "set_id", "need"])
 
     return keys
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by key and set: one row for each set of a key, for keys that several sets have."""
+    names, last, held = ["key", "set_id", "need"], None, None
+    for batch in batches:
+        key, own, need = (batch.column(i).to_numpy() for i in range(3))
+        if not len(key):
+            continue
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (own[1:] != own[:-1])
+        new[0] = (key[0], own[0]) != last
+        last = (key[-1], own[-1])
+        key, own, need = key[new], own[new], need[new]
+        if not len(key):
+            continue
+        if held is not None:  # the last row so far, and whether it was given out
+            key, own, need = (np.concatenate([[h], x]) for h, x in zip(held, (key, own, need)))
+        same = key[1:] == key[:-1]
+        several = np.zeros(len(key), bool)
+        several[1:] |= same
+        several[:-1] |= same
+        if held is not None:
+            several[0] &= not given
+        yield pa.record_batch([key[several], own[several], need[several].astype(np.int32)], names)
+        given = bool(several[-1]) or (len(key) == 1 and held is not None and given)
+        held = key[-1], own[-1], need[-1]
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by key: link every set with the first one of its key."""
     last_key, hub = None, None
@@ -224,8 +257,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     profile = steps.store(texts.mapInArrow(_profile, PROFILE), "profile")
     counts = spark.sparkContext.broadcast(shingle_counts(profile))
-    rows = texts.select("text").mapInArrow(_block_keys(counts), "key long, set_id long")
-    edges = rows.repartition("key").sortWithinPartitions("key").mapInArrow(_neighbours, "a long, b long").distinct()
+    rows = texts.select("text").mapInArrow(_block_keys(counts), "key long, set_id long, need int")
+    for turn in range(PRUNED):
+        shared = rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, rows.schema)
+        shared = steps.store(shared, f"shared-{turn}")
+        strong = shared.groupBy("set_id").agg(F.count("*").alias("n"), F.max("need").alias("least")).where("n >= least")
+        rows = shared.join(strong.select("set_id"), "set_id").select("key", "set_id", "need")
+    edges = rows.select("key", "set_id").repartition("key").sortWithinPartitions("key").mapInArrow(_neighbours, "a long, b long").distinct()
     groups = components(edges, steps, "candidates")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
