@@ -32,8 +32,8 @@ FACTORS = (0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0x61C88647)
 SLOTS = 1 << 18
 WIDTH = 24  # bytes of a word seen at once; longer ones are seen in overlapping parts
 
-LABELLED = 8_000  # documents a model is trained on, at most
-LANDMARKS = 600
+LABELLED = 5_000  # documents a model is trained on, at most
+LANDMARKS = 500
 ROUNDS = 4
 
 
@@ -101,8 +101,11 @@ class Machine:
     slope: float
 
     def values(self, grid: np.ndarray) -> np.ndarray:
-        slots, weights = _subsequences(grid)
-        return (self.weights[slots] * weights).sum(1) + self.bias
+        values = [np.zeros(0)]
+        for i in range(0, len(grid), 2000):  # a word's subsequences take some kilobytes
+            slots, weights = _subsequences(grid[i : i + 2000])
+            values.append((self.weights[slots] * weights).sum(1) + self.bias)
+        return np.concatenate(values)
 
     def probability(self, value: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * value, -30, 30)))
@@ -253,8 +256,7 @@ def _scores(model: Machine, hasher: Hasher, column: pa.Array) -> np.ndarray:
         # Equal words have equal values: each is looked up once per block.
         own = hasher.span(hasher.prefix(data), start, stop)
         _, unique, back = np.unique(own, return_index=True, return_inverse=True)
-        values = [model.values(_grid(data, start[u], stop[u])) for u in np.array_split(unique, len(unique) // 2000 + 1)]
-        np.maximum.at(worst, first + text, np.concatenate(values)[back])
+        np.maximum.at(worst, first + text, model.values(_grid(data, start[unique], stop[unique]))[back])
     return np.where(np.isinf(worst), 0.0, model.probability(worst))
 
 
