@@ -41,16 +41,17 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     """Round half away from zero, as decimal arithmetic on the printed value does.
 
     Doubles carry summation noise in their last bits, so a value meant to be
-    ``x.xx5`` may be stored a hair below it.  A tiny excess over one half,
-    growing with the magnitude, absorbs that noise (set ``NOISE_ALLOWANCE``
-    to False to round the stored binary value instead).  Adding ``0.0`` turns
-    a negative zero into zero.  NULL stays NULL.
+    ``x.xx5`` may be stored a hair below it.  A tiny excess over one half
+    absorbs that noise (set ``NOISE_ALLOWANCE`` to False to round the stored
+    binary value instead).  Whole numbers stay as they are at any size.
+    Adding ``0.0`` turns a negative zero into zero.  NULL stays NULL.
     """
     c = col_of(c)
     scale = float(10 ** digits)
     scaled = F.abs(c) * F.lit(scale)
-    excess = F.greatest(F.lit(1e-6), scaled * F.lit(1e-11)) if NOISE_ALLOWANCE else F.lit(0.0)
-    return F.signum(c) * F.floor(scaled + F.lit(0.5) + excess) / F.lit(scale) + F.lit(0.0)
+    excess = F.lit(1e-6) if NOISE_ALLOWANCE else F.lit(0.0)
+    rounded = F.signum(c) * F.floor(scaled + F.lit(0.5) + excess) / F.lit(scale)
+    return F.when(F.rint(c) == c, c).otherwise(rounded) + F.lit(0.0)
 
 
 def fixed_text(c: Column | str, digits: int) -> Column:

@@ -8,6 +8,7 @@ summaries, and a pre-aggregated pair-statistics job for correlation.
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 
 from tickwise.functions.exprs import ntz, round_half_away, series_window
 from tickwise.operators.signals import date_range
+from tickwise.operators.store import write_table
+from tickwise.session import new_work_dir
 
 ANNUALISE = math.sqrt(252)
 
@@ -247,7 +250,7 @@ def correlation_from_sums() -> F.Column:
     flat_a = va <= F.lit(1e-10) * n * F.col("saa")
     flat_b = vb <= F.lit(1e-10) * n * F.col("sbb")
     corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))
-    return F.when((n < 2) | flat_a | flat_b, F.lit(None).cast("double")).otherwise(corr)
+    return F.when((F.coalesce(n, F.lit(0)) < 2) | flat_a | flat_b, F.lit(None).cast("double")).otherwise(corr)
 
 
 def return_correlation(returns: DataFrame, members: DataFrame) -> DataFrame:
@@ -256,18 +259,19 @@ def return_correlation(returns: DataFrame, members: DataFrame) -> DataFrame:
     ``members`` has a ``symbol`` column.  Fewer than two symbols with returns
     give no rows.
     """
-    symbols = members.select("symbol").distinct()
-    rows = returns.join(symbols, "symbol", "left_semi")
-    stats = pair_statistics(rows, "daily_return", n_symbols=symbols.count())
-    stats = stats.withColumn("corr", round_half_away(correlation_from_sums(), 4))
-    upper = stats.select("symbol_a", "symbol_b", "corr")
-    lower = stats.where(F.col("symbol_a") != F.col("symbol_b")).select(
-        F.col("symbol_b").alias("symbol_a"), F.col("symbol_a").alias("symbol_b"), "corr"
-    )
-    out = upper.unionByName(lower)
-    # One diagonal row per symbol with returns: keep the matrix only if there are two.
-    n_symbols = stats.where(F.col("symbol_a") == F.col("symbol_b")).agg(F.count(F.lit(1))).scalar()
-    return out.where(n_symbols >= 2)
+    rows = returns.join(members.select("symbol").distinct(), "symbol", "left_semi")
+    present = rows.select("symbol").distinct()
+    n_symbols = present.count()
+    if n_symbols < 2:
+        present = present.limit(0)
+    stats = pair_statistics(rows, "daily_return", n_symbols=n_symbols)
+    stats = write_table(stats, os.path.join(new_work_dir(rows.sparkSession, "correlation"), "pairs"))
+    # Every pair has a row, also one without a common date.
+    a, b = present.withColumnRenamed("symbol", "symbol_a"), present.withColumnRenamed("symbol", "symbol_b")
+    pairs = a.join(b, F.col("symbol_a") <= F.col("symbol_b")).join(stats, ["symbol_a", "symbol_b"], "left")
+    pairs = pairs.select("symbol_a", "symbol_b", round_half_away(correlation_from_sums(), 4).alias("corr"))
+    turned = pairs.where("symbol_a <> symbol_b").select(F.col("symbol_b"), F.col("symbol_a"), "corr")
+    return pairs.union(turned)
 
 
 def pair_correlation(pct: DataFrame, members: DataFrame) -> DataFrame:

@@ -52,47 +52,51 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table exists at ``path`` (local or remote file system)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isdir(local):
-        return True
-    if ":" not in path.split("/", 1)[0] or path.startswith("file:"):
-        return False
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """Whether a file or folder exists, asked of the file system that Spark uses for ``path``."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def stored_versions(spark: SparkSession, root: str) -> tuple[int, int]:
+    """Newest complete ``v=N`` folder below ``root`` and the highest number taken, 0 for none.
+
+    A write that died leaves a folder without a success mark: it is never
+    read, and its number is not used again.
+    """
+    if not path_exists(spark, root):
+        return 0, 0
+    at = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at)
+    numbers = sorted((int(n[2:]) for n in (f.getPath().getName() for f in found) if n.startswith("v=")), reverse=True)
+    complete = next((v for v in numbers if path_exists(spark, os.path.join(root, f"v={v:08d}", "_SUCCESS"))), 0)
+    return complete, max(numbers, default=0)
 
 
 class VersionedTable:
-    """A small table replaced as a whole: each write is a new ``v=N`` folder, readers take the newest.
+    """A table replaced as a whole: each write is a new ``v=N`` folder, readers take the newest.
 
-    Used for dimension tables such as the registry and index membership, whose
-    new state is computed from the old one: writing beside it, never over it,
-    keeps the source readable while the new version is written.
+    Used for the marts and for dimension tables such as the registry and index
+    membership, whose new state is computed from the old one: writing beside
+    it, never over it, keeps the source readable while the new version is
+    written.  Without a ``schema`` the files' own is read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark, self.root, self.schema = spark, root, schema
 
     def version(self) -> int:
-        if not path_exists(self.spark, self.root):
-            return 0
-        found = self.spark.read.parquet(self.root).select("v").agg(F.max("v")).first()[0]
-        return int(found or 0)
+        return stored_versions(self.spark, self.root)[0]
 
     def read(self) -> DataFrame:
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={v:08d}"))
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(os.path.join(self.root, f"v={v:08d}"))
 
     def write(self, df: DataFrame) -> DataFrame:
-        v = self.version() + 1
-        path = os.path.join(self.root, f"v={v:08d}")
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        path = os.path.join(self.root, f"v={stored_versions(self.spark, self.root)[1] + 1:08d}")
+        return write_table(df.select(*self.schema.fieldNames()) if self.schema else df, path)
 
 
 class AppendLog:

@@ -164,13 +164,13 @@ RETURN_CORRELATION_SQL = sql.with_ctes(
     """syms AS (SELECT DISTINCT symbol FROM returns WHERE symbol IN
   (SELECT stock_symbol FROM index_members WHERE index_symbol = '^QNT'))""",
     """pairs AS (
-  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b,
+  SELECT x.symbol AS symbol_a, y.symbol AS symbol_b,
     CASE WHEN count(*) FILTER (WHERE a.daily_return IS NOT NULL AND b.daily_return IS NOT NULL) < 2
            OR stddev_samp(a.daily_return) FILTER (WHERE b.daily_return IS NOT NULL) = 0
            OR stddev_samp(b.daily_return) FILTER (WHERE a.daily_return IS NOT NULL) = 0 THEN NULL
          ELSE corr(a.daily_return, b.daily_return) END AS c
-  FROM returns a JOIN returns b ON a.date = b.date
-  WHERE a.symbol IN (SELECT symbol FROM syms) AND b.symbol IN (SELECT symbol FROM syms)
+  FROM syms x CROSS JOIN syms y JOIN returns a ON a.symbol = x.symbol
+  LEFT JOIN returns b ON b.symbol = y.symbol AND b.date = a.date
   GROUP BY 1, 2)""",
     body=f"""SELECT symbol_a, symbol_b, {sql.rnd('c', 4)} AS corr FROM pairs
 WHERE (SELECT count(*) FROM syms) >= 2""",

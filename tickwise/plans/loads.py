@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 CUTOFF = dt.datetime(2024, 7, 1)
 AS_OF = dt.date(2024, 12, 31)
 NOW = dt.datetime(2025, 1, 1, 8, 0, 0)
+SPACES_KEPT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 class EmptyPricesError(RuntimeError):
@@ -42,8 +43,12 @@ def _fetched_before(feed: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, Da
     return feed.where(before), feed.where(~before)
 
 
-def merge_feed(table: PriceTable, feed: DataFrame, run_key: str):
-    """Merge one delivery batch (raw feed rows) into ``table``; NaN-volume rows go to rejects."""
+def merge_feed(table: PriceTable, feed: DataFrame, run_key: str | None = None):
+    """Merge one delivery batch (raw feed rows) into ``table``; NaN-volume rows go to rejects.
+
+    Merging the same rows again changes nothing, as the newest delivery of a
+    key wins, so a key for the run is needed only where a date stands for it.
+    """
     return table.merge(B.good_deliveries(feed), B.rejected_deliveries(feed), run_key=run_key)
 
 
@@ -59,15 +64,18 @@ def upsert_prices(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTO
     """Prices built from deliveries fetched before ``cutoff``, then the rest merged as one batch."""
     wh = warehouse or Warehouse.fresh(spark, "upsert-prices")
     before, after = _fetched_before(layers.daily_feed(spark, data_dir), cutoff)
-    merge_feed(wh.prices, before, f"daily-before-{cutoff:%Y%m%d}")
-    report = merge_feed(wh.prices, after, f"daily-from-{cutoff:%Y%m%d}")
+    merge_feed(wh.prices, before)
+    report = merge_feed(wh.prices, after)
     log.info("merged prices version %s: %s rows processed, %s rejected", report.version, report.processed, report.rejected)
     return wh.prices.read()
 
 
 def upsert_intraday_prices(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark, "upsert-intraday")
-    merge_feed(wh.prices, read_table(spark, data_dir, "intraday_feed"), "intraday-all")
+    report = merge_feed(wh.prices, read_table(spark, data_dir, "intraday_feed"))
+    counts = [(report.version, report.processed, report.rejected)]
+    counts = spark.createDataFrame(counts, "version long, rows_processed long, rows_rejected long")
+    write_table(counts, os.path.join(wh.root, "runs", f"intraday-{report.version:08d}"))
     return wh.prices.read()
 
 
@@ -112,7 +120,7 @@ def _seeded(spark: SparkSession, data_dir: str, name: str, as_of: dt.date) -> Wa
     wh.ensure_base_tables(layers.registry(spark, data_dir), read_table(spark, data_dir, "ingestion_history"))
     window_open = dt.datetime.combine(as_of - dt.timedelta(days=5), dt.time())
     before, _ = _fetched_before(layers.daily_feed(spark, data_dir), window_open)
-    merge_feed(wh.prices, before, f"before-{window_open:%Y%m%d}")
+    merge_feed(wh.prices, before)
     return wh
 
 
@@ -130,12 +138,13 @@ def _run_daily_load(spark: SparkSession, data_dir: str, wh: Warehouse, as_of: dt
     ok = results.where(F.col("status") == "success").select("symbol")
     good = G.window_bars(B.good_deliveries(feed), as_of, 5).join(ok, "symbol", "left_semi")
     wh.prices.merge(good, run_key=run_key)
-    # Append the audit rows, then take failures and zero-row successes to the registry.
+    # Take failures and zero-row successes to the registry, then append the audit rows:
+    # they mark the run as finished, so they come last.
     entries = G.log_entries(results, wh.log.read().agg(F.max("id")).scalar(), now)
-    wh.log.append(entries, run_key)
-    appended = wh.log.read_run(run_key)
-    applied = appended.join(results.where(F.col("status") != "skipped").select("symbol"), "symbol", "left_semi")
+    entries = write_table(entries, f"{results_path}-log", mode="overwrite")
+    applied = entries.join(results.where(F.col("status") != "skipped").select("symbol"), "symbol", "left_semi")
     wh.registry.write(R.apply_ingestion_status(registry, applied, now))
+    wh.log.append(entries, run_key)
     return results
 
 
@@ -170,7 +179,7 @@ def validate_load(spark: SparkSession, data_dir: str, prices: DataFrame | None =
     """
     if prices is None:
         wh = Warehouse.fresh(spark, "validate-load")
-        merge_feed(wh.prices, layers.daily_feed(spark, data_dir), "all-deliveries")
+        merge_feed(wh.prices, layers.daily_feed(spark, data_dir))
         prices = wh.prices.read()
     registry = registry if registry is not None else layers.registry(spark, data_dir)
     active = _active(registry)
@@ -180,9 +189,10 @@ def validate_load(spark: SparkSession, data_dir: str, prices: DataFrame | None =
     if prices.isEmpty():
         raise EmptyPricesError("prices table is empty after the load")
     missing = active.join(prices.select("symbol"), "symbol", "left_anti")
-    sample = [r["symbol"] for r in missing.limit(20).collect()]
-    if sample:
-        log.warning("active symbols without stored bars (first %d shown): %s", len(sample), ", ".join(sample))
+    listed = os.path.join(new_work_dir(spark, "validate-load"), "missing_symbols")
+    count = write_table(missing, listed).count()
+    if count:
+        log.warning("%d active symbols without stored bars, listed in %s", count, listed)
     return prices.groupBy("symbol").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -191,7 +201,7 @@ def build_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     wh = warehouse or Warehouse.fresh(spark, "build-marts")
     wh.ensure_base_tables(layers.registry(spark, data_dir), read_table(spark, data_dir, "ingestion_history"))
     if wh.prices.versions() == 0:
-        merge_feed(wh.prices, layers.daily_feed(spark, data_dir), "all-deliveries")
+        merge_feed(wh.prices, layers.daily_feed(spark, data_dir))
     wh.rebuild_marts()
     return wh.layer_counts().select("layer", "row_count")
 
@@ -219,13 +229,13 @@ def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: dt.datetime
     wh = warehouse or Warehouse.fresh(spark, "incremental-refresh")
     feed = layers.daily_feed(spark, data_dir)
     before, after = _fetched_before(feed, cutoff)
-    merge_feed(wh.prices, before, f"daily-before-{cutoff:%Y%m%d}")
+    merge_feed(wh.prices, before)
     starts = G.refresh_starts(wh.prices.read(), layers.registry(spark, data_dir), as_of)
     taken = after.join(starts, "symbol").where(F.col("timestamp") >= F.col("_from")).drop("_from")
-    run_key = f"refresh-{as_of:%Y%m%d}"
-    report = merge_feed(wh.prices, taken, run_key)
+    taken = write_table(taken, os.path.join(wh.root, "runs", f"refresh-{wh.prices.versions():08d}", "taken"))
+    report = merge_feed(wh.prices, taken)
     loaded = B.merged_bars(taken).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    write_table(loaded, os.path.join(wh.root, "runs", run_key, "loaded"), mode="overwrite")
+    write_table(loaded, os.path.join(wh.root, "runs", f"refresh-{report.version:08d}", "loaded"))
     log.info("refresh merged %s rows into version %s", report.processed, report.version)
     return wh.prices.read()
 
@@ -238,7 +248,7 @@ def sync_prices(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, days
     rows = recent_prices(stored, as_of, days_back, symbols)
     staged = write_table(rows, os.path.join(work, "staging"))
     target = target or PriceTable(spark, os.path.join(work, "target"))
-    target.merge(staged, run_key=f"sync-{as_of:%Y%m%d}")
+    target.merge(staged)
     return staged.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_synced"))
 
 
@@ -282,9 +292,9 @@ def export_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> D
     ind = layers.indicators(spark, data_dir)
     cols = ["close", "sma_20", "sma_50", "ema_50", "ema_200"]
     text = ind.select("symbol", date_text("timestamp").alias("date"), *[fixed_text(c, 4).alias(c) for c in cols])
-    text.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
+    text.write.mode("errorifexists").options(header=True, encoding="UTF-8", **SPACES_KEPT).csv(path)
     schema = ", ".join(f"{c} string" for c in ["symbol", "date", *cols])
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.schema(schema).options(header=True, encoding="UTF-8", **SPACES_KEPT).csv(path)
 
 
 # Reference SQL (DuckDB) for the jobs above with their defaults.

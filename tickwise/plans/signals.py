@@ -98,7 +98,7 @@ SMA_SQL = sql.with_ctes(
 
 EMA_SQL = sql.with_ctes(
     *sql.BASE, *sql.INDICATOR_CTES[:2],
-    body="SELECT n.symbol, n.timestamp, n.close, e.ema_50, e.ema_200 FROM numbered n JOIN ema_calc e USING (symbol, rn)",
+    body="SELECT n.symbol, n.timestamp, n.close, e.ema_50, e.ema_200 FROM numbered n JOIN averages e USING (symbol, rn)",
 )
 
 TECHNICAL_INDICATORS_SQL = sql.with_ctes(*sql.WITH_INDICATORS, body="SELECT * FROM indicators")

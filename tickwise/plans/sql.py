@@ -16,10 +16,17 @@ def rnd(expr: str, digits: int) -> str:
     """Half-away-from-zero rounding with the same noise allowance as the Spark helper."""
     scale = f"{10 ** digits}.0"
     scaled = f"(abs({expr}) * {scale})"
-    excess = f"greatest(1e-6, {scaled} * 1e-11)" if exprs.NOISE_ALLOWANCE else "0.0"
+    excess = "1e-6" if exprs.NOISE_ALLOWANCE else "0.0"
     return f"(sign({expr}) * floor({scaled} + 0.5 + {excess}) / {scale} + 0.0)"
 
 
+def running_average(share: float) -> str:
+    """Exponential average of ``close`` in the order of ``rn``, seeded with the first close."""
+    weight = f"CASE WHEN rn = 1 THEN 1.0 ELSE {share} END"
+    total = f"sum({weight} * close * pow(1 - {share}, -rn)) OVER (PARTITION BY symbol ORDER BY rn)"
+    return f"pow(1 - {share}, rn) * {total}"
+
+
 def nan_null(expr: str) -> str:
     return f"(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END)"
 
@@ -29,7 +36,7 @@ def vol_long(expr: str) -> str:
 
 
 def with_ctes(*ctes: str, body: str) -> str:
-    return "WITH RECURSIVE " + ",\n".join(ctes) + "\n" + body
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 def stored_cte(name: str = "stored", feed: str = "daily_feed", where: str = "TRUE") -> str:
@@ -61,17 +68,14 @@ INDICATOR_CTES = [
          avg(close) OVER (PARTITION BY symbol ORDER BY timestamp ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS sma_50,
          row_number() OVER (PARTITION BY symbol ORDER BY timestamp) AS rn
   FROM clean)""",
-    """ema_calc AS (
-  SELECT symbol, rn, close AS ema_50, close AS ema_200 FROM numbered WHERE rn = 1
-  UNION ALL
-  SELECT n.symbol, n.rn,
-         n.close * 0.03921568627 + e.ema_50 * (1 - 0.03921568627),
-         n.close * 0.009950248756 + e.ema_200 * (1 - 0.009950248756)
-  FROM ema_calc e JOIN numbered n ON n.symbol = e.symbol AND n.rn = e.rn + 1)""",
+    # With falling weights q^0, q^1, ... an average is a running sum of close / q^rn, scaled back by q^rn.
+    f"""averages AS (
+  SELECT symbol, rn, {running_average(0.03921568627)} AS ema_50, {running_average(0.009950248756)} AS ema_200
+  FROM numbered)""",
     f"""indicators AS (
   SELECT n.symbol, n.timestamp, n.close, {rnd('n.sma_20', 4)} AS sma_20, {rnd('n.sma_50', 4)} AS sma_50,
          {rnd('e.ema_50', 4)} AS ema_50, {rnd('e.ema_200', 4)} AS ema_200
-  FROM numbered n JOIN ema_calc e USING (symbol, rn))""",
+  FROM numbered n JOIN averages e USING (symbol, rn))""",
 ]
 
 BASE = [stored_cte(), CLEAN_CTE]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import marts
-from tickwise.operators.store import AppendLog, PriceTable, VersionedTable, path_exists, write_table
+from tickwise.operators.store import AppendLog, PriceTable, VersionedTable
 from tickwise.sources.tables import SCHEMAS
 from tickwise.session import new_work_dir
 
@@ -52,24 +52,27 @@ class Warehouse:
     def has_layer(self, layer: str) -> bool:
         if layer == "raw":
             return self.prices.versions() > 0
-        return path_exists(self.spark, self.path(layer))
+        return self.mart(layer).version() > 0
+
+    def mart(self, layer: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(layer))
 
     def layer(self, layer: str) -> DataFrame:
         if layer == "raw":
             return self.prices.read()
-        return self.spark.read.parquet(self.path(layer))
+        return self.mart(layer).read()
 
     def rebuild_marts(self) -> dict[str, DataFrame]:
         """Rebuild staging, daily and indicator tables in full from the current prices.
 
-        Each is written over its previous version (marts are never appended), and
-        the later layers read the written clean bars, not the prices plan again.
+        Each becomes a new version, so readers see the old one until the new one is
+        complete; the later layers read the written clean bars, not the prices plan again.
         """
         clean = marts.clean_prices(self.prices.read())
-        staging = write_table(marts.pct_change(clean), self.path("staging"), mode="overwrite")
+        staging = self.mart("staging").write(marts.pct_change(clean))
         bars = staging.drop("pct_change")
-        daily = write_table(marts.daily_prices(bars), self.path("daily"), mode="overwrite")
-        indicators = write_table(marts.technical_indicators(bars), self.path("indicators"), mode="overwrite")
+        daily = self.mart("daily").write(marts.daily_prices(bars))
+        indicators = self.mart("indicators").write(marts.technical_indicators(bars))
         return {"staging": staging, "daily": daily, "indicators": indicators}
 
     def layer_counts(self) -> DataFrame:

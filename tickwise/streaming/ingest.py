@@ -8,8 +8,9 @@ prices table and logged, inside ``foreachBatch``:
   ``(fetched_at, row_seq)``, so late and corrected bars land whenever they
   arrive and file order does not matter; no watermark is used, since a
   correction may arrive months later;
-* the micro-batch id is the run key of both the merge and the log append, so
-  a micro-batch replayed after a failure changes nothing;
+* merging a micro-batch again changes nothing, and its log entry is keyed by
+  its number and its rows, so a replay after a failure is not logged twice and
+  other streams into the same tables are never mistaken for it;
 * progress lives in the checkpoint folder, so a restarted query resumes with
   the files it has not processed yet.
 """
@@ -32,13 +33,16 @@ from tickwise.sources.tables import SCHEMAS
 
 def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime | None = None) -> None:
     """Merge one micro-batch of delivered rows into prices and log it per symbol."""
-    run_key = f"stream-{batch_id:010d}"
-    if warehouse.log.has_run(run_key):
-        return
     # The micro-batch feeds the merge, the rejects and the log: read its files once.
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    warehouse.prices.merge(B.good_deliveries(batch), B.rejected_deliveries(batch), run_key=run_key)
-    outcomes = G.feed_outcomes(batch).select(
+    content = F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))
+    run_key = f"stream-{batch_id:010d}-{batch.agg(F.concat_ws('-', F.count('*'), content)).first()[0]}"
+    if warehouse.log.has_run(run_key):
+        batch.unpersist()
+        return
+    warehouse.prices.merge(B.good_deliveries(batch), B.rejected_deliveries(batch))
+    delivered = batch.groupBy("symbol").agg(F.count("*").alias("rows"), F.count_if(F.isnan("volume")).alias("_bad"))
+    outcomes = delivered.select(
         "symbol",
         F.lit("stream").alias("ingestion_type"),
         G.outcome_status(F.col("rows"), F.col("_bad")).alias("status"),
