@@ -28,12 +28,18 @@ def test_mentions_on_odd_rows(spark, odd_dir):
     assert_same(X.symbol_mentions(spark, odd_dir), duck_for(odd_dir).sql(X.SYMBOL_MENTIONS_SQL))
 
 
-def test_boundaries():
+def test_boundaries(spark):
     # Made-up question text for the test.
-    cands = C.boundary_candidates("Buy $abcde, (ABCDE) or preABCDE? ^QXC x_y é1", 6)
-    assert "abcde" in cands and "^qxc" in cands
-    assert "x_y" in cands and "y" not in cands
-    assert "é1" in cands and "1" not in cands
+    text = "Buy $abcde, (ABCDE) or preABCDE? ^QXC x_y é1 \\E.+ a.c"
+    names = ["abcde", "^qxc", "x_y", "y", "é1", "1", "^", "\\E.+", "a.c", "or preABC", "or preABCDE", "b.c", "!"]
+    found = C.symbol_mentions(
+        spark.createDataFrame([(1, 0, text), (2, 0, None), (3, 0, "abc")], "conv_id long, turn int, text string"),
+        spark.createDataFrame([(n,) for n in names], "symbol string"),
+    )
+    assert {(r.conv_id, r.symbol) for r in found.collect()} == {
+        (1, n) for n in ("abcde", "^qxc", "x_y", "é1", "\\E.+", "a.c", "or preABCDE")
+    }
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_mentions_rules(spark):

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickwise.functions.exprs import round_half_away
+from tickwise.functions.ranking import number_by_symbol
 from tickwise.operators.analytics import return_correlation
 from tickwise.operators.store import VersionedTable
 from tickwise.plans import loads
@@ -55,6 +56,13 @@ def test_rounding_keeps_whole_numbers(spark):
     assert got == [155159660.0, 12345678.0, 1e11, -7.0, 1.0001, -2.5]
 
 
+def test_numbers_follow_binary_order(spark):
+    names = ["B", "AB", "A", "ABC", "ABB", "^I", "é", "", None, "AA", "a"]
+    df = spark.createDataFrame([(n,) for n in names], "symbol string").repartition(3)
+    got = {r["symbol"]: r["n"] for r in number_by_symbol(df, "n").collect()}
+    assert got == {n: i for i, n in enumerate(sorted(names, key=lambda n: (n is not None, (n or "").encode())), 1)}
+
+
 def test_empty_table_takes_rows_later(spark):
     table = VersionedTable(spark, Warehouse.fresh(spark, "test").path("names"), SCHEMAS["index_members"])
     table.write(table.read())

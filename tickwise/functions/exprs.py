@@ -66,16 +66,6 @@ def plain_text(c: Column | str, digits: int) -> Column:
     return F.regexp_replace(fixed, r"\.?0+$", "") if digits > 0 else fixed
 
 
-def safe_corr(a: Column | str, b: Column | str) -> Column:
-    """Pearson correlation that is NULL (never an error) for a constant side.
-
-    Rows where either side is NULL are ignored by the caller's filter; ANSI
-    division by zero is avoided with ``try_divide``.
-    """
-    a, b = col_of(a), col_of(b)
-    return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
-
-
 def series_window(time_col: str = "timestamp") -> Window:
     """Per-symbol window ordered by time: the frame every series operator uses."""
     return Window.partitionBy("symbol").orderBy(time_col)

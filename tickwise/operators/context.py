@@ -3,15 +3,12 @@
 Blocks (Markdown tables of recent prices, indicators, the latest snapshot and
 historical ranges) are rendered once per symbol, not once per question, and
 joined to questions by the symbols they mention.  Mentions are found with an
-equi-join: each question is cut, on the executors, into the substrings that
-sit between word boundaries and are no longer than the longest symbol; those
-candidates join the symbol list on their lower-case text.  No question is
-ever paired with every symbol.
+equi-join on a word of the symbol, so no question is ever paired with every
+symbol.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from typing import Iterator
 
 import pandas as pd
@@ -38,65 +35,32 @@ def questions(turns: DataFrame) -> DataFrame:
     return turns.where(F.col("role") == "user").dropDuplicates(["conv_id", "turn"])
 
 
-def _is_word(ch: str) -> bool:
-    return ch == "_" or ch.isalpha() or unicodedata.category(ch) == "Nd"
+WORD_CHARS = r"_\p{L}\p{Nd}"
 
 
-def boundary_candidates(text: str, lengths) -> set[str]:
-    """Lower-cased substrings of ``text`` with a non-word character (or an edge) on each side.
-
-    ``lengths`` are the symbol lengths to look for (an int means every length
-    up to it); only substrings of those lengths can equal a symbol.
-    """
-    sizes = sorted(range(1, lengths + 1) if isinstance(lengths, int) else set(lengths))
-    n = len(text)
-    word = [_is_word(c) for c in text]
-    found = set()
-    for start in range(n):
-        if start > 0 and word[start - 1]:
-            continue
-        for size in sizes:
-            end = start + size
-            if end > n:
-                break
-            if end == n or not word[end]:
-                found.add(text[start:end].lower())
-    return found
-
-
-def _candidates_fn(lengths: list[int]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = {"conv_id": [], "turn": [], "cand": []}
-            for conv, turn, text in zip(pdf["conv_id"], pdf["turn"], pdf["text"]):
-                if text is None:
-                    continue
-                for c in boundary_candidates(text, lengths):
-                    out["conv_id"].append(int(conv))
-                    out["turn"].append(int(turn))
-                    out["cand"].append(c)
-            if out["conv_id"]:
-                yield pd.DataFrame(out)
-
-    return run
+def _parts(text: str) -> Column:
+    """Distinct words of a text in lower case, and each of its other characters."""
+    found = F.regexp_extract_all(text, F.lit(f"([{WORD_CHARS}]+|[^{WORD_CHARS}])"), F.lit(1))
+    return F.array_distinct(F.transform(found, lambda part: F.lower(part)))
 
 
 def symbol_mentions(questions_df: DataFrame, symbols: DataFrame) -> DataFrame:
     """(conv_id, turn, symbol) for every symbol a question mentions as a whole word, ignoring case.
 
-    The distinct symbol lengths (a handful of numbers) are the one thing taken
-    to the driver; only substrings of those lengths are cut, which bounds the
-    candidates exactly, so no mention is missed.
+    A question that mentions a symbol has each of the symbol's parts, so the two
+    meet on the longest one.  A symbol of several parts is then looked for in
+    the text as it stands.
     """
-    syms = symbols.select("symbol").distinct().where(F.col("symbol").isNotNull() & (F.length("symbol") > 0))
-    lengths = sorted(r[0] for r in syms.select(F.length("symbol")).distinct().collect())
-    if not lengths:
-        return questions_df.sparkSession.createDataFrame([], "conv_id bigint, turn int, symbol string")
-    cands = questions_df.select("conv_id", "turn", "text").mapInPandas(
-        _candidates_fn(lengths), "conv_id bigint, turn int, cand string"
-    )
-    keyed = syms.select("symbol", F.lower("symbol").alias("cand"))
-    return cands.join(keyed, "cand").select("conv_id", "turn", "symbol").distinct()
+    syms = symbols.select("symbol").distinct().where(F.length("symbol") > 0)
+    rarest = F.array_max(F.transform(_parts("symbol"), lambda p: F.struct(p.rlike(f"[{WORD_CHARS}]"), F.length(p), p.alias("part"))))
+    keyed = syms.select("symbol", rarest["part"].alias("part"))
+    found = questions_df.select("conv_id", "turn", F.explode(_parts("text")).alias("part")).join(keyed, "part")
+
+    quoted = F.replace("symbol", F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+    pattern = F.concat(F.lit(f"(?iu)(?<![{WORD_CHARS}])\\Q"), quoted, F.lit(f"\\E(?![{WORD_CHARS}])"))
+    whole = (F.col("part") == F.lower("symbol")) & F.col("part").rlike(f"[{WORD_CHARS}]")
+    mentioned = found.join(questions_df.select("conv_id", "turn", "text"), ["conv_id", "turn"]).where(whole | F.regexp_like("text", pattern))
+    return mentioned.select("conv_id", "turn", "symbol").distinct()
 
 
 # ---------------------------------------------------------------- Markdown blocks

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.exprs import date_text, fixed_text, ntz, round_half_away
+from tickwise.functions.ranking import number_by_symbol
 from tickwise.operators.analytics import newest
 
 OHLCV = ["open", "high", "low", "close", "volume"]
@@ -94,13 +95,9 @@ def price_table_stats(bars: DataFrame) -> DataFrame:
 
 
 def distinct_symbols(table: DataFrame) -> DataFrame:
-    """Distinct symbols ranked in binary order.
-
-    Only the distinct symbols (a dimension-sized set) reach the global ranking
-    window; the table itself is reduced by a partial aggregation first.
-    """
-    syms = table.select("symbol").distinct()
-    return syms.select(F.row_number().over(Window.orderBy("symbol")).cast("int").alias("rn"), "symbol")
+    """Distinct symbols ranked in binary order."""
+    ranked = number_by_symbol(table.select("symbol").distinct(), "rn")
+    return ranked.select(F.col("rn").cast("int").alias("rn"), "symbol")
 
 
 def describe_prices(bars: DataFrame, digits: int = 4) -> DataFrame:
@@ -109,18 +106,23 @@ def describe_prices(bars: DataFrame, digits: int = 4) -> DataFrame:
     Quartiles interpolate linearly between order statistics at position
     ``(n − 1)·q``, computed exactly by Spark's ``percentile`` aggregate, which
     combines partial value counts before the shuffle (a group holds at most
-    one value per bar of one symbol).
+    one value per bar of one symbol).  All columns are aggregated together and
+    turned into rows afterwards, so each bar is read as one row.
     """
-    stack = ", ".join(f"'{c}', CAST({c} AS DOUBLE)" for c in OHLCV)
-    long = bars.selectExpr("symbol", f"stack({len(OHLCV)}, {stack}) AS (column, value)")
-    stats = long.groupBy("symbol", "column").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-        F.max("value").alias("max"),
-    )
+
+    def described(column: str) -> Column:
+        value = F.col(column).cast("double")
+        return F.struct(
+            F.lit(column).alias("column"),
+            F.count(value).alias("count"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("std"),
+            F.min(value).alias("min"),
+            F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
+            F.max(value).alias("max"),
+        ).alias(column)
+
+    stats = bars.groupBy("symbol").agg(*map(described, OHLCV)).select("symbol", F.inline(F.array(*OHLCV)))
     quartile = {name: F.col("_q")[i] for i, name in enumerate(("p25", "p50", "p75"))}
     out = [F.col("symbol"), F.col("column"), F.col("count")]
     for name in ("mean", "std", "min"):

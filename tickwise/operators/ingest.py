@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.exprs import nan_to_null, ntz, volume_to_long
+from tickwise.functions.ranking import number_by_symbol
 from tickwise.operators.bars import PRICE_FIELDS
 
 # Load kinds whose missing values are filled with zero; the others keep NULL.
@@ -99,15 +100,10 @@ def ingest_results(active: DataFrame, window: DataFrame, ingestion_type: str = "
 
 
 def log_entries(results: DataFrame, last_id: Column, now: dt.datetime) -> DataFrame:
-    """Audit rows for ingestion results: ids continue after ``last_id`` in symbol order.
-
-    Results hold one row per symbol of a run (a dimension-sized set), so the
-    global numbering window sees only that many rows.
-    """
+    """Audit rows for ingestion results, one per symbol: ids continue after ``last_id`` in symbol order."""
     stamp = F.date_trunc("second", ntz(now)).cast("timestamp_ntz")
-    rank = F.row_number().over(Window.orderBy("symbol"))
-    return results.select(
-        (F.coalesce(last_id, F.lit(0)) + rank).cast("bigint").alias("id"),
+    return number_by_symbol(results, "_rank").select(
+        (F.coalesce(last_id, F.lit(0)) + F.col("_rank")).cast("bigint").alias("id"),
         "symbol",
         "ingestion_type",
         "status",

@@ -76,10 +76,7 @@ PRICES = _schema(
     ("symbol", S), ("timestamp", TS), ("open", D), ("high", D), ("low", D), ("close", D),
     ("volume", L),
 )
-PRICE_COLUMNS = [f.name for f in PRICES.fields]
 REGISTRY_COLUMNS = [f.name for f in SCHEMAS["instrument_registry"].fields]
-LOG_COLUMNS = [f.name for f in SCHEMAS["ingestion_history"].fields]
-MEMBER_COLUMNS = [f.name for f in SCHEMAS["index_members"].fields]
 
 
 class SchemaMismatch(ValueError):
