@@ -159,7 +159,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     vectors = spark.sparkContext.broadcast(word_vectors(docs))
     known = labels.where(F.col("quality").isNotNull() & ~_held_out("doc_id")).select("doc_id", "quality")
     known = known.orderBy(F.xxhash64("doc_id")).limit(LABELLED)
-    rows = docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", F.col("quality").cast("double"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("doc_id", "text", F.col("quality").cast("double"))
     rows = sorted(rows.mapInArrow(_pool(vectors), "doc_id long, quality double, vector binary").collect())
     x = np.array([np.frombuffer(r.vector, np.float32) for r in rows], np.float64).reshape(-1, 2 * SIZE)
     network = spark.sparkContext.broadcast(train_network(x, np.array([r.quality for r in rows])))
