@@ -3,7 +3,9 @@
 Each pass gives every vector a code of random hyperplane signs, sorts by label
 and code, and compares each vector with its nearest neighbours in that order.
 Vectors that are alike agree in the first signs of some pass, so they stand
-close there.  Pairs found in any pass are links.
+close there.  Pairs found in any pass join vectors to classes.  A class may
+hold more vectors than a window, so its links are counted by comparing all its
+members, in tiles.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ LEAST_COSINE = 0.98
 PASSES, TOGETHER = 16, 4  # passes, and how many share a shuffle
 WINDOW = 100  # neighbours on each side
 BITS = 48
+TILE = 4_000  # vectors of a class compared with each other at once
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -72,6 +75,48 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rest = table.slice(max(0, len(table) - WINDOW))
 
 
+def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in order of class and tiles: with how many others of its group each vector links, copies counted."""
+
+    def counted(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, times, own, low, high = (table[c].to_numpy() for c in ("vec_id", "times", "own", "low", "high"))
+        x = _matrix(pa.concat_arrays(table["vector"].chunks))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        for start in range(0, len(ids), 500):
+            rows = np.arange(start, min(start + 500, len(ids)))
+            near = x[rows] @ x.T >= LEAST_COSINE
+            near[rows - start, rows] = False
+            if low[0] != high[0]:  # pairs within a tile are counted where the tile meets itself
+                near &= own[rows, None] != own
+            yield pa.record_batch([pa.array(ids[rows]), pa.array(near @ times)], ["first", "others"])
+
+    group, held = None, []
+    for batch in batches:
+        keys = np.column_stack([batch.column(c).to_numpy() for c in ("component", "low", "high")])
+        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)])) if len(keys) else []
+        for start, stop in zip(starts, [*starts[1:], len(keys)]):
+            if group is not None and tuple(keys[start]) != group:
+                yield from counted(pa.Table.from_batches(held))
+                held = []
+            group = tuple(keys[start])
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield from counted(pa.Table.from_batches(held))
+
+
+def _links_in_classes(classes: DataFrame, distinct: DataFrame, times: DataFrame) -> DataFrame:
+    """Links of each vector, (first, others).  A class of more than ``TILE`` vectors is compared in pairs of tiles."""
+    tiles = classes.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    own = F.pmod(F.xxhash64("vec_id"), F.col("tiles"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
+    members = classes.withColumnRenamed("node", "vec_id").join(tiles, "component").select("vec_id", "component", own.alias("own"), other.alias("other"))
+    members = members.join(times.withColumnRenamed("first", "vec_id"), "vec_id").join(distinct.select("vec_id", "vector"), "vec_id")
+    groups = members.select("vec_id", "times", "vector", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    key = ["component", "low", "high"]
+    counts = groups.repartition(*key).sortWithinPartitions(*key).mapInArrow(_count_links, "first long, others long")
+    return counts.groupBy("first").agg(F.sum("others").alias("others"))
+
+
 def similar_vectors(vectors: DataFrame) -> DataFrame:
     """Links and classes of vectors with equal labels and a cosine of at least 0.98.
 
@@ -103,10 +148,9 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     pairs = steps.store(pairs.distinct(), "pairs")
 
     times = member.where("vec_id = first").select("first", "times")
-    both = pairs.union(pairs.select("b", "a"))
-    linked = both.join(times, F.col("b") == F.col("first")).groupBy(F.col("a").alias("first")).agg(F.sum("times").alias("others"))
-    classes = components(pairs, steps, "classes").withColumnRenamed("node", "first")
-    known = member.join(linked, "first", "left").join(classes, "first", "left")
+    classes = components(pairs, steps, "classes")
+    linked = _links_in_classes(classes, distinct, times)
+    known = member.join(linked, "first", "left").join(classes.withColumnRenamed("node", "first"), "first", "left")
     known = known.select("vec_id", (F.col("times") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
     result = vectors.select("vec_id").join(known, "vec_id", "left")
     result = result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
