@@ -23,6 +23,8 @@ CASES = [
     ("incremental_refresh", L.incremental_refresh, L.INCREMENTAL_REFRESH_SQL),
     ("recent_ingestions", L.recent_ingestions, L.RECENT_INGESTIONS_SQL),
     ("export_csv", L.export_csv, L.EXPORT_CSV_SQL),
+    ("export_prices_csv", L.export_prices_csv, L.EXPORT_PRICES_CSV_SQL),
+    ("sync_selection", L.sync_selection, L.SYNC_SELECTION_SQL),
     ("layer_row_counts", L.layer_row_counts, L.LAYER_ROW_COUNTS_SQL),
     ("build_marts", L.build_marts, L.BUILD_MARTS_SQL),
 ]

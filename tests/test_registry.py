@@ -68,3 +68,16 @@ def test_later_seed_line_wins_and_blank_is_an_error(spark):
 def test_counts_for_one_type_with_no_rows(spark, data_dir):
     row = G.registry_counts(spark, data_dir, "no-such-type").first()
     assert (row.instrument_type, row.total, row.active, row.inactive) == ("no-such-type", 0, 0, 0)
+
+
+def test_seed_file_fills_an_empty_registry(spark, tmp_path):
+    from tickwise.plans.registry import seed_from_file
+    from tickwise.plans.warehouse import Warehouse
+
+    # A seed file made up for the test: a line break and quotes in fields, outer spaces, repeats and a blank symbol.
+    text = 'symbol,name,instrument_type,exchange\n ab ,"Two\nlines, ""quoted""",,X\nCD,old,etf,\n  ,none,stock,\ncd, new ,stock,Y\n'
+    (tmp_path / "seed.csv").write_text(text, encoding="utf-8")
+    wh = Warehouse.fresh(spark, "seed-file-test")
+    want = [("AB", 'Two\nlines, "quoted"', "", "X", True), ("CD", " new ", "stock", "Y", True)]
+    for _ in range(2):
+        assert sorted(map(tuple, seed_from_file(spark, str(tmp_path / "seed.csv"), wh).collect())) == want

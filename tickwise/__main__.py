@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from tickwise.plans import analytics, context, explore, feeds, loads, membership, registry, signals
+from tickwise.plans import analytics, context, explore, feeds, loads, membership, registry, signals, trading
 
-MODULES = (signals, analytics, explore, feeds, loads, registry, membership, context)
+MODULES = (signals, trading, analytics, explore, feeds, loads, registry, membership, context)
 
 
 def jobs() -> dict:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,3 +56,27 @@ def missing_symbols(registry: DataFrame, bars: DataFrame) -> DataFrame:
     """Active registry symbols with no stored bar (exact, case-sensitive match)."""
     active = registry.where(F.col("is_active")).select("symbol")
     return active.join(bars.select("symbol").distinct(), "symbol", "left_anti")
+
+
+def missing_ranges(registry: DataFrame, clean: DataFrame, as_of: dt.date, benchmark: str) -> DataFrame:
+    """Ranges of trading days before ``as_of`` that active symbols have no clean bar of.
+
+    Crypto trades every day, all else on the benchmark's days.  A symbol's days
+    begin with its first bar, or a year before ``as_of`` if it has none.  A range
+    ends where the symbol has a bar again, so closed days do not split it.
+    """
+    has = clean.select("symbol", F.to_date("timestamp").alias("date")).distinct()
+    stop = F.lit(as_of).cast("date")
+    since = has.groupBy("symbol").agg(F.min("date").alias("since"))
+    active = registry.where("is_active").select("symbol", F.coalesce(F.col("instrument_type") == "crypto", F.lit(False)).alias("daily"))
+    active = active.join(since, "symbol", "left").withColumn("since", F.coalesce("since", F.add_months(stop, -12)))
+    days = active.where(F.col("since") < stop).select("symbol", "daily", F.explode(F.sequence("since", F.date_sub(stop, 1))).alias("date"))
+    market = has.where(F.col("symbol") == benchmark).select("date", F.lit(True).alias("open"))  # one row for each day at most
+    expected = days.join(F.broadcast(market), "date", "left").where("daily or open")
+    found = expected.join(has.withColumn("there", F.lit(True)), ["symbol", "date"], "left")
+    run = F.count("there").over(Window.partitionBy("symbol").orderBy("date"))
+    return (
+        found.withColumn("run", run).where("there is null").groupBy("symbol", "run")
+        .agg(F.min("date").alias("start_date"), F.date_add(F.max("date"), 1).alias("end_date"), F.count("*").alias("days"))
+        .drop("run")
+    )

@@ -57,7 +57,7 @@ def crossovers(indicators: DataFrame, start=None, end=None) -> DataFrame:
         events.append(
             F.when(golden, event("Golden", "above", True)).when(death, event("Death", "below", False))
         )
-    exploded = rows.select("symbol", "timestamp", F.explode(F.array_compact(F.array(*events))).alias("e"))
+    exploded = rows.select("symbol", "timestamp", "close", F.explode(F.array_compact(F.array(*events))).alias("e"))
     return exploded.select(
         "symbol",
         date_text("timestamp").alias("date"),
@@ -66,6 +66,7 @@ def crossovers(indicators: DataFrame, start=None, end=None) -> DataFrame:
         "e.desc",
         "e.is_bullish",
         "e.pair_order",
+        "close",
     )
 
 

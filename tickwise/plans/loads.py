@@ -18,10 +18,12 @@ from tickwise.functions.exprs import date_text, fixed_text, ntz
 from tickwise.operators import bars as B
 from tickwise.operators import ingest as G
 from tickwise.operators import registry as R
-from tickwise.operators.explore import recent_prices
+from tickwise.operators.explore import filter_prices, recent_prices
 from tickwise.operators.analytics import newest
 from tickwise.operators.store import PriceTable, write_table
 from tickwise.plans import layers, sql
+from tickwise.plans.explore import FILTER_PRICES_SQL, stock_symbols
+from tickwise.plans.explore import filter_prices as browsed_prices
 from tickwise.plans.warehouse import Warehouse
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_table
@@ -252,6 +254,27 @@ def sync_prices(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, days
     return staged.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows_synced"))
 
 
+def sync_selection(spark: SparkSession, data_dir: str, symbols=None, start=dt.date(2024, 10, 2), end=AS_OF,
+                   cutoff: dt.datetime = dt.datetime(2024, 12, 1), target: PriceTable | None = None) -> DataFrame:
+    """Push browsed bars, by symbols (default: every registered stock) and inclusive dates, into a second store.
+
+    Without a ``target`` the second store holds the deliveries fetched before
+    ``cutoff``.  Returns the store afterwards, its pushed rows marked ``synced``.
+    """
+    wh = Warehouse.fresh(spark, "sync-selection")
+    feed = layers.daily_feed(spark, data_dir)
+    if target is None:
+        target = wh.prices
+        merge_feed(target, _fetched_before(feed, cutoff)[0])
+    stored = B.latest_per_key(B.typed_bars(feed), keep_order=True)
+    chosen = filter_prices(stored, stock_symbols(spark, data_dir) if symbols is None else symbols, start, end)
+    staged = write_table(chosen, os.path.join(wh.root, "staging"))
+    report = target.merge(staged)
+    log.info("pushed %s rows into version %s", report.processed, report.version)
+    pushed = staged.select("symbol", "timestamp", F.lit(True).alias("synced"))
+    return target.read().join(pushed, ["symbol", "timestamp"], "left").withColumn("synced", F.coalesce("synced", F.lit(False)))
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Row counts of the raw, staging, daily and indicator layers.
 
@@ -297,6 +320,18 @@ def export_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> D
     return spark.read.schema(schema).options(header=True, encoding="UTF-8", **SPACES_KEPT).csv(path)
 
 
+def export_prices_csv(spark: SparkSession, data_dir: str, path: str | None = None, symbols=None, start=None, end=None) -> DataFrame:
+    """Write browsed bars as CSV with a header, by symbol and newest first; return the files read back.
+
+    Prices keep every digit and times their microseconds; NULL is an empty field.
+    """
+    path = path or os.path.join(new_work_dir(spark, "export"), "prices_csv")
+    rows = browsed_prices(spark, data_dir, symbols, start, end).select(*B.BAR_COLUMNS)
+    form = {"header": True, "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **SPACES_KEPT}
+    rows.orderBy("symbol", F.desc("timestamp")).write.mode("errorifexists").options(**form).csv(path)
+    return spark.read.schema(rows.schema).options(**form).csv(path)
+
+
 # Reference SQL (DuckDB) for the jobs above with their defaults.
 NORMALIZE_BARS_SQL = """WITH kinds AS (SELECT batch_id, max(load_kind) AS load_kind FROM fetch_requests GROUP BY 1),
 r AS (SELECT f.*, coalesce(k.load_kind IN ('scheduled', 'backfill'), FALSE) AS z FROM daily_feed f LEFT JOIN kinds k USING (batch_id))
@@ -390,6 +425,17 @@ EXPORT_CSV_SQL = sql.with_ctes(
     + " FROM indicators",
 )
 
+EXPORT_PRICES_CSV_SQL = FILTER_PRICES_SQL
+
+SYNC_SELECTION_SQL = sql.with_ctes(
+    sql.stored_cte(),
+    sql.merged_cte("second", "(SELECT * FROM daily_feed WHERE fetched_at < TIMESTAMP '2024-12-01')"),
+    """pushed AS (SELECT * FROM stored WHERE CAST(timestamp AS DATE) BETWEEN DATE '2024-10-02' AND DATE '2024-12-31'
+  AND symbol IN (SELECT symbol FROM instrument_registry WHERE instrument_type = 'stock'))""",
+    body="""SELECT *, TRUE AS synced FROM pushed UNION ALL
+SELECT *, FALSE FROM second s WHERE NOT EXISTS (SELECT 1 FROM pushed p WHERE p.symbol = s.symbol AND p.timestamp = s.timestamp)""",
+)
+
 LAYER_ROW_COUNTS_SQL = sql.with_ctes(
     *sql.WITH_DAILY, *sql.INDICATOR_CTES,
     body="""SELECT 'raw' AS layer, TRUE AS present, count(*) AS row_count FROM stored

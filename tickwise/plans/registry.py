@@ -18,6 +18,7 @@ from tickwise.sources.tables import read_table
 
 SEED_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
 DEFAULT_SYMBOLS = ["^QXC"]
+SPACES_KEPT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _warehouse(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None) -> Warehouse:
@@ -68,10 +69,26 @@ def scan_seed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Seed rows from UTF-8 CSV files with a header; every column is read as text."""
-    schema = "symbol string, name string, instrument_type string, exchange string, is_active string"
-    rows = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
-    return R.seed_rows(rows.withColumn("line_no", F.monotonically_increasing_id()))
+    """Records of a UTF-8 CSV seed file with a header, as text, numbered in file order.
+
+    Fields may hold commas, quotes and line breaks and keep outer spaces.  An
+    empty field is empty text, never NULL.
+    """
+    form = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True, **SPACES_KEPT}
+    rows = spark.read.options(**form).csv(path)
+    return rows.select(F.monotonically_increasing_id().alias("line_no"), *[F.coalesce(c, F.lit("")).alias(c) for c in rows.columns])
+
+
+def seed_from_file(spark: SparkSession, path: str, warehouse: Warehouse, now: dt.datetime = SEED_TIME) -> DataFrame:
+    """Fill the registry from a seed file: later records of a symbol win, blank symbols are errors.
+
+    Returns the updated registry.  The counts of inserted, errors and total are stored with it.
+    """
+    seed = write_table(read_seed_csv(spark, path), os.path.join(new_work_dir(spark, "seed-file"), "records"))
+    updated, report = R.seed_registry(warehouse.registry.read(), seed, now)
+    stored = warehouse.registry.write(updated)
+    write_table(report, os.path.join(warehouse.root, "runs", f"seed-{warehouse.registry.version():08d}"))
+    return stored.select("symbol", "name", "instrument_type", "exchange", "is_active")
 
 
 def seed_registry(spark: SparkSession, data_dir: str, now: dt.datetime = SEED_TIME,

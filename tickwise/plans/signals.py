@@ -60,7 +60,7 @@ def candle_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over the landed tables.
-_CROSS_EVENTS = """
+CROSS_EVENTS = """
 diffs AS (
   SELECT *, sma_20 - sma_50 AS d1, lag(sma_20 - sma_50) OVER w AS p1,
             ema_50 - ema_200 AS d2, lag(ema_50 - ema_200) OVER w AS p2
@@ -111,12 +111,12 @@ DAILY_PCT_CHANGE_SQL = sql.with_ctes(
 )
 
 CROSSOVERS_SQL = sql.with_ctes(
-    *sql.WITH_INDICATORS, _CROSS_EVENTS,
+    *sql.WITH_INDICATORS, CROSS_EVENTS,
     body="SELECT symbol, date, timestamp, type, \"desc\", is_bullish FROM crosses",
 )
 
 RECENT_CROSSOVERS_SQL = sql.with_ctes(
-    *sql.WITH_INDICATORS, _CROSS_EVENTS,
+    *sql.WITH_INDICATORS, CROSS_EVENTS,
     body="""SELECT symbol, rank, date, timestamp, type, "desc", is_bullish FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC, pair_order) AS INTEGER) AS rank
   FROM crosses) WHERE rank <= 15""",
