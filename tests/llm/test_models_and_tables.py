@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import functions as F
 
+from tickwise.llm import similar_vectors as vectors
 from tickwise.llm.archives import payload_of, read_records, read_responses, write_archives
 from tickwise.llm.quality_model import score_quality
 from tickwise.llm.similar_vectors import similar_vectors
@@ -68,3 +70,13 @@ def test_vectors(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in similar_vectors(df).collect()}
     assert got == {i: (0, i, True) for i in range(4, 11)} | {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False)}
     assert similar_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_of_a_class_wider_than_a_window(spark, monkeypatch):
+    """Vectors on an arc, made up for the test: each links with those less than about 11.5 degrees away."""
+    monkeypatch.setattr(vectors, "TILE", 150)
+    angles = [i * 0.0005 for i in range(700)] + [3 + i * 0.15 for i in range(4)]
+    df = spark.createDataFrame([(i, [math.cos(a), math.sin(a)], 1) for i, a in enumerate(angles)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(df).collect()}
+    want = {i: sum(math.cos(a - b) >= 0.98 for b in angles) - 1 for i, a in enumerate(angles)}
+    assert got == {i: (n, 0 if i < 700 else 700) for i, n in want.items()}

@@ -3,7 +3,7 @@
 Each pass gives every vector a code of random hyperplane signs, sorts by label
 and code, and compares each vector with its nearest neighbours in that order.
 Vectors that are alike agree in the first signs of some pass, so they stand
-close there.  Pairs found in any pass join vectors to classes.  A class may
+close there.  Links found in any pass join vectors to classes.  A class may
 hold more vectors than a window, so its links are counted by comparing all its
 members, in tiles.
 """
@@ -49,7 +49,10 @@ def _codes(passes: range) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in order of pass, label and code: compare each with those up to ``WINDOW`` places before it."""
+    """Rows in order of pass, label and code: compare each with those up to ``WINDOW`` places before it.
+
+    Gives the links that hold together what is alike, not every pair of a dense group.
+    """
     rest = None
     for batch in batches:
         for start in range(0, len(batch), 1000):
@@ -67,10 +70,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 new = np.flatnonzero(same >= before)
                 if not len(new):
                     continue
-                i, j = np.nonzero(x[new] @ x.T >= LEAST_COSINE)
-                i, j = same[new[i]], same[j]
-                near = (j < i) & (i - j <= WINDOW) & (group[i] == group[j])
-                a, b = ids[i[near]], ids[j[near]]
+                alike = x @ x.T >= LEAST_COSINE
+                i, j = np.nonzero(alike[new])
+                i = new[i]
+                near = (j < i) & (same[i] - same[j] <= WINDOW) & (group[same[i]] == group[same[j]])
+                i, j = i[near], j[near]
+                nearest = np.zeros(len(same), np.int64)
+                np.maximum.at(nearest, i, j)
+                # What the nearest one links with is joined through it.
+                needed = (j == nearest[i]) | ~alike[nearest[i], j]
+                a, b = ids[same[i[needed]]], ids[same[j[needed]]]
                 yield pa.record_batch([np.maximum(a, b), np.minimum(a, b)], ["a", "b"])
             rest = table.slice(max(0, len(table) - WINDOW))
 
@@ -137,9 +146,9 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     distinct = vectors.join(member.where("vec_id = first").select("vec_id"), "vec_id").select("vec_id", "label", plain)
     distinct = steps.store(distinct.withColumn("size", F.size("vector")), "distinct")
 
-    found = []
+    found, kind = [], distinct.schema["vector"].dataType.simpleString()  # of float or double
     for start in range(0, PASSES, TOGETHER):
-        coded = distinct.mapInArrow(_codes(range(start, start + TOGETHER)), "turn int, label int, code long, vec_id long, vector array<float>")
+        coded = distinct.mapInArrow(_codes(range(start, start + TOGETHER)), f"turn int, label int, code long, vec_id long, vector {kind}")
         ordered = coded.repartitionByRange("turn", "label", "code").sortWithinPartitions("turn", "label", "code")
         found.append(steps.store(ordered.mapInArrow(_compare, "a long, b long").distinct(), f"pairs-{start}"))
     pairs = found[0]
