@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import Steps, documents_of
+from tickwise.llm.storage import LAST, ROW, Steps, documents_of
 from tickwise.llm.text import Hasher, mix, text_blocks
 
 GRAM = 32
@@ -33,8 +33,8 @@ HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 LENGTH = 100
 GROUP = 20_000  # regions of one key that are sorted together; keys with more are dealt by window
 
-REGION = "key long, content long, doc_id long, start long, windows int"
-INTERVAL = "doc_id long, start long, stop long"
+REGION = f"key long, content long, doc_id long, {ROW} long, start long, windows int"
+INTERVAL = f"{ROW} long, start long, stop long"
 
 
 def _least_in_windows(grams: np.ndarray, width: int) -> np.ndarray:
@@ -70,23 +70,23 @@ def _cut(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            ids, rows = batch.column("doc_id").to_numpy(), batch.column(ROW).to_numpy()
             for first, data, offsets in text_blocks(batch.column("text")):
                 if len(data) < length:
                     continue
                 key, content, start, windows = _regions(hasher, data, offsets, length)
                 text = np.searchsorted(offsets, start, "right") - 1
-                doc, start = ids[first + text], start - offsets[text]
+                doc, row, start = ids[first + text], rows[first + text], start - offsets[text]
                 # Of equal regions in a block only the first can matter to others: the rest are known repeats,
                 # dealt by their own place so that copies do not crowd one key.
-                order = np.lexsort((start, doc, content, key))
-                key, content, doc, start, windows = (x[order] for x in (key, content, doc, start, windows))
+                order = np.lexsort((start, row, doc, content, key))
+                key, content, doc, row, start, windows = (x[order] for x in (key, content, doc, row, start, windows))
                 repeat = np.zeros(len(key), bool)
                 repeat[1:] = (key[1:] == key[:-1]) & (content[1:] == content[:-1])
-                key = np.where(repeat, mix(doc.astype(np.uint64) + start.astype(np.uint64)), key)
+                key = np.where(repeat, mix(row.astype(np.uint64) + start.astype(np.uint64)), key)
                 yield pa.record_batch(
-                    [key.view(np.int64), content.view(np.int64), doc, start, np.where(repeat, -windows, windows).astype(np.int32)],
-                    ["key", "content", "doc_id", "start", "windows"],
+                    [key.view(np.int64), content.view(np.int64), doc, row, start, np.where(repeat, -windows, windows).astype(np.int32)],
+                    ["key", "content", "doc_id", ROW, "start", "windows"],
                 )
 
     return cut
@@ -97,15 +97,15 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Only the last row of a batch is carried to the next, so a key may have any number of regions.
     """
-    names = ["key", "doc_id", "start", "windows", "whole"]
+    names = ["key", ROW, "start", "windows", "whole"]
     last_key = last_content = None
     held = None  # first region of a key, until a second content shows up
     for batch in batches:
-        key, content, doc, start, windows = (batch.column(i).to_numpy() for i in range(5))
+        key, content, row, start, windows = (batch.column(c).to_numpy() for c in ("key", "content", ROW, "start", "windows"))
         known = windows < 0
         if known.any():
-            yield pa.record_batch([key[known], doc[known], start[known], -windows[known], np.ones(known.sum(), bool)], names)
-            key, content, doc, start, windows = (x[~known] for x in (key, content, doc, start, windows))
+            yield pa.record_batch([key[known], row[known], start[known], -windows[known], np.ones(known.sum(), bool)], names)
+            key, content, row, start, windows = (x[~known] for x in (key, content, row, start, windows))
         if not len(key):
             continue
         new_key, new_content = np.ones(len(key), bool), np.ones(len(key), bool)
@@ -125,10 +125,10 @@ def _classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = None
         if len(heads) and not several[-1]:
             i = heads[-1]
-            held = (key[i], doc[i], start[i], windows[i])
+            held = (key[i], row[i], start[i], windows[i])
         keep = np.concatenate([np.flatnonzero(~new_content), heads[several]])
         whole = np.arange(len(keep)) < (~new_content).sum()
-        yield pa.record_batch([key[keep], doc[keep], start[keep], windows[keep], whole], names)
+        yield pa.record_batch([key[keep], row[keep], start[keep], windows[keep], whole], names)
 
 
 def _slices(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -138,7 +138,7 @@ def _slices(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         hasher = Hasher()
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
-            for i, (doc, regions) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("regions"))):
+            for i, regions in enumerate(batch.column("regions")):
                 text = texts[i].as_buffer()
                 rows = []
                 key, start, windows, crowded = (regions.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
@@ -152,9 +152,10 @@ def _slices(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                     rows += [(own[j], s + j, part[j : j + length].tobytes()) for j in range(n)]
                 if rows:
                     keys, starts, parts = zip(*rows)
+                    own = [pa.repeat(batch.column(c)[i], len(rows)) for c in ("doc_id", ROW)]
                     yield pa.record_batch(
-                        [pa.array(keys, pa.int64()), pa.array([doc] * len(rows), pa.int64()), pa.array(starts, pa.int64()), pa.array(parts, pa.binary())],
-                        ["key", "doc_id", "start", "bytes"],
+                        [pa.array(keys, pa.int64()), *own, pa.array(starts, pa.int64()), pa.array(parts, pa.binary())],
+                        ["key", "doc_id", ROW, "start", "bytes"],
                     )
 
     return take
@@ -190,7 +191,7 @@ def previous_factors(data: np.ndarray, places: np.ndarray, length: int) -> np.nd
 def _sorted_suffixes(length: int, limit: int = 1 << 20) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Regions sorted by key and place, to intervals that repeat earlier text; whole keys are sorted together."""
 
-    def solve(key, doc, start, parts) -> pa.RecordBatch:
+    def solve(key, row, start, parts) -> pa.RecordBatch:
         sizes = np.array([len(p) for p in parts])
         data = np.frombuffer(b"".join(parts), np.uint8)
         base = np.cumsum(sizes) - sizes
@@ -206,7 +207,7 @@ def _sorted_suffixes(length: int, limit: int = 1 << 20) -> Callable[[Iterator[pa
         inner = inner[found[inner - 1]]
         at, to = np.sort(np.concatenate([at, inner])), np.sort(np.concatenate([to, inner]))
         begin = start[region[at]] + shift[at]
-        return pa.record_batch([doc[region[at]], begin, begin + (to - at) - 1 + length], ["doc_id", "start", "stop"])
+        return pa.record_batch([row[region[at]], begin, begin + (to - at) - 1 + length], [ROW, "start", "stop"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest, size = [], 0
@@ -232,32 +233,33 @@ def _sorted_suffixes(length: int, limit: int = 1 << 20) -> Callable[[Iterator[pa
 
 
 def _solved(table: pa.Table, solve) -> pa.RecordBatch:
-    return solve(table["key"].to_numpy(), table["doc_id"].to_numpy(), table["start"].to_numpy(), table["bytes"].to_pylist())
+    return solve(table["key"].to_numpy(), table[ROW].to_numpy(), table["start"].to_numpy(), table["bytes"].to_pylist())
 
 
 def repeated_spans(docs: DataFrame, steps: Steps, length: int = LENGTH) -> DataFrame:
-    """Byte intervals (doc_id, start, stop) that repeat earlier text; intervals may overlap.
+    """Byte intervals (row number, start, stop) that repeat earlier text of numbered rows; intervals may overlap.
 
-    Earlier means a smaller ``doc_id``, or the same document and an earlier start.
+    Earlier means a smaller ``doc_id``, an earlier row of the same ``doc_id``,
+    or the same row and an earlier start.  Rows without a ``doc_id`` come last.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), ROW, "text")
     regions = texts.mapInArrow(_cut(length), REGION)
-    regions = regions.repartition("key").sortWithinPartitions("key", "content", "doc_id", "start")
+    regions = regions.repartition("key").sortWithinPartitions("key", "content", "doc_id", ROW, "start")
     found = steps.store(
-        regions.mapInArrow(_classify, "key long, doc_id long, start long, windows int, whole boolean"), "regions"
+        regions.mapInArrow(_classify, f"key long, {ROW} long, start long, windows int, whole boolean"), "regions"
     )
     open_ = found.where("not whole")
     crowded = open_.groupBy("key").count().where(F.col("count") > GROUP).select("key", F.lit(True).alias("crowded"))
     wanted = (
         open_.join(crowded, "key", "left")
-        .groupBy("doc_id")
+        .groupBy(ROW)
         .agg(F.collect_list(F.struct("key", "start", "windows", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("regions"))
     )
-    parts = texts.join(wanted, "doc_id").mapInArrow(_slices(length), "key long, doc_id long, start long, bytes binary")
+    parts = texts.join(wanted, ROW).mapInArrow(_slices(length), f"key long, doc_id long, {ROW} long, start long, bytes binary")
     edges = (
-        parts.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(_sorted_suffixes(length), INTERVAL)
+        parts.repartition("key").sortWithinPartitions("key", "doc_id", ROW, "start").mapInArrow(_sorted_suffixes(length), INTERVAL)
     )
-    whole = found.where("whole").select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + length).alias("stop"))
+    whole = found.where("whole").select(ROW, "start", (F.col("start") + F.col("windows") - 1 + length).alias("stop"))
     return whole.union(steps.store(edges, "edges"))
 
 
@@ -282,7 +284,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pair = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
     for batch in batches:
         texts = batch.column("text").cast(pa.large_binary()).fill_null(b"")
-        runs = [_runs(cuts) for cuts in batch.column("cuts")]
+        runs = [_runs(cuts) for cuts in batch.column("cuts_of_text")]
         kept = [_without(text.as_py(), *run) for text, run in zip(texts, runs)]
         removed = [int((stop - start).sum()) for start, stop in runs]
         spans = [list(zip(start.tolist(), stop.tolist())) for start, stop in runs]
@@ -290,9 +292,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("doc_id"), *arrays], ["doc_id", "kept", "n_removed", "spans"])
 
 
-def _cuts(docs: DataFrame, length: int) -> DataFrame:
-    spans = repeated_spans(docs, Steps(docs.sparkSession, "repeated-text"), length)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
+def _with_cuts(docs: DataFrame, length: int) -> DataFrame:
+    """The rows with their repeats as intervals in ``cuts_of_text``."""
+    steps = Steps(docs.sparkSession, "repeated-text")
+    docs = steps.number(docs)
+    cuts = repeated_spans(docs, steps, length).groupBy(ROW).agg(F.collect_list(F.struct("start", "stop")).alias("cuts_of_text"))
+    return docs.join(cuts, ROW, "left").drop(ROW)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -301,11 +306,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns doc_id, kept (the remaining bytes), n_removed and spans (the maximal
     removed runs as byte offsets, end exclusive).  NULL texts read as empty;
     texts shorter than ``length`` bytes stay whole; of equal texts the one with
-    the smallest ``doc_id`` stays.  Other columns are not read.  A cut may
+    the smallest ``doc_id`` stays, and one row where that occurs again.  Other columns are not read.  A cut may
     fall inside a character, so the result is bytes.
     """
     schema = "doc_id long, kept binary, n_removed long, spans array<struct<start:long,stop:long>>"
-    return docs.select("doc_id", "text").join(_cuts(docs, length), "doc_id", "left").mapInArrow(_remove, schema)
+    return _with_cuts(docs.select("doc_id", "text"), length).mapInArrow(_remove, schema)
 
 
 def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,9 +325,7 @@ def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shorten_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The same rows and columns with repeats taken out of ``text``; a character cut in two goes as well."""
-    cuts = _cuts(docs, length).select(F.col("doc_id").alias("cut_id"), F.col("cuts").alias("cuts_of_text"))
-    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left").drop("cut_id")
-    return joined.mapInArrow(_shorten, docs.schema)
+    return _with_cuts(docs, length).mapInArrow(_shorten, docs.schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

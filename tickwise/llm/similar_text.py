@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
-from tickwise.llm.storage import Steps, documents_of
+from tickwise.llm.storage import LAST, ROW, Steps, documents_of
 from tickwise.llm.text import MULTIPLIER, Hasher, mix, text_blocks
 
 WORDS = 5
@@ -30,7 +30,7 @@ SKETCH_BITS = 2048
 PRUNED = 2  # times that sets with too few shared blocks are left out
 TILE = 2_000  # sets compared with each other at once
 
-PROFILE = "doc_id long, set_id long, n_shingles long, part int, counts binary"
+PROFILE = f"doc_id long, {ROW} long, set_id long, n_shingles long, part int, counts binary"
 
 
 def shingle_sets(hasher: Hasher, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,7 +64,7 @@ def _count(counts: np.ndarray, shingles: list[np.ndarray]) -> None:
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and identity of each document's set; at the end of a task, its counts of shingles by hash."""
     hasher, counts = Hasher(fold_case=True), np.zeros(COUNTERS, np.uint32)
-    names = ["doc_id", "set_id", "n_shingles", "part", "counts"]
+    names = ["doc_id", ROW, "set_id", "n_shingles", "part", "counts"]
     for batch in batches:
         ids, sizes, pending = [], [], [np.zeros(0, np.uint64)]
         for _, shingles in shingle_sets(hasher, batch.column("text")):
@@ -76,10 +76,10 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pending = [shingles[:0]]
         _count(counts, pending)
         part, slices = pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())
-        yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), part, slices], names)
+        yield pa.record_batch([batch.column("doc_id"), batch.column(ROW), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), part, slices], names)
     none = pa.nulls(PARTS, pa.int64())
     slices = pa.array([x.tobytes() for x in counts.reshape(PARTS, -1)], pa.binary())
-    yield pa.record_batch([none, none, none, pa.array(range(PARTS), pa.int32()), slices], names)
+    yield pa.record_batch([none, none, none, none, pa.array(range(PARTS), pa.int32()), slices], names)
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,21 +240,14 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solved()
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """Classes of documents that links of similarity 0.75 or more connect.
-
-    Words are runs of characters other than space and controls 9 to 13, with
-    A-Z in lower case.  A document's set holds its distinct five-word shingles;
-    with fewer words, the whole sequence as one; without any, nothing, and it
-    links with nothing.  Returns doc_id, n_shingles, component_id (the smallest
-    doc_id of its class).  Other columns are not read; NULL texts read as empty.
+def _classes(docs: DataFrame, steps: Steps) -> DataFrame:
+    """Of numbered rows: doc_id, row number, n_shingles and ``least``, the doc_id and number of the first row of its class.
 
     Equal sets are compared once.  Sets that may be similar form groups; a
     group of more than ``TILE`` sets is compared in pairs of tiles.
     """
     spark = docs.sparkSession
-    steps = Steps(spark, "similar-text")
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", ROW, "text")
     profile = steps.store(texts.mapInArrow(_profile, PROFILE), "profile")
     counts = spark.sparkContext.broadcast(shingle_counts(profile))
     rows = texts.select("text").mapInArrow(_block_keys(counts), "key long, set_id long, need int")
@@ -269,16 +262,16 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     own = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    profile = profile.where("part is null").select("doc_id", "set_id", "n_shingles")
-    first = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    profile = profile.where("part is null").select("doc_id", ROW, "set_id", "n_shingles")
+    first = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min(ROW).alias(ROW))
     members = (
         first.join(groups.withColumnRenamed("node", "set_id"), "set_id")
         .join(sizes, "component")
-        .select("doc_id", "set_id", "component", own.alias("own"), other.alias("other"))
-        .select("doc_id", "set_id", "component", F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
+        .select(ROW, "set_id", "component", own.alias("own"), other.alias("other"))
+        .select(ROW, "set_id", "component", F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
     )
     compared = (
-        texts.join(members, "doc_id")
+        texts.join(members, ROW)
         .repartition("component", "tile")
         .sortWithinPartitions("component", "tile")
         .mapInArrow(_compare, "a long, b long")
@@ -287,16 +280,33 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     class_id = F.coalesce("component", "set_id")
     named = profile.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", class_id)
-    least = named.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
+    own = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("place"), "doc_id", ROW)  # rows without an id come last
+    least = named.where("n_shingles > 0").groupBy("class").agg(F.min(own).alias("least"))
     return named.join(least, "class", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", ROW, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(own).alias("least")
     )
 
 
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Classes of documents that links of similarity 0.75 or more connect.
+
+    Words are runs of characters other than space and controls 9 to 13, with
+    A-Z in lower case.  A document's set holds its distinct five-word shingles;
+    with fewer words, the whole sequence as one; without any, nothing, and it
+    links with nothing.  Returns doc_id, n_shingles, component_id (the smallest
+    doc_id of its class).  Other columns are not read; NULL texts read as empty.
+    """
+    steps = Steps(docs.sparkSession, "similar-text")
+    classes = _classes(steps.number(docs.select("doc_id", "text")), steps)
+    return classes.select("doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"))
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows, with all their columns, that stand for their class of similar documents."""
-    first = similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """The rows, with all their columns, that stand for their class of similar documents: one row of each class."""
+    steps = Steps(docs.sparkSession, "similar-text")
+    rows = steps.number(docs)
+    first = _classes(rows, steps).where(F.col(ROW) == F.col(f"least.{ROW}")).select(ROW)
+    return rows.join(first, ROW, "left_semi").drop(ROW)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

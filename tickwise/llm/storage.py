@@ -7,11 +7,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.session import new_work_dir
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+ROW = "row_of_table"  # column of row numbers
+LAST = (1 << 63) - 1  # place of rows without an id: after all others
 
 
 @contextmanager
@@ -53,3 +56,10 @@ class Steps:
         with _setting(self.spark, CLEAN_SHUFFLES, "true"):
             df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def number(self, df: DataFrame) -> DataFrame:
+        """The same rows with a unique number in column ``ROW``, as ids may be NULL or occur again.
+
+        The numbers are stored with the rows, so every later step reads the same ones.
+        """
+        return self.store(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
