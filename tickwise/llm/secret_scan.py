@@ -21,12 +21,14 @@ LONG_HEX = re.compile(r"[0-9a-f]{24,}")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-# Bits per character that a window must reach, by the class of characters the candidate is made of.
+# Bits per character that a window must reach, by the class of characters it is made of.
 # Random text of 20 characters has about 3.3 bits in hex and 4.1 in base 64.
 LEAST_BITS = {"hex": 2.9, "base36": 3.6, "base64": 3.8}
 # Harmless strings that look random: UUIDs, placeholders, and runs of the alphabet or of digits.
 ALLOWED = re.compile(
-    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|sample|dummy|changeme|x{6}|abcdef|0?123456789", re.IGNORECASE
+    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|example|placeholder|sample|dummy|changeme|x{6,}|0?123456789"
+    rf"|abcdef{'?'.join('ghijklmnopqrstuvwxyz')}?",
+    re.IGNORECASE,
 )
 WEIGHT = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -42,15 +44,19 @@ def character_class(text: str) -> str | None:
 
 
 def random_runs(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of a string whose windows all reach the threshold of its class, as (start, end).
+    """Parts of a string whose windows all reach the threshold of their class, as (start, end).
 
+    The class is that of the window's own characters, as a name before a key
+    says nothing about the key.  Windows of letters or digits alone, which
+    occur within keys, take the class of the string.
     A window's entropy is log2(n) - sum(c * log2(c)) / n over its character
     counts c; moving it by one character changes two counts.
     """
     least = LEAST_BITS.get(character_class(text) or "")
     if least is None or len(text) < WINDOW:
         return
-    most = WINDOW * (math.log2(WINDOW) - least)
+    most = {c: WINDOW * (math.log2(WINDOW) - bits) + 1e-9 for c, bits in LEAST_BITS.items()}
+    most[None] = WINDOW * (math.log2(WINDOW) - least) + 1e-9
     counts: dict[str, int] = {}
     total, start, end = 0.0, None, 0
     for i, c in enumerate(text):
@@ -59,7 +65,7 @@ def random_runs(text: str) -> Iterator[tuple[int, int]]:
         total += WEIGHT[n + 1] - WEIGHT[n] if n < WINDOW else 0.0
         if i + 1 < WINDOW:
             continue
-        if total <= most + 1e-9:
+        if total <= most["hex"] and total <= most[character_class(text[i + 1 - WINDOW : i + 1])]:
             if start is not None and i + 1 - WINDOW > end:
                 yield start, end
                 start = None
@@ -72,23 +78,30 @@ def random_runs(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def unknown_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """What the allow-list leaves of a part of a text, as (start, end)."""
+    for m in ALLOWED.finditer(text, start, end):
+        yield start, m.start()
+        start = m.end()
+    yield start, end
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) in code points, end exclusive, by start and then kind.
 
     Patterns give spans of the first three kinds.  The entropy scan adds
-    strings that no pattern covers, unless the allow-list knows them.
+    strings that no pattern covers, but for what the allow-list knows in them.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.search(m[0]):
-            continue
-        for a, b in random_runs(m[0]):
-            a, b = a + m.start(), b + m.start()
-            if not any(s < b and a < e for s, _, e in known):
-                found.append((a, 3, b))
+        for start, end in unknown_parts(text, *m.span()):
+            for a, b in random_runs(text[start:end]):
+                a, b = a + start, b + start
+                if not any(s < b and a < e for s, _, e in known):
+                    found.append((a, 3, b))
     return [(KINDS[k], a, b) for a, k, b in sorted(found)]
 
 
