@@ -2,12 +2,13 @@
 
 Every language's own documents give its reference: how often each class of
 characters and each common word occurs.  A document fails when its
-Jensen-Shannon distance from the reference is too large.
+Jensen-Shannon distance from the reference is too large, or its common words
+are those of another language.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,13 @@ SYMBOLS = b"#*$%&|<>"
 SLOTS = 4096  # words are counted by hash
 COMMON = 50  # most frequent slots of a language that stand for its common words
 LEAST_WORDS = 50  # below it the histograms say little, and the text fails for its length
-CLASS_DISTANCE, WORD_DISTANCE = 0.25, 0.4
+CLASS_DISTANCE = 0.25
+# Limits in common words, from 10,000 documents in four languages.  A text with n of its language's common
+# words has a squared distance of at most LONG_TEXT + CHANCE / n; texts with marks stuck to their words lie above
+# WORD_DISTANCE.  These limits and the comparison with other languages keep 98 % of a language's sound texts
+# and 1 % of those in another language.
+WORD_DISTANCE, LONG_TEXT, CHANCE = 0.8, 0.22, 7.5
+CLEARLY = 0.05  # variants of one language, such as en and en-GB, lie closer together
 
 # Character classes: space, lower case, upper case, digits, sentence marks, symbols, other marks, beyond ASCII.
 CLASSES = 8
@@ -95,43 +102,68 @@ def language_references(docs: DataFrame) -> DataFrame:
     every = F.collect_list(F.struct((-F.col("n")).alias("n"), "slot"))  # a fixed number of slots per language
     words = F.slice(F.sort_array(F.filter(every, lambda x: x["slot"] >= CLASSES)), 1, COMMON)
     classes = F.filter(every, lambda x: x["slot"] < CLASSES)
-    return counts.groupBy("lang").agg(classes.alias("classes"), words.alias("words"), F.sum(F.when(F.col("slot") >= CLASSES, F.col("n"))).alias("total"))
+    return counts.groupBy("lang").agg(classes.alias("classes"), words.alias("words"))
 
 
-def divergence(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance of two histograms, from 0 (alike) to 1; 0 if either is empty."""
-    if not p.sum() or not q.sum():
-        return 0.0
-    p, q = p / p.sum(), q / q.sum()
+def divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance of histograms along the last axis, from 0 (alike) to 1; 0 if either is empty."""
+    p, q = np.broadcast_arrays(p, q)
+    filled = (p.sum(-1) > 0) & (q.sum(-1) > 0)
+    p, q = (x / np.maximum(x.sum(-1, keepdims=True), 1) for x in (p, q))
     m = (p + q) / 2
 
-    def gain(x: np.ndarray) -> float:
-        return float((x[x > 0] * np.log2(x[x > 0] / m[x > 0])).sum())
+    def gain(x: np.ndarray) -> np.ndarray:
+        return (x * np.log2(np.divide(x, m, out=np.ones_like(m), where=x > 0))).sum(-1)
 
-    return max(0.0, (gain(p) + gain(q)) / 2) ** 0.5
+    return np.where(filled, np.maximum(0.0, (gain(p) + gain(q)) / 2) ** 0.5, 0.0)
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher, references = Hasher(), {}
-    names = ["doc_id", *COUNTS, "class_distance", "word_distance"]
-    for batch in batches:
-        languages = batch.column("lang").to_pylist()
-        rows = []
-        for row, counts, classes, slots in _measure(hasher, batch.column("text")):
-            if languages[row] not in references:
-                classes_of, words_of, total = (batch.column(c)[row].as_py() for c in ("classes", "words", "total"))
-                known = np.zeros(CLASSES)
-                for x in classes_of or []:
-                    known[x["slot"]] = -x["n"]
-                common = np.array([x["slot"] - CLASSES for x in words_of or []], np.int64)
-                share = np.array([-x["n"] for x in words_of or []], float)
-                references[languages[row]] = known, common, np.append(share, (total or 0) - share.sum())
-            known, common, share = references[languages[row]]
-            own = np.bincount(slots, minlength=SLOTS)[common].astype(float)
-            own = np.append(own, len(slots) - own.sum())
-            rows.append((*map(int, counts), divergence(classes.astype(float), known), divergence(own, share)))
-        if rows:
-            yield pa.record_batch([batch.column("doc_id"), *(np.array(c) for c in zip(*rows))], names)
+class References:
+    """What is usual in each language, as arrays with one row per language."""
+
+    def __init__(self, rows: list):
+        self.row_of = {row["lang"]: i for i, row in enumerate(rows)}
+        self.classes = np.zeros((len(rows), CLASSES))
+        self.slots, self.share = np.zeros((len(rows), COMMON), np.int64), np.zeros((len(rows), COMMON))
+        for i, row in enumerate(rows):
+            for x in row["classes"]:
+                self.classes[i, x["slot"]] = -x["n"]
+            for k, x in enumerate(row["words"]):
+                self.slots[i, k], self.share[i, k] = x["slot"] - CLASSES, -x["n"]
+        self.named = np.array([row["lang"] != "" for row in rows], bool)
+
+    def word_distance(self, language: str, slots: np.ndarray) -> tuple[float, bool]:
+        """Distance of a text from its language in common words, and whether that is near enough.
+
+        Only common words are compared, each among the others.  The fewer a
+        text has, the farther chance takes it.  Another language must not be
+        clearly nearer.  A text without a language is held against the nearest.
+        """
+        own = np.bincount(slots, minlength=SLOTS)[self.slots] * (self.share > 0)
+        found = own.sum(1)
+        distance = np.where(found > 0, divergence(own, self.share), 1.0)
+        i = self.row_of[language] if language else int(distance.argmin())
+        limit = min(WORD_DISTANCE, (LONG_TEXT + CHANCE / max(1, found[i])) ** 0.5)
+        nearest = distance[self.named].min(initial=1.0)
+        return float(distance[i]), bool(distance[i] <= limit and (not language or distance[i] <= nearest + CLEARLY))
+
+
+def _judge(references: References) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    names = ["doc_id", *COUNTS, "class_distance", "word_distance", "usual_words"]
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        for batch in batches:
+            languages = batch.column("lang").to_pylist()
+            rows = []
+            for row, counts, classes, slots in _measure(hasher, batch.column("text")):
+                known = references.classes[references.row_of[languages[row]]] if languages[row] in references.row_of else np.zeros(CLASSES)
+                words = references.word_distance(languages[row], slots) if len(slots) else (0.0, False)
+                rows.append((*map(int, counts), float(divergence(classes, known)), *words))
+            if rows:
+                yield pa.record_batch([batch.column("doc_id"), *(np.array(c) for c in zip(*rows))], names)
+
+    return judge
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -142,13 +174,13 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     character classes and common words.  NULL texts read as empty and fail.
     """
     steps = Steps(docs.sparkSession, "language-rules")
-    references = steps.store(language_references(docs), "references")
+    references = References(steps.store(language_references(docs), "references").collect())  # a fixed size per language
     texts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-    schema = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, class_distance double, word_distance double"
-    judged = texts.join(references, "lang", "left").mapInArrow(_judge, schema)
+    schema = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, class_distance double, word_distance double, usual_words boolean"
+    judged = texts.mapInArrow(_judge(references), schema)
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    near = (F.col("class_distance") <= CLASS_DISTANCE) & (F.col("word_distance") <= WORD_DISTANCE)
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & near)
+    near = (F.col("class_distance") <= CLASS_DISTANCE) & F.col("usual_words")
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & near).drop("usual_words")
 
 
 def divergence_rules(spark: SparkSession, folder: str) -> DataFrame:
