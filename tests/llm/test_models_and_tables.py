@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickwise.llm import similar_vectors as vectors
@@ -80,3 +82,20 @@ def test_vectors_of_a_class_wider_than_a_window(spark, monkeypatch):
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in similar_vectors(df).collect()}
     want = {i: sum(math.cos(a - b) >= 0.98 for b in angles) - 1 for i, a in enumerate(angles)}
     assert got == {i: (n, 0 if i < 700 else 700) for i, n in want.items()}
+
+
+def test_links_in_a_crowd_of_vectors(spark):
+    """Vectors made up for the test: 20,000 with a mutual cosine of about 0.95, and a partner of 0.985 for some."""
+    rng = np.random.default_rng(11)
+
+    def apart(x, cosine):
+        side = rng.standard_normal(x.shape)
+        side -= (side * x).sum(1, keepdims=True) * x
+        return cosine * x + (1 - cosine**2) ** 0.5 * side / np.linalg.norm(side, axis=1, keepdims=True)
+
+    crowd = apart(np.tile(np.eye(64)[0], (20_000, 1)), 0.95**0.5)
+    x = np.concatenate([crowd, apart(crowd[:300], 0.985)])
+    near = [np.flatnonzero(x @ row >= 0.98) for row in x[:300]]
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x)), "label": pa.array(np.ones(len(x), np.int32))})
+    got = {r["vec_id"]: r["component_id"] for r in similar_vectors(spark.createDataFrame(table)).where("n_links > 0").collect()}
+    assert sum(20_000 + i in found and got.get(20_000 + i) == got.get(i, -1) for i, found in enumerate(near)) == 300

@@ -3,7 +3,9 @@
 Each pass gives every vector a code of random hyperplane signs, sorts by label
 and code, and compares each vector with its nearest neighbours in that order.
 Vectors that are alike agree in the first signs of some pass, so they stand
-close there.  Links found in any pass join vectors to classes.  A class may
+close there.  Links found in any pass join vectors to classes.  Where very many
+vectors are nearly alike a pass finds fewer of the links, so passes go on in
+each label until they join no more classes.  A class may
 hold more vectors than a window, so its links are counted by comparing all its
 members, in tiles.
 """
@@ -21,9 +23,9 @@ from tickwise.llm.components import components
 from tickwise.llm.storage import Steps, documents_of
 
 LEAST_COSINE = 0.98
-PASSES, TOGETHER = 16, 4  # passes, and how many share a shuffle
+PASSES, TOGETHER = 16, 4  # passes over every label, and how many share a shuffle
 WINDOW = 100  # neighbours on each side
-BITS = 48
+BITS = 62
 TILE = 4_000  # vectors of a class compared with each other at once
 
 
@@ -113,6 +115,41 @@ def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from counted(pa.Table.from_batches(held))
 
 
+def _pairs(distinct: DataFrame, passes: range, steps: Steps) -> DataFrame:
+    """Links (a, b) found in some passes."""
+    found, kind = [], distinct.schema["vector"].dataType.simpleString()  # of float or double
+    for start in passes[::TOGETHER]:
+        coded = distinct.mapInArrow(_codes(range(start, start + TOGETHER)), f"turn int, label int, code long, vec_id long, vector {kind}")
+        ordered = coded.repartitionByRange("turn", "label", "code").sortWithinPartitions("turn", "label", "code")
+        found.append(steps.store(ordered.mapInArrow(_compare, "a long, b long").distinct(), f"pairs-{start}"))
+    pairs = found[0]
+    for more in found[1:]:
+        pairs = pairs.union(more)
+    return pairs.distinct()
+
+
+def _classes(distinct: DataFrame, steps: Steps) -> DataFrame:
+    """Classes of linked vectors, (node, component).
+
+    After the first passes, more follow in the labels where the last ones still
+    joined classes, twice as many each time.
+    """
+    classes = components(steps.store(_pairs(distinct, range(PASSES), steps), "pairs"), steps, "classes")
+    done, more, open_ = PASSES, TOGETHER, distinct
+    while True:
+        joined = _pairs(open_, range(done, done + more), steps)
+        for end in ("a", "b"):
+            own = classes.select(F.col("node").alias(end), F.col("component").alias("class"))
+            joined = joined.join(own, end, "left").withColumn(end, F.coalesce("class", end)).drop("class")
+        joined = steps.store(joined.where("a <> b").select("a", "b").distinct(), f"joined-{done}")
+        if joined.isEmpty():
+            return classes
+        classes = components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).union(joined), steps, f"classes-{done}")
+        labels = distinct.join(joined.select(F.col("a").alias("vec_id")).distinct(), "vec_id", "left_semi").select("label").distinct()
+        open_ = distinct.join(steps.store(labels, f"labels-{done}"), "label", "left_semi").select(distinct.columns)
+        done, more = done + more, 2 * more
+
+
 def _links_in_classes(classes: DataFrame, distinct: DataFrame, times: DataFrame) -> DataFrame:
     """Links of each vector, (first, others).  A class of more than ``TILE`` vectors is compared in pairs of tiles."""
     tiles = classes.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
@@ -146,18 +183,8 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     distinct = vectors.join(member.where("vec_id = first").select("vec_id"), "vec_id").select("vec_id", "label", plain)
     distinct = steps.store(distinct.withColumn("size", F.size("vector")), "distinct")
 
-    found, kind = [], distinct.schema["vector"].dataType.simpleString()  # of float or double
-    for start in range(0, PASSES, TOGETHER):
-        coded = distinct.mapInArrow(_codes(range(start, start + TOGETHER)), f"turn int, label int, code long, vec_id long, vector {kind}")
-        ordered = coded.repartitionByRange("turn", "label", "code").sortWithinPartitions("turn", "label", "code")
-        found.append(steps.store(ordered.mapInArrow(_compare, "a long, b long").distinct(), f"pairs-{start}"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    pairs = steps.store(pairs.distinct(), "pairs")
-
     times = member.where("vec_id = first").select("first", "times")
-    classes = components(pairs, steps, "classes")
+    classes = _classes(distinct, steps)
     linked = _links_in_classes(classes, distinct, times)
     known = member.join(linked, "first", "left").join(classes.withColumnRenamed("node", "first"), "first", "left")
     known = known.select("vec_id", (F.col("times") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
