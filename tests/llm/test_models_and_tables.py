@@ -13,7 +13,7 @@ from tickwise.llm import similar_vectors as vectors
 from tickwise.llm.archives import payload_of, read_records, read_responses, write_archives
 from tickwise.llm.quality_model import score_quality
 from tickwise.llm.similar_vectors import similar_vectors
-from tickwise.llm.toxicity import drop_toxic, machine_for, score_documents
+from tickwise.llm.toxicity import drop_toxic, machine_for, score_documents, words_of_labelled
 
 
 def labelled(spark):
@@ -44,6 +44,12 @@ def test_toxicity(spark, no_docs):
     assert score_documents(no_docs, machine_for(no_docs, labels)).count() == 0
 
 
+def test_training_takes_each_word_once(spark):
+    docs = spark.createDataFrame([(1, "Some words, some WORDS. " * 1000), (2, None)], "doc_id long, text string")
+    known = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert [tuple(r) for r in words_of_labelled(docs, known).collect()] == [(["some", "words"], True)]
+
+
 def test_quality(spark, no_docs):
     docs, labels = labelled(spark)
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1

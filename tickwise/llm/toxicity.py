@@ -138,8 +138,20 @@ def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[np.n
     return w[:-1], float(w[-1])
 
 
-def train_machine(texts: list[str], toxic: list[bool]) -> Machine:
-    """Fit the machine to labelled documents.
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [sorted({w.strip(".,;:!?\"'()").lower() for w in text.as_py().split()} - {""}) for text in batch.column("text")]
+        yield pa.record_batch([pa.array(words, pa.list_(pa.string())), batch.column("toxic")], ["words", "toxic"])
+
+
+def words_of_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct words of each labelled document, and whether it is toxic; whole texts stay on the executors."""
+    texts = docs.select("doc_id", "text").join(known, "doc_id").where("text is not null")
+    return texts.select("text", F.col("toxic").cast("boolean").alias("toxic")).mapInArrow(_distinct_words, "words array<string>, toxic boolean")
+
+
+def train_machine(words_of: list[set[str]], toxic: list[bool]) -> Machine:
+    """Fit the machine to the words of labelled documents.
 
     Only documents are labelled, so the insults in them are found by turns.  The
     first ones are the words that toxic documents share and no clean one holds,
@@ -148,10 +160,7 @@ def train_machine(texts: list[str], toxic: list[bool]) -> Machine:
     without clean documents nothing can be learnt, and all score low.
     """
     seen: dict[str, list[int]] = {}
-    words_of = []
-    for text, bad in zip(texts, toxic):
-        own = {w.strip(".,;:!?\"'()").lower() for w in text.split()} - {""}
-        words_of.append(own)
+    for own, bad in zip(words_of, toxic):
         for word in own:
             seen.setdefault(word, [0, 0])[bad] += 1
     clean = sorted((w for w, n in seen.items() if n[0]), key=lambda w: (-seen[w][0], w))
@@ -241,9 +250,9 @@ def machine_for(docs: DataFrame, labels: DataFrame) -> Machine:
     """
     known = labels.where(F.col("toxic").isNotNull() & ~_held_out("doc_id")).select("doc_id", "toxic")
     known = known.orderBy(F.xxhash64("doc_id")).limit(LABELLED)
-    rows = docs.select("doc_id", "text").join(known, "doc_id").where("text is not null").select("text", "toxic").collect()
-    rows.sort(key=lambda r: r.text)
-    return train_machine([r.text for r in rows], [bool(r.toxic) for r in rows])
+    rows = words_of_labelled(docs, known).collect()
+    rows.sort(key=lambda r: r.words)
+    return train_machine([set(r.words) for r in rows], [r.toxic for r in rows])
 
 
 def _scores(model: Machine, hasher: Hasher, column: pa.Array) -> np.ndarray:
