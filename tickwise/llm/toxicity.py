@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,27 +112,51 @@ class Machine:
         return 1 / (1 + np.exp(-np.clip(self.slope * value, -30, 30)))
 
 
-def _by_slot(grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The landmarks' vectors, turned: a row for each slot they use, and the row of every slot (0: none)."""
-    slots, weights = _subsequences(grid)
-    used = np.unique(slots)
-    row = np.zeros(SLOTS, np.int64)
-    row[used] = np.arange(1, len(used) + 1)
-    out = np.zeros((len(used) + 1, len(grid)), np.float32)
-    np.add.at(out, (row[slots], np.arange(len(grid))[:, None]), weights)
-    return out, row
+class Landmarks:
+    """Subsequences of the landmark words in order of slot, to compare other words with them."""
+
+    def __init__(self, grid: np.ndarray):
+        slots, weights = _subsequences(grid)
+        mark, place = np.nonzero(weights)
+        order = np.argsort(slots[mark, place], kind="stable")
+        self.slots, self.weights, self.marks = slots[mark, place][order], weights[mark, place][order], mark[order]
+        self.starts = np.searchsorted(self.slots, np.arange(SLOTS + 1))
+        self.count = len(grid)
+
+    def kernel(self, grid: np.ndarray) -> np.ndarray:
+        """Kernel of each word with each landmark."""
+        parts = [np.zeros((0, self.count), np.float32)]
+        for i in range(0, len(grid), 500):
+            slots, weights = _subsequences(grid[i : i + 500])
+            word, place = np.nonzero(weights)
+            first = self.starts[slots[word, place]]
+            shared = self.starts[slots[word, place] + np.uint32(1)] - first
+            own = np.repeat(np.arange(len(word)), shared)
+            other = np.arange(len(own)) + np.repeat(first - np.cumsum(shared) + shared, shared)
+            cell = word[own] * self.count + self.marks[other]
+            sums = np.bincount(cell, weights[word, place][own] * self.weights[other], len(slots) * self.count)
+            parts.append(sums.reshape(-1, self.count).astype(np.float32))
+        return np.concatenate(parts)
+
+    def fold(self, line: np.ndarray) -> np.ndarray:
+        """A weight for each slot, from one for each landmark."""
+        return np.bincount(self.slots, self.weights * line[self.marks], SLOTS).astype(np.float32)
 
 
 def _separate(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """A linear machine by Newton steps on the squared hinge loss, both classes weighing the same."""
-    x = np.column_stack([x, np.ones(len(x))])
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum()))
-    ridge = penalty * np.eye(x.shape[1])
-    w = np.zeros(x.shape[1])
+    width = x.shape[1] + 1
+    w = np.zeros(width)
     for _ in range(20):
-        near = y * (x @ w) < 1
-        part = x[near] * share[near, None]
-        new = np.linalg.solve(part.T @ x[near] + ridge, part.T @ y[near])
+        square, side = penalty * np.eye(width), np.zeros(width)
+        for i in range(0, len(x), 1000):
+            part = np.column_stack([x[i : i + 1000], np.ones(len(x[i : i + 1000]))])
+            near = y[i : i + 1000] * (part @ w) < 1
+            part, weighed = part[near], part[near] * share[i : i + 1000][near, None]
+            square += weighed.T @ part
+            side += weighed.T @ y[i : i + 1000][near]
+        new = np.linalg.solve(square, side)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -150,8 +175,20 @@ def words_of_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
     return texts.select("text", F.col("toxic").cast("boolean").alias("toxic")).mapInArrow(_distinct_words, "words array<string>, toxic boolean")
 
 
-def train_machine(words_of: list[set[str]], toxic: list[bool]) -> Machine:
-    """Fit the machine to the words of labelled documents.
+def _grid_of(words: pa.Array) -> np.ndarray:
+    _, data, offsets = next(text_blocks(words, 1 << 62), (0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
+    data, offsets = _letters(data, offsets)
+    return _grid(data, offsets[:-1], offsets[1:])
+
+
+def _highest(group: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Place of the highest value in each group, the first of equals."""
+    order = np.lexsort((-value, group))
+    return order[np.flatnonzero(np.diff(group[order], prepend=-1))]
+
+
+def train_machine(words_of: pa.ListArray, toxic: np.ndarray) -> Machine:
+    """Fit the machine to the distinct words of labelled documents.
 
     Only documents are labelled, so the insults in them are found by turns.  The
     first ones are the words that toxic documents share and no clean one holds,
@@ -159,83 +196,66 @@ def train_machine(words_of: list[set[str]], toxic: list[bool]) -> Machine:
     documents then names further ones, and is trained again.  Without toxic or
     without clean documents nothing can be learnt, and all score low.
     """
-    seen: dict[str, list[int]] = {}
-    for own, bad in zip(words_of, toxic):
-        for word in own:
-            seen.setdefault(word, [0, 0])[bad] += 1
-    clean = sorted((w for w, n in seen.items() if n[0]), key=lambda w: (-seen[w][0], w))
-    only = {w for w, n in seen.items() if not n[0]}
-    guilty = [sorted(own & only, key=lambda w: (-seen[w][1], w)) for own, bad in zip(words_of, toxic) if bad]
-    guilty = [own for own in guilty if own]
-    if not guilty or not clean:
+    # Each distinct word is held once, in alphabetical order; documents hold numbers.
+    coded = words_of.flatten().dictionary_encode()
+    order = pc.sort_indices(coded.dictionary)
+    words, number = coded.dictionary.take(order), np.argsort(order.to_numpy())[coded.indices.to_numpy()]
+    doc = np.repeat(np.arange(len(words_of)), np.diff(words_of.offsets.to_numpy()))
+    seen_clean = np.bincount(number[~toxic[doc]], minlength=len(words))
+    seen_toxic = np.bincount(number[toxic[doc]], minlength=len(words))
+    clean = np.argsort(-seen_clean, kind="stable")[: np.count_nonzero(seen_clean)]
+    suspicious = seen_clean[number] == 0
+    guilty, own = doc[suspicious], number[suspicious]
+    if not len(guilty) or not len(clean):
         return Machine(np.zeros(SLOTS, np.float32), -1.0, 4.0)
-
-    def grid_of(words: list[str]) -> np.ndarray:
-        raw = [w.encode() for w in words]
-        ends = np.cumsum([len(r) for r in raw])
-        data, ends = _letters(np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], ends]))
-        return _grid(data, ends[:-1], ends[1:])
+    order = np.lexsort((own, -seen_toxic[own], guilty))
+    guilty, own = guilty[order], own[order]
+    suspects, place = np.unique(own, return_inverse=True)
 
     rng = np.random.default_rng(0)
-    common = clean[:2000] + [clean[i] for i in rng.choice(len(clean), min(len(clean), 4000), replace=False)]
-    suspects = sorted({w for own in guilty for w in own})
-    place = {w: i for i, w in enumerate(suspects)}
-    grids, clean_grid, every = grid_of(suspects), grid_of(common), grid_of(clean)
+    common = np.concatenate([clean[:2000], clean[rng.choice(len(clean), min(len(clean), 4000), replace=False)]])
+    grids, every = _grid_of(words.take(pa.array(suspects))), _grid_of(words.take(pa.array(clean)))
+    common_grid = _grid_of(words.take(pa.array(common)))
     # A word in n documents is in toxic ones alone by chance with odds of (share of toxic) ** n.
-    share = sum(toxic) / len(toxic)
-    often = np.sort([sum(n) for n in seen.values()])
-
-    def surprising(word: str) -> bool:
-        n = seen[word][1]
-        return share**n * (len(often) - np.searchsorted(often, n)) < 0.5
-
-    sure = {w for w in suspects if surprising(w)} or {own[0] for own in guilty}
+    often, times = np.sort(seen_clean + seen_toxic), seen_toxic[suspects]
+    sure = suspects[toxic.mean() ** times * (len(often) - np.searchsorted(often, times)) < 0.5]
+    if not len(sure):
+        sure = np.unique(own[_highest(guilty, seen_toxic[own])])
 
     worst, machine, hard = sure, None, np.zeros(0, np.int64)
     for _ in range(ROUNDS):
-        bad = sorted(worst)
+        bad = words.take(pa.array(worst)).to_pylist()
         # Made-up disguises of the insults: a mark between letters, or one letter put in.
-        disguised = [mark.join(w) for w in bad for mark in ".-*"] + [w[:i] + "x" + w[i:] for w in bad for i in (len(w) // 2,)]
-        counts = np.array([seen[w][1] for w in bad])
-        top = [bad[i] for i in np.argsort(-counts, kind="stable")[: LANDMARKS // 4]]
+        disguised = [mark.join(w) for w in bad for mark in ".-*"] + [w[: len(w) // 2] + "x" + w[len(w) // 2 :] for w in bad]
+        top = worst[np.argsort(-seen_toxic[worst], kind="stable")][: LANDMARKS // 4]
         # Clean words that were taken for insults are landmarks too, so that the machine can tell them apart.
-        top += [clean[i] for i in hard[: LANDMARKS // 4]]
-        by_slot, row = _by_slot(grid_of(top + common[: LANDMARKS - len(top)]))
-        kernel = by_slot.T @ by_slot
-        value, vector = np.linalg.eigh(kernel.astype(np.float64))
+        top = np.concatenate([top, clean[hard[: LANDMARKS // 4]]])
+        landmarks = _grid_of(words.take(pa.array(np.concatenate([top, common[: LANDMARKS - len(top)]]))))
+        marks = Landmarks(landmarks)
+        value, vector = np.linalg.eigh(marks.kernel(landmarks).astype(np.float64))
         sound = value > 0.1
         project = (vector[:, sound] / np.sqrt(value[sound])).astype(np.float32)
 
-        def features(grid: np.ndarray) -> np.ndarray:
-            parts = []
-            for i in range(0, len(grid), 1000):
-                slots, weights = _subsequences(grid[i : i + 1000])
-                rows = np.zeros((len(slots), by_slot.shape[1]), np.float32)
-                for c in range(slots.shape[1]):
-                    rows += by_slot[row[slots[:, c]]] * weights[:, c, None]
-                parts.append(rows @ project)
-            return np.concatenate(parts)
-
-        groups = [grid_of(bad), grid_of(disguised), clean_grid, every[hard]]
-        x = np.concatenate([features(g) for g in groups if len(g)]).astype(np.float64)
-        y = np.repeat([1.0, 1.0, -1.0, -1.0], [len(g) for g in groups])
-        w, b = _separate(x, y)
-        machine = Machine((by_slot @ (project @ w)).astype(np.float32)[row], float(b), 4.0)
+        groups = [_grid_of(pa.array(bad, pa.string())), _grid_of(pa.array(disguised, pa.string())), common_grid, every[hard]]
+        x = np.concatenate([marks.kernel(g) @ project for g in groups])
+        w, b = _separate(x, np.repeat([1.0, 1.0, -1.0, -1.0], [len(g) for g in groups]))
+        machine = Machine(marks.fold(project @ w), float(b), 4.0)
         values = machine.values(grids)
-        named = (own[int(np.argmax(values[[place[w] for w in own]]))] for own in guilty)
-        worst = sure | {w for w in named if values[place[w]] > 1}
+        named = place[_highest(guilty, values[place])]
+        worst = np.union1d(sure, suspects[named[values[named] > 1]])
         now = np.argsort(-machine.values(every))[:1000]
         hard = np.concatenate([now, hard[~np.isin(hard, now)]])
     # The threshold lies between the worst words of clean and of toxic documents.
-    score = {w: v for w, v in zip(clean, machine.values(every))}
-    low = np.sort([max((score[w] for w in own), default=-1.0) for own, bad in zip(words_of, toxic) if not bad])
-    high = np.sort([max(values[[place[w] for w in own]].max(), max((score[w] for w in words if w in score), default=-1.0)) for own, words in zip(guilty, [o for o, t in zip(words_of, toxic) if t and o & only])])
+    score = np.zeros(len(words))
+    score[clean], score[suspects] = machine.values(every), values
+    highest = np.full(len(toxic), -1.0)
+    highest[guilty] = -np.inf
+    np.maximum.at(highest, doc, score[number])
+    low, high = np.sort(highest[~toxic]), np.sort(highest[np.unique(guilty)])
     cuts = np.unique(np.concatenate([low, high]))
     errors = (len(low) - np.searchsorted(low, cuts, "right")) / max(1, len(low)) + np.searchsorted(high, cuts, "right") / len(high)
     best = np.flatnonzero(errors == errors.min())
-    cut = cuts[best[0]]
-    above = cuts[min(best[-1] + 1, len(cuts) - 1)]
-    machine.bias -= (cut + above) / 2
+    machine.bias -= (cuts[best[0]] + cuts[min(best[-1] + 1, len(cuts) - 1)]) / 2
     return machine
 
 
@@ -250,9 +270,9 @@ def machine_for(docs: DataFrame, labels: DataFrame) -> Machine:
     """
     known = labels.where(F.col("toxic").isNotNull() & ~_held_out("doc_id")).select("doc_id", "toxic")
     known = known.orderBy(F.xxhash64("doc_id")).limit(LABELLED)
-    rows = words_of_labelled(docs, known).collect()
-    rows.sort(key=lambda r: r.words)
-    return train_machine([set(r.words) for r in rows], [r.toxic for r in rows])
+    rows = words_of_labelled(docs, known).toArrow().combine_chunks()
+    words = pa.concat_arrays(rows["words"].chunks) if len(rows) else pa.array([], pa.list_(pa.string()))
+    return train_machine(words, rows["toxic"].to_numpy())
 
 
 def _scores(model: Machine, hasher: Hasher, column: pa.Array) -> np.ndarray:
