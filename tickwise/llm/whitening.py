@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -112,7 +113,7 @@ def whiten_vectors(vectors: DataFrame, components: int = COMPONENTS) -> Whitenin
     size = len(sums)
     indexed = MLUtils.convertVectorColumnsFromML(centred.select(NUMBER, array_to_vector("vector").alias("vector")), "vector")
     height = max(1, min(max(1024, n // 1000), BLOCK_ENTRIES // size))
-    matrix = IndexedRowMatrix(indexed, n, size).toBlockMatrix(height, size)
+    matrix = IndexedRowMatrix(indexed, n, size).toBlockMatrix(height, size).persist(StorageLevel.MEMORY_AND_DISK)
     parts = max(1, min(-(-n // height), spark.sparkContext.defaultParallelism))
     covariance = _scatter(matrix, parts) / n
     value, vector = np.linalg.eigh(covariance)
@@ -128,6 +129,7 @@ def whiten_vectors(vectors: DataFrame, components: int = COMPONENTS) -> Whitenin
     projected = matrix.multiply(BlockMatrix(spark.sparkContext.parallelize([block], 1), size, varied))
     rows = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
     whitened = steps.store(rows.select(F.col("index").alias(NUMBER), vector_to_array("vector").alias("whitened")), "whitened")
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
     w = F.col("whitened")
     pairs = [(i, j) for i in range(varied) for j in range(i + 1)]
     products = whitened.agg(*[F.covar_pop(w[i], w[j]).alias(f"{i},{j}") for i, j in pairs]).first()
