@@ -12,12 +12,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,37 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED = 300_000  # pieces whose encoding a worker keeps
 
 
+def _kinds_seen_otherwise() -> dict[int, str]:
+    """Characters that tiktoken takes for another kind than the ``regex`` module, each with a stand-in of that kind.
+
+    Both know letters, numbers and white space from Unicode tables, but not of the same version.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([i]): i for i in range(256)}
+    kinds = {r"\p{L}": "a", r"\p{N}": "1", r"\s": " "}
+    theirs, ours = {}, {}
+    for kind, stand_in in kinds.items():
+        encoding = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        theirs |= dict.fromkeys(bytes(encoding.encode_ordinary(everything)).decode(), stand_in)
+        ours |= dict.fromkeys(regex.findall(kind, everything), stand_in)
+    return {ord(c): theirs.get(c, "#") for c in theirs.keys() | ours.keys() if theirs.get(c) != ours.get(c)}
+
+
+class Splitter:
+    """Cuts texts by the split pattern, as tiktoken does."""
+
+    def __init__(self, stand_ins: dict[int, str] | None = None):
+        self.stand_ins = _kinds_seen_otherwise() if stand_ins is None else stand_ins
+        self.odd = re.compile(f"[{''.join(map(chr, sorted(self.stand_ins)))}]" if self.stand_ins else r"(?!)")
+        self.pieces = regex.compile(PIECES).findall
+
+    def __call__(self, text: str) -> list[str]:
+        if text.isascii() or not self.odd.search(text):
+            return self.pieces(text)
+        ends = [0, *accumulate(map(len, self.pieces(text.translate(self.stand_ins))))]
+        return [text[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and ranks of a vocabulary file: one base-64 token and its rank on each line."""
     with open(path, "rb") as lines:
@@ -126,9 +160,10 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
+    stand_ins = _kinds_seen_otherwise()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, split = PieceIds(Encoder(ranks.value)), regex.compile(PIECES).findall
+        ids_of, split = PieceIds(Encoder(ranks.value)), Splitter(stand_ins)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 part = batch.slice(start, 500)
@@ -140,18 +175,26 @@ def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
+def decode(tokens: dict[int, bytes], ids: list[int]) -> bytes:
+    """The bytes of some ids: leaves of 64 tokens, concatenated in pairs up the tree."""
+    level = [b"".join(map(tokens.__getitem__, ids[i : i + 64])) for i in range(0, len(ids), 64)]
+    while len(level) > 1:
+        level = [b"".join(level[i : i + 2]) for i in range(0, len(level), 2)]
+    return level[0] if level else b""
+
+
 def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` stand for; a NULL array reads as empty."""
     spark = encoded.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: token for token, rank in ranks.value.items()}
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = {rank: token for token, rank in ranks.value.items()}
         for batch in batches:
-            texts = [b"".join(map(token.__getitem__, ids.values.to_pylist())) if ids.is_valid else b"" for ids in batch.column("ids")]
+            texts = [decode(tokens, ids.values.to_pylist()) if ids.is_valid else b"" for ids in batch.column("ids")]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.mapInArrow(decode, encoded.select("*", F.lit(b"").alias("decoded")).schema)
+    return encoded.mapInArrow(decoded, encoded.select("*", F.lit(b"").alias("decoded")).schema)
 
 
 def ids_digest(ids: str) -> Column:

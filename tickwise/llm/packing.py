@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -13,12 +14,13 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.byte_pairs import PIECES, RANK_FILE, read_ranks
+from tickwise.llm.byte_pairs import PIECES, RANK_FILE, Encoder, Splitter, read_ranks
 from tickwise.llm.storage import Steps, documents_of
 
 LENGTH = 1024
 OPEN = 64  # windows open at once
 END = 0  # id that closes each document
+LONG_GAP = 100_000  # characters of white space in a row that tiktoken is not asked to split
 MERGE = 64  # partitions whose leftovers one task packs together
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>, window_id long, place long, filled long, closed boolean"
@@ -50,12 +52,31 @@ class Windows:
         return window, place
 
 
+class Tokens:
+    """Token ids of whole texts.
+
+    tiktoken is fastest, but fails on very long runs of white space; texts that
+    hold one are encoded by tree reduction, with the same result.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.fast = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ranks, self.split, self.encode = ranks, None, None
+
+    def __call__(self, text: str) -> list[int]:
+        if len(text) < LONG_GAP or all(len(gap) < LONG_GAP for gap in re.findall(r"\s+", text)):
+            return self.fast(text)
+        if self.split is None:
+            self.split, self.encode = Splitter(), Encoder(self.ranks).encode
+        return [i for piece in self.split(text) for i in self.encode(piece.encode())]
+
+
 def _pack(ranks, length: int, with_ids: bool):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         windows = Windows(TaskContext.get().partitionId() << 36, length, OPEN)
-        encoding = tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=ranks.value, special_tokens={})
+        encode = Tokens(ranks.value)
         waiting: dict[int, list[tuple]] = {}  # pieces of windows still open
 
         def done(everything: bool = False) -> Iterator[pa.RecordBatch]:
@@ -71,7 +92,7 @@ def _pack(ranks, length: int, with_ids: bool):
         held = 0
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END], "<u4")
+                ids = np.array([*encode(text.as_py() or ""), END], "<u4")
                 for start in range(0, len(ids), length):
                     piece = ids[start : start + length]
                     window, place = windows.put(len(piece))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import LAST, ROW, Steps, documents_of
+from tickwise.llm.storage import LAST, ROW, Steps, documents_of, with_own_names
 from tickwise.llm.text import Hasher, mix, text_blocks
 
 GRAM = 32
@@ -325,7 +325,8 @@ def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shorten_documents(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The same rows and columns with repeats taken out of ``text``; a character cut in two goes as well."""
-    return _with_cuts(docs, length).mapInArrow(_shorten, docs.schema)
+    rows = with_own_names(docs)
+    return _with_cuts(rows, length).mapInArrow(_shorten, rows.schema).toDF(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

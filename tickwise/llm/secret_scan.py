@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import documents_of
+from tickwise.llm.storage import documents_of, with_own_names
 
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGNED = re.compile(
@@ -95,12 +97,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
-    known = list(found)
+    # Of the known spans in order of start: how far the first so many reach.
+    starts = sorted(start for start, *_ in found)
+    reach = [0, *accumulate((end for *_, end in sorted(found)), max)]
     for m in CANDIDATE.finditer(text):
         for start, end in unknown_parts(text, *m.span()):
             for a, b in random_runs(text[start:end]):
                 a, b = a + start, b + start
-                if not any(s < b and a < e for s, _, e in known):
+                if reach[bisect_left(starts, b)] <= a:
                     found.append((a, 3, b))
     return [(KINDS[k], a, b) for a, k, b in sorted(found)]
 
@@ -141,7 +145,8 @@ def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """The same rows and columns with each secret in ``text`` replaced by a mark."""
-    return docs.mapInArrow(_redact, docs.schema)
+    rows = with_own_names(docs)
+    return rows.mapInArrow(_redact, rows.schema).toDF(*docs.columns)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
-from tickwise.llm.storage import LAST, ROW, Steps, documents_of
+from tickwise.llm.storage import LAST, ROW, Steps, documents_of, with_own_names
 from tickwise.llm.text import MULTIPLIER, Hasher, mix, text_blocks
 
 WORDS = 5
@@ -304,9 +304,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """The rows, with all their columns, that stand for their class of similar documents: one row of each class."""
     steps = Steps(docs.sparkSession, "similar-text")
-    rows = steps.number(docs)
+    rows = steps.number(with_own_names(docs))
     first = _classes(rows, steps).where(F.col(ROW) == F.col(f"least.{ROW}")).select(ROW)
-    return rows.join(first, ROW, "left_semi").drop(ROW)
+    return rows.join(first, ROW, "left_semi").drop(ROW).toDF(*docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

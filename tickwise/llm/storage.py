@@ -39,6 +39,11 @@ def documents_of(spark: SparkSession, folder: str, table: str = "documents") ->
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def with_own_names(docs: DataFrame) -> DataFrame:
+    """The same columns in the same order; all but ``doc_id`` and ``text`` get names that no step uses for its own."""
+    return docs.toDF(*[c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(docs.columns)])
+
+
 class Steps:
     """Intermediate tables of one run, each written once and read back.
 

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import documents_of
+from tickwise.llm.storage import documents_of, with_own_names
 from tickwise.llm.text import Hasher, text_blocks
 
 DECAY = 0.6
@@ -310,7 +310,8 @@ def drop_toxic(docs: DataFrame, machine: Machine) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(_scores(shared.value, hasher, batch.column("text")) < 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    rows = with_own_names(docs)
+    return rows.mapInArrow(keep, rows.schema).toDF(*docs.columns)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
