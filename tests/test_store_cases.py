@@ -16,6 +16,10 @@ from tickwise.sources.tables import SCHEMAS
 from tickwise.streaming.ingest import process_batch
 
 
+def no_requests(spark):
+    return spark.createDataFrame([], SCHEMAS["fetch_requests"])
+
+
 def feed(spark, symbol, volume=100.0, seq=1):
     day = dt.datetime(2024, 3, 4)
     row = {"row_seq": seq, "batch_id": seq, "symbol": symbol, "timestamp": day, "fetched_at": day, "volume": volume}
@@ -38,14 +42,14 @@ def test_different_deliveries_both_land(spark):
 def test_two_streams_into_one_warehouse(spark):
     wh = Warehouse.fresh(spark, "test")
     for symbol in "ABB":  # the last is a replay
-        process_batch(wh, feed(spark, symbol), 0, now=dt.datetime(2024, 3, 5))
+        process_batch(wh, feed(spark, symbol), 0, no_requests(spark), now=dt.datetime(2024, 3, 5))
     assert symbols(wh.prices) == {"A", "B"}
     assert sorted(r["symbol"] for r in wh.log.read().collect()) == ["A", "B"]
 
 
 def test_missing_volume_is_logged_as_stored(spark):
     wh = Warehouse.fresh(spark, "test")
-    process_batch(wh, feed(spark, "A", None), 0, now=dt.datetime(2024, 3, 5))
+    process_batch(wh, feed(spark, "A", None), 0, no_requests(spark), now=dt.datetime(2024, 3, 5))
     assert [(r["status"], r["rows_ingested"]) for r in wh.log.read().collect()] == [("success", 1)]
 
 

@@ -1,24 +1,29 @@
 """Writing tables, and the versioned prices table that merges deliveries by key.
 
 Parquet has no in-place MERGE, so a merge never rewrites a path it reads.  The
-prices table is laid out by calendar month; each merge writes new files only
-for the months its batch touches and then publishes a small manifest that maps
-every month to the version holding its current files.  Readers take the newest
-manifest, so a crashed merge leaves the previous version intact, and untouched
-months are never copied.  A batch merged twice produces the same rows, and a
-run key already recorded in the manifest is skipped outright.
+prices table is laid out by calendar month and, within a month, by buckets of
+symbols.  A merge writes new files for the buckets that its batch touches, in a
+folder of its own, and then publishes a small manifest that names the folder
+holding each bucket.  Only the manifest makes a merge count: one that dies
+leaves the table as it was and is in nobody's way.  Several writers may merge
+at once; the slower one finds its version taken and merges again on the newest.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
-from dataclasses import dataclass
+import time
+import uuid
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.bars import BAR_COLUMNS, PRICE_FIELDS
+from tickwise.operators.files import attempt_path, names_in, path_exists, publish, publish_text, read_text, remove_own
 
 STORED_FIELDS = [
     T.StructField("symbol", T.StringType()),
@@ -29,13 +34,9 @@ STORED_FIELDS = [
     T.StructField("row_seq", T.LongType()),
 ]
 STORED_SCHEMA = T.StructType(STORED_FIELDS)
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("month", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("run_key", T.StringType()),
-    ]
-)
+ROWS_PER_BUCKET = 2_000_000
+MOST_BUCKETS = 4096  # in a month
+KEPT = dt.timedelta(days=7)  # how long replaced versions stay readable
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
@@ -51,25 +52,9 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else df.sparkSession.read.parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the file system that Spark uses for ``path``."""
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
-
-
-def stored_versions(spark: SparkSession, root: str) -> tuple[int, int]:
-    """Newest complete ``v=N`` folder below ``root`` and the highest number taken, 0 for none.
-
-    A write that died leaves a folder without a success mark: it is never
-    read, and its number is not used again.
-    """
-    if not path_exists(spark, root):
-        return 0, 0
-    at = spark._jvm.org.apache.hadoop.fs.Path(root)
-    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at)
-    numbers = sorted((int(n[2:]) for n in (f.getPath().getName() for f in found) if n.startswith("v=")), reverse=True)
-    complete = next((v for v in numbers if path_exists(spark, os.path.join(root, f"v={v:08d}", "_SUCCESS"))), 0)
-    return complete, max(numbers, default=0)
+def _numbers(spark: SparkSession, root: str) -> dict[int, float]:
+    """Versions published below ``root``, each with the time of its publication."""
+    return {int(name[2:]): at for name, at in names_in(spark, root).items() if name.startswith("v=")}
 
 
 class VersionedTable:
@@ -83,27 +68,46 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark, self.root, self.schema = spark, root, schema
+        self._made: set[int] = set()
+
+    def _folder(self, version: int) -> str:
+        return os.path.join(self.root, f"v={version:08d}")
 
     def version(self) -> int:
-        return stored_versions(self.spark, self.root)[0]
+        return max(_numbers(self.spark, self.root), default=0)
 
     def read(self) -> DataFrame:
         v = self.version()
         if v == 0:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(os.path.join(self.root, f"v={v:08d}"))
+        return reader.parquet(self._folder(v))
 
     def write(self, df: DataFrame) -> DataFrame:
-        path = os.path.join(self.root, f"v={stored_versions(self.spark, self.root)[1] + 1:08d}")
-        return write_table(df.select(*self.schema.fieldNames()) if self.schema else df, path)
+        df = df.select(*self.schema.fieldNames()) if self.schema else df
+        attempt = attempt_path(self.root)
+        df.write.parquet(attempt)
+        version = self.version() + 1
+        while not publish(self.spark, attempt, self._folder(version)):
+            version += 1
+        self._made.add(version)
+        return self.spark.read.schema(df.schema).parquet(self._folder(version))
+
+    def clean_up(self, keep: dt.timedelta = KEPT) -> None:
+        """Remove versions that this object wrote and that were replaced longer than ``keep`` ago."""
+        published = _numbers(self.spark, self.root)
+        for version in sorted(self._made & published.keys()):
+            replaced = min((at for v, at in published.items() if v > version), default=None)
+            if replaced is not None and replaced < time.time() - keep.total_seconds():
+                remove_own(self.spark, self._folder(version))
+                self._made.remove(version)
 
 
 class AppendLog:
     """An append-only table written one run at a time under ``run=<key>``.
 
     Appending a run key that already exists does nothing, so a replayed run
-    cannot duplicate rows.
+    cannot duplicate rows.  A run appears with all its rows or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -118,11 +122,15 @@ class AppendLog:
     def append(self, df: DataFrame, run_key: str) -> bool:
         if self.has_run(run_key):
             return False
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(self._run(run_key))
-        return True
+        attempt = attempt_path(self.root)
+        df.select(*self.schema.fieldNames()).write.parquet(attempt)
+        if publish(self.spark, attempt, self._run(run_key)):
+            return True
+        remove_own(self.spark, attempt)
+        return False
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.root):
+        if not any(name.startswith("run=") for name in names_in(self.spark, self.root)):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.root).select(*self.schema.fieldNames())
 
@@ -138,122 +146,173 @@ class MergeReport:
     skipped: bool
 
 
+@dataclass
+class Manifest:
+    """One state of the prices table: for each month, the folder of each bucket (None: no rows), and the runs applied."""
+
+    version: int = 0
+    months: dict[str, list[str | None]] = field(default_factory=dict)
+    runs: list[str] = field(default_factory=list)
+
+    def folders(self) -> set[str]:
+        return {folder for buckets in self.months.values() for folder in buckets if folder}
+
+
 class PriceTable:
-    """A keyed ``(symbol, timestamp)`` bar table stored as monthly versions under ``root``."""
+    """A keyed ``(symbol, timestamp)`` bar table, stored by month and bucket of symbols under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, month_format: str = "yyyy-MM"):
-        self.spark = spark
-        self.root = root
-        self.month_format = month_format
-        self._cached: tuple[int, list[tuple[str, int]], set[str]] | None = None
+    A month gets its buckets when its first bars arrive, one for each
+    ``rows_per_bucket`` rows of that batch, so small tables stay in few files.
+    """
 
-    # -- layout
-    def _data(self, version: int) -> str:
-        return os.path.join(self.root, "data", f"v={version:08d}")
+    def __init__(self, spark: SparkSession, root: str, month_format: str = "yyyy-MM", rows_per_bucket: int = ROWS_PER_BUCKET):
+        self.spark, self.root = spark, root
+        self.month_format, self.rows_per_bucket = month_format, rows_per_bucket
+        self._made: set[str] = set()
 
+    # -- layout
     def _manifest(self, version: int) -> str:
         return os.path.join(self.root, "manifest", f"v={version:08d}")
 
-    def _rejects(self, version: int) -> str:
-        return os.path.join(self.root, "rejects", f"v={version:08d}")
-
-    def manifest(self) -> tuple[int, list[tuple[str, int]], set[str]]:
-        """Newest version, its (month, version) parts and the run keys applied so far.
+    def _data(self, folder: str, month: str, bucket: int) -> str:
+        return os.path.join(self.root, "data", folder, f"month={month}", f"bucket={bucket}")
 
-        The manifest written by this object's last merge is remembered, so a
-        chain of merges does not re-read it; a fresh object reads the newest one.
-        """
-        if self._cached is not None:
-            return self._cached
-        path = os.path.join(self.root, "manifest")
-        if not path_exists(self.spark, path):
-            return 0, [], set()
-        schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("v", T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(path)
-        latest = rows.agg(F.max("v")).first()[0]
-        if latest is None:
-            return 0, [], set()
-        current = rows.where(F.col("v") == latest).collect()
-        parts = sorted({(r["month"], r["version"]) for r in current if r["month"] is not None})
-        runs = {r["run_key"] for r in current if r["run_key"] is not None}
-        return int(latest), parts, runs
+    def _load(self, version: int) -> Manifest:
+        return Manifest(version, **json.loads(read_text(self.spark, self._manifest(version))))
 
-    # -- reading
-    def read(self, months: list[str] | None = None, with_order: bool = False) -> DataFrame:
-        """The current table (optionally only some months), with or without the delivery order columns."""
-        _, parts, _ = self.manifest()
-        paths = [os.path.join(self._data(v), f"month={m}") for m, v in parts if months is None or m in months]
-        if paths:
-            df = self.spark.read.schema(STORED_SCHEMA).parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], STORED_SCHEMA)
-        return df if with_order else df.select(*BAR_COLUMNS)
+    def manifest(self) -> Manifest:
+        """The newest state of the table."""
+        version = self.versions()
+        return self._load(version) if version else Manifest()
 
     def versions(self) -> int:
-        return self.manifest()[0]
+        return max(_numbers(self.spark, os.path.join(self.root, "manifest")), default=0)
+
+    @staticmethod
+    def _slot(symbol: str = "symbol") -> Column:
+        """Place of a symbol among ``MOST_BUCKETS``; its bucket is the rest after division by the month's number of buckets."""
+        return F.pmod(F.xxhash64(symbol), F.lit(MOST_BUCKETS)).cast("int")
+
+    # -- reading
+    def _stored(self, parts: list[tuple[str, str, int]]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], STORED_SCHEMA)
+        return self.spark.read.schema(STORED_SCHEMA).parquet(*[self._data(*part) for part in parts])
+
+    def read(self, months: list[str] | None = None, symbols: list[str] | None = None) -> DataFrame:
+        """The current bars, of some months and symbols if given; buckets without them are not read."""
+        slots = None
+        if symbols is not None:
+            named = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
+            slots = {r[0] for r in named.select(self._slot()).distinct().collect()}
+        parts = [
+            (folder, month, bucket)
+            for month, buckets in self.manifest().months.items()
+            for bucket, folder in enumerate(buckets)
+            if folder and (months is None or month in months) and (slots is None or any(s % len(buckets) == bucket for s in slots))
+        ]
+        bars = self._stored(parts).select(*BAR_COLUMNS)
+        return bars if symbols is None else bars.join(F.broadcast(named.distinct()), "symbol", "left_semi")
 
     # -- writing
-    def merge(self, batch: DataFrame, rejects: DataFrame | None = None, run_key: str | None = None) -> MergeReport:
+    def _touched(self, batch: DataFrame, month: Column) -> dict[str, tuple[int, set[int]]]:
+        """Months of a batch, each with its number of rows and the slots of its symbols."""
+        touched: dict[str, tuple[int, set[int]]] = {}
+        for m, slot, n in batch.groupBy(month.alias("month"), self._slot().alias("slot")).count().collect():
+            rows, slots = touched.get(m, (0, set()))
+            touched[m] = rows + n, slots | {slot}
+        return touched
+
+    def _buckets(self, base: Manifest, month: str, rows: int) -> int:
+        if month in base.months:
+            return len(base.months[month])
+        return min(MOST_BUCKETS, 1 << max(0, -(-rows // self.rows_per_bucket) - 1).bit_length())
+
+    def merge(self, batch: DataFrame, rejects: DataFrame | None = None, run_key: str | None = None, incoming_wins: bool = False) -> MergeReport:
         """Merge a batch of delivered bars into a new version of the table.
 
         ``batch`` holds bar columns plus ``fetched_at`` and ``row_seq`` (good
         rows only).  For each key the row with the greatest
         ``(fetched_at, row_seq)`` among stored and incoming rows wins, with all
-        its values, NULLs included.  Returns rows processed (the batch's
-        winning rows, updates included) and rejects written.
-
-        The months the batch touches are read off the batch (a one-column
-        distinct), and only those months of the table are read and rewritten,
-        in one aggregation over stored and incoming rows that also drops
-        repeated deliveries.  The rewrite is range-partitioned by (month,
-        symbol), so a large month is split over many tasks and a small one
-        shares a task, and each task writes about one file per month it holds.
-        Row counts are observed while writing, not by re-reading.
+        its values, NULLs included; with ``incoming_wins`` stored rows lose
+        whatever their age.  Returns rows processed (the batch's winning rows,
+        updates included) and rejects written.  A ``run_key`` that the table
+        has seen makes the merge do nothing.
+
+        One small aggregation tells which buckets the batch touches.  Only these
+        are read and written again, each by one task; rows are counted while
+        they are written.
         """
-        version, parts, runs = self.manifest()
-        if run_key is not None and run_key in runs:
-            return MergeReport(version, 0, 0, True)
-        new_version = version + 1
         month = F.date_format("timestamp", self.month_format)
-        touched = sorted(r["month"] for r in batch.select(month.alias("month")).distinct().collect())
         incoming = batch.select(*BAR_COLUMNS, "fetched_at", "row_seq", F.lit(True).alias("_new"))
-        stored = self.read(touched, with_order=True).withColumn("_new", F.lit(False))
+        touched = self._touched(incoming, month)
+        refused, merged_from, folder, processed = None, None, None, 0
+        while True:
+            base = self.manifest()
+            if run_key is not None and run_key in base.runs:
+                return MergeReport(base.version, 0, 0, True)
+            counts = {m: self._buckets(base, m, rows) for m, (rows, _) in touched.items()}
+            parts = {(m, slot % counts[m]) for m, (_, slots) in touched.items() for slot in slots}
+            sources = {(m, b): base.months[m][b] for m, b in parts if m in base.months}
+            if touched and merged_from != (counts, sources):  # or another writer changed other buckets only
+                folder, merged_from = uuid.uuid4().hex, (counts, sources)
+                processed = self._write(folder, incoming, month, counts, sources, incoming_wins)
+                self._made.add(folder)
+            if refused is None:
+                refused = self._refuse(rejects)
+            months = {m: list(base.months.get(m) or [None] * counts[m]) for m in base.months.keys() | touched.keys()}
+            for m, b in parts:
+                months[m][b] = folder
+            content = json.dumps({"months": dict(sorted(months.items())), "runs": base.runs + ([run_key] if run_key else [])})
+            if publish_text(self.spark, self.root, self._manifest(base.version + 1), content):
+                return MergeReport(base.version + 1, processed, refused, False)
+
+    def _write(self, folder: str, incoming: DataFrame, month: Column, counts: dict, sources: dict, incoming_wins: bool) -> int:
+        stored = self._stored([(f, m, b) for (m, b), f in sorted(sources.items()) if f]).withColumn("_new", F.lit(False))
         carried = [*PRICE_FIELDS, "volume"]
-        winner = F.max(F.struct("fetched_at", "row_seq", "_new", *carried)).alias("w")
+        order = ["_new", "fetched_at", "row_seq"] if incoming_wins else ["fetched_at", "row_seq", "_new"]
         merged = (
             stored.unionByName(incoming)
             .groupBy("symbol", "timestamp")
-            .agg(winner)
+            .agg(F.max(F.struct(*order, *carried)).alias("w"))
             .select("symbol", "timestamp", *[F.col(f"w.{c}").alias(c) for c in (*carried, "fetched_at", "row_seq", "_new")])
         )
+        n = F.element_at(F.create_map(*[F.lit(x) for pair in sorted(counts.items()) for x in pair]), F.col("month"))
         written = Observation("merged")
-        # Observed above the range exchange, so its sampling pass is not counted.
-        spread = merged.withColumn("month", month).repartitionByRange("month", "symbol")
         (
-            spread.observe(written, F.count_if("_new").alias("processed"))
+            merged.withColumn("month", month)
+            .withColumn("bucket", F.pmod(self._slot(), n))
+            .repartition("month", "bucket")
+            .observe(written, F.count_if("_new").alias("processed"))
             .drop("_new")
-            .sortWithinPartitions("month", "symbol", "timestamp")
-            .write.mode("errorifexists")
-            .partitionBy("month")
-            .parquet(self._data(new_version))
-        )
-        processed = int(written.get.get("processed") or 0) if touched else 0
-        n_rejected = 0
-        if rejects is not None:
-            refused = Observation("rejected")
-            rejects.observe(refused, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(
-                self._rejects(new_version)
-            )
-            n_rejected = int(refused.get.get("n") or 0)
-        kept = {m: v for m, v in parts}
-        for m in touched:
-            kept[m] = new_version
-        keys = sorted(runs | ({run_key} if run_key is not None else set()))
-        entries = [(m, v, None) for m, v in sorted(kept.items())] + [(None, None, k) for k in keys]
-        if not entries:
-            entries.append((None, None, None))
-        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(
-            self._manifest(new_version)
+            .sortWithinPartitions("month", "bucket", "symbol", "timestamp")
+            .write.partitionBy("month", "bucket")
+            .parquet(os.path.join(self.root, "data", folder))
         )
-        self._cached = (new_version, sorted(kept.items()), set(keys))
-        return MergeReport(new_version, processed, n_rejected, False)
+        return int(written.get.get("processed") or 0)
+
+    def _refuse(self, rejects: DataFrame | None) -> int:
+        if rejects is None:
+            return 0
+        refused = Observation("rejected")
+        rejects.observe(refused, F.count(F.lit(1)).alias("n")).write.parquet(os.path.join(self.root, "rejects", f"merge={uuid.uuid4().hex}"))
+        return int(refused.get.get("n") or 0)
+
+    def clean_up(self, keep: dt.timedelta = KEPT) -> list[str]:
+        """Remove data that this object wrote and no version of the last ``keep`` names.
+
+        Returns the folders of other writers that are no longer needed either;
+        these are left to whoever looks after the storage.
+        """
+        limit = time.time() - keep.total_seconds()
+        published = _numbers(self.spark, os.path.join(self.root, "manifest"))
+        # A version was in use until the next one came.
+        used = [v for v in published if published.get(v + 1, limit) >= limit]
+        needed = {folder for v in used for folder in self._load(v).folders()}
+        data = os.path.join(self.root, "data")
+        unneeded = sorted(name for name, at in names_in(self.spark, data).items() if name not in needed and at < limit)
+        for folder in self._made.intersection(unneeded):
+            remove_own(self.spark, os.path.join(data, folder))
+            self._made.remove(folder)
+            unneeded.remove(folder)
+        return [os.path.join(data, folder) for folder in unneeded]

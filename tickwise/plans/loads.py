@@ -20,7 +20,7 @@ from tickwise.operators import ingest as G
 from tickwise.operators import registry as R
 from tickwise.operators.explore import filter_prices, recent_prices
 from tickwise.operators.analytics import newest
-from tickwise.operators.store import PriceTable, write_table
+from tickwise.operators.store import PriceTable, VersionedTable, write_table
 from tickwise.plans import layers, sql
 from tickwise.plans.explore import FILTER_PRICES_SQL, stock_symbols
 from tickwise.plans.explore import filter_prices as browsed_prices
@@ -128,14 +128,14 @@ def _seeded(spark: SparkSession, data_dir: str, name: str, as_of: dt.date) -> Wa
 
 def _run_daily_load(spark: SparkSession, data_dir: str, wh: Warehouse, as_of: dt.date, now: dt.datetime) -> DataFrame:
     run_key = f"daily-{as_of:%Y%m%d}"
-    results_path = os.path.join(wh.root, "runs", run_key)
+    stored_results = VersionedTable(spark, os.path.join(wh.root, "runs", run_key))
     if wh.log.has_run(run_key):
-        return spark.read.parquet(results_path)
+        return stored_results.read()
     registry = wh.registry.read()
     feed = layers.daily_feed(spark, data_dir)
     window = G.window_bars(B.stored_bars(feed), as_of, 5)
-    # Overwrite: a run that died before logging is redone from the start.
-    results = write_table(G.ingest_results(_active(registry), window), results_path, mode="overwrite")
+    # A run that died before logging is redone from the start, beside what it left.
+    results = stored_results.write(G.ingest_results(_active(registry), window))
     # Upsert the successful symbols' bars (their latest good deliveries in the window).
     ok = results.where(F.col("status") == "success").select("symbol")
     good = G.window_bars(B.good_deliveries(feed), as_of, 5).join(ok, "symbol", "left_semi")
@@ -143,7 +143,7 @@ def _run_daily_load(spark: SparkSession, data_dir: str, wh: Warehouse, as_of: dt
     # Take failures and zero-row successes to the registry, then append the audit rows:
     # they mark the run as finished, so they come last.
     entries = G.log_entries(results, wh.log.read().agg(F.max("id")).scalar(), now)
-    entries = write_table(entries, f"{results_path}-log", mode="overwrite")
+    entries = VersionedTable(spark, os.path.join(wh.root, "runs", f"{run_key}-log")).write(entries)
     applied = entries.join(results.where(F.col("status") != "skipped").select("symbol"), "symbol", "left_semi")
     wh.registry.write(R.apply_ingestion_status(registry, applied, now))
     wh.log.append(entries, run_key)
@@ -179,23 +179,21 @@ def validate_load(spark: SparkSession, data_dir: str, prices: DataFrame | None =
     Skipped (no rows) when no registry symbol is active; fails when the prices
     table is empty; active symbols without bars are logged as a warning.
     """
-    if prices is None:
-        wh = Warehouse.fresh(spark, "validate-load")
-        merge_feed(wh.prices, layers.daily_feed(spark, data_dir))
-        prices = wh.prices.read()
+    prices = prices if prices is not None else layers.merged(spark, data_dir)
     registry = registry if registry is not None else layers.registry(spark, data_dir)
     active = _active(registry)
     if active.isEmpty():
         log.warning("no active symbols; validation skipped")
-        return prices.sparkSession.createDataFrame([], "symbol string, row_count bigint")
-    if prices.isEmpty():
+        return spark.createDataFrame([], "symbol string, row_count bigint")
+    work = new_work_dir(spark, "validate-load")
+    counts = write_table(prices.groupBy("symbol").agg(F.count(F.lit(1)).alias("row_count")), os.path.join(work, "counts"))
+    if counts.isEmpty():
         raise EmptyPricesError("prices table is empty after the load")
-    missing = active.join(prices.select("symbol"), "symbol", "left_anti")
-    listed = os.path.join(new_work_dir(spark, "validate-load"), "missing_symbols")
-    count = write_table(missing, listed).count()
+    listed = os.path.join(work, "missing_symbols")
+    count = write_table(active.join(counts, "symbol", "left_anti"), listed).count()
     if count:
         log.warning("%d active symbols without stored bars, listed in %s", count, listed)
-    return prices.groupBy("symbol").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts
 
 
 def build_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -269,38 +267,21 @@ def sync_selection(spark: SparkSession, data_dir: str, symbols=None, start=dt.da
     stored = B.latest_per_key(B.typed_bars(feed), keep_order=True)
     chosen = filter_prices(stored, stock_symbols(spark, data_dir) if symbols is None else symbols, start, end)
     staged = write_table(chosen, os.path.join(wh.root, "staging"))
-    report = target.merge(staged)
+    report = target.merge(staged, incoming_wins=True)
     log.info("pushed %s rows into version %s", report.processed, report.version)
     pushed = staged.select("symbol", "timestamp", F.lit(True).alias("synced"))
     return target.read().join(pushed, ["symbol", "timestamp"], "left").withColumn("synced", F.coalesce("synced", F.lit(False)))
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Row counts of the raw, staging, daily and indicator layers.
+    """Row counts of the stored raw, staging, daily and indicator tables; a missing one is flagged.
 
-    With a warehouse, its stored tables are counted and a missing one is
-    flagged; without, the layers are derived from the landed feed.
+    Without a warehouse all four are built first.
     """
-    if warehouse is not None:
-        return warehouse.layer_counts()
-    from tickwise.operators import marts
-
-    raw = layers.stored(spark, data_dir)
-    clean = marts.clean_prices(raw)
-    tables = {
-        "raw": raw,
-        "staging": marts.pct_change(clean),
-        "daily": marts.daily_prices(clean),
-        "indicators": marts.technical_indicators(clean),
-    }
-    parts = [
-        t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(k).alias("layer"), F.lit(True).alias("present"), "row_count")
-        for k, t in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if warehouse is None:
+        warehouse = Warehouse.fresh(spark, "layer-counts")
+        build_marts(spark, data_dir, warehouse)
+    return warehouse.layer_counts()
 
 
 def recent_ingestions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -436,14 +417,6 @@ SYNC_SELECTION_SQL = sql.with_ctes(
 SELECT *, FALSE FROM second s WHERE NOT EXISTS (SELECT 1 FROM pushed p WHERE p.symbol = s.symbol AND p.timestamp = s.timestamp)""",
 )
 
-LAYER_ROW_COUNTS_SQL = sql.with_ctes(
-    *sql.WITH_DAILY, *sql.INDICATOR_CTES,
-    body="""SELECT 'raw' AS layer, TRUE AS present, count(*) AS row_count FROM stored
-UNION ALL SELECT 'staging', TRUE, count(*) FROM clean
-UNION ALL SELECT 'daily', TRUE, count(*) FROM daily
-UNION ALL SELECT 'indicators', TRUE, count(*) FROM indicators""",
-)
-
 BUILD_MARTS_SQL = sql.with_ctes(
     sql.merged_cte("stored"), sql.CLEAN_CTE, sql.DAILY_CTE,
     body="""SELECT 'raw' AS layer, count(*) AS row_count FROM stored
@@ -451,3 +424,5 @@ UNION ALL SELECT 'staging', count(*) FROM clean
 UNION ALL SELECT 'daily', count(*) FROM daily
 UNION ALL SELECT 'indicators', count(*) FROM clean""",
 )
+
+LAYER_ROW_COUNTS_SQL = f"SELECT layer, TRUE AS present, row_count FROM ({BUILD_MARTS_SQL})"

@@ -1,6 +1,6 @@
 """The stored tables of one deployment, kept under one root folder.
 
-    prices/        keyed bar table, monthly versions plus a manifest
+    prices/        keyed bar table by month and bucket of symbols, plus manifests
     registry/      instrument registry, one folder per version
     members/       index membership, one folder per version
     log/           ingestion log, one folder per run (replays are no-ops)
@@ -13,13 +13,14 @@ The root is normally a folder below the cluster's shared folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import marts
-from tickwise.operators.store import AppendLog, PriceTable, VersionedTable
+from tickwise.operators.store import KEPT, AppendLog, PriceTable, VersionedTable
 from tickwise.sources.tables import SCHEMAS
 from tickwise.session import new_work_dir
 
@@ -32,6 +33,7 @@ class Warehouse:
         self.prices = PriceTable(spark, os.path.join(root, "prices"))
         self.registry = VersionedTable(spark, os.path.join(root, "registry"), SCHEMAS["instrument_registry"])
         self.members = VersionedTable(spark, os.path.join(root, "members"), SCHEMAS["index_members"])
+        self._marts: dict[str, VersionedTable] = {}
         self.log = AppendLog(spark, os.path.join(root, "log"), SCHEMAS["ingestion_history"])
 
     @classmethod
@@ -49,14 +51,23 @@ class Warehouse:
         if not self.log.has_run("base"):
             self.log.append(log if log is not None else self.log.read(), "base")
 
+    def clean_up(self, keep: dt.timedelta = KEPT) -> list[str]:
+        """Remove versions that this warehouse object wrote and that were replaced longer than ``keep`` ago.
+
+        Returns price folders of other writers that nothing needs any more.
+        """
+        for table in (self.registry, self.members, *self._marts.values()):
+            table.clean_up(keep)
+        return self.prices.clean_up(keep)
+
+    def mart(self, layer: str) -> VersionedTable:
+        return self._marts.setdefault(layer, VersionedTable(self.spark, self.path(layer)))
+
     def has_layer(self, layer: str) -> bool:
         if layer == "raw":
             return self.prices.versions() > 0
         return self.mart(layer).version() > 0
 
-    def mart(self, layer: str) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(layer))
-
     def layer(self, layer: str) -> DataFrame:
         if layer == "raw":
             return self.prices.read()

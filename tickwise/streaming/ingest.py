@@ -4,6 +4,9 @@ Delivered daily files arriving in a landing folder are read as a file stream
 (declared schema, no inference).  Every micro-batch is merged into the keyed
 prices table and logged, inside ``foreachBatch``:
 
+* each row is normalised by the load kind of its delivery, which a join with
+  the stored fetch requests tells: scheduled loads and backfills get 0 for
+  missing values;
 * the merge keeps, per ``(symbol, timestamp)``, the delivery with the greatest
   ``(fetched_at, row_seq)``, so late and corrected bars land whenever they
   arrive and file order does not matter; no watermark is used, since a
@@ -28,11 +31,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.operators import bars as B
 from tickwise.operators import ingest as G
 from tickwise.plans.warehouse import Warehouse
-from tickwise.sources.tables import SCHEMAS
+from tickwise.sources.tables import SCHEMAS, read_path
 
 
-def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime | None = None) -> None:
-    """Merge one micro-batch of delivered rows into prices and log it per symbol."""
+def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, requests: DataFrame, now: dt.datetime | None = None) -> None:
+    """Normalise one micro-batch of delivered rows, merge it into prices and log it per symbol.
+
+    Deliveries that no request names keep their missing values.
+    """
     # The micro-batch feeds the merge, the rejects and the log: read its files once.
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     content = F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))
@@ -40,7 +46,10 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, now: dt
     if warehouse.log.has_run(run_key):
         batch.unpersist()
         return
-    warehouse.prices.merge(B.good_deliveries(batch), B.rejected_deliveries(batch))
+    # Of all past requests only those of the deliveries at hand are grouped.
+    kinds = G.batch_load_kinds(requests.join(batch.select("batch_id").distinct(), "batch_id", "left_semi"))
+    usable = F.col("usable") & F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()
+    warehouse.prices.merge(G.normalize_bars(batch, kinds).where(usable), B.rejected_deliveries(batch))
     delivered = batch.groupBy("symbol").agg(F.count("*").alias("rows"), F.count_if(F.isnan("volume")).alias("_bad"))
     outcomes = delivered.select(
         "symbol",
@@ -57,6 +66,7 @@ def process_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, now: dt
 def start_stream(
     spark: SparkSession,
     landing_dir: str,
+    requests_path: str,
     warehouse: Warehouse,
     checkpoint_dir: str | None = None,
     files_per_batch: int | None = None,
@@ -65,6 +75,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Start the ingestion stream over ``landing_dir``.
 
+    The requests at ``requests_path`` are read anew for each micro-batch, as new ones arrive with the deliveries.
+
     With ``available_now`` the query processes every file present, in
     micro-batches of ``files_per_batch`` files, and then stops, which suits a
     scheduled run; otherwise it keeps polling the folder.
@@ -74,10 +86,12 @@ def start_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(landing_dir)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: process_batch(warehouse, df, batch_id, now))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        process_batch(warehouse, batch, batch_id, read_path(batch.sparkSession, requests_path, SCHEMAS["fetch_requests"]), now)
+        warehouse.prices.clean_up()
+
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
