@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 
-from compare import assert_same
+from compare import assert_same, data_root, duck_for
+from tickwise.operators.analytics import return_correlation
 from tickwise.plans import analytics as A
 
 CASES = [
@@ -31,6 +35,30 @@ def test_matches_sql(spark, duck, data_dir, name, job, query):
     assert_same(job(spark, data_dir), duck.sql(query), rel=1e-8, abs_=1e-9)
 
 
+@pytest.mark.parametrize("job,query,pairs", [(A.return_correlation, A.RETURN_CORRELATION_SQL, 225), (A.pair_correlation, A.PAIR_CORRELATION_SQL, 105)])
+def test_correlations_of_an_index_with_members(spark, job, query, pairs):
+    """The smaller tables have bars of one member at most."""
+    folder = os.path.join(data_root(), "sf0.1")
+    found = job(spark, folder)
+    assert found.count() == pairs
+    assert_same(found, duck_for(folder).sql(query), rel=1e-8, abs_=1e-9)
+
+
+def test_series_that_hardly_vary_have_a_correlation(spark):
+    """Returns made up for the test: one wavers in its ninth digit, one is constant, one only on the dates of the first."""
+    days = [dt.date(2024, m, d) for m in (1, 2) for d in range(1, 11)]
+    rows = [("near", day, 0.1 + (i % 3) * 1e-10) for i, day in enumerate(days)]
+    rows += [("same", day, 0.1) for day in days] + [("wave", day, float(i % 3)) for i, day in enumerate(days)]
+    rows += [("part", day, 0.3) for day in days] + [("part", dt.date(2024, 3, 1), 0.9)]
+    returns = spark.createDataFrame(rows, "symbol string, date date, daily_return double")
+    got = {(r[0], r[1]): r[2] for r in return_correlation(returns, returns.select("symbol")).collect()}
+    assert got["near", "wave"] == got["wave", "near"] == got["near", "near"] == 1.0
+    assert got["part", "part"] == 1.0
+    assert {pair for pair, corr in got.items() if corr is None} == {
+        *((a, b) for a in ("same", "part") for b in ("near", "wave", "same", "part")), *((b, a) for a in ("same", "part") for b in ("near", "wave"))
+    } - {("part", "part")}
+
+
 def test_returns_pivot_has_one_column_per_member(spark, data_dir):
     piv = A.returns_pivot(spark, data_dir)
     returns = A.daily_returns(spark, data_dir, A.YEAR_START, A.YEAR_END)
@@ -44,6 +72,4 @@ def test_returns_pivot_has_one_column_per_member(spark, data_dir):
 
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, job, query):
-    from compare import duck_for
-
     assert_same(job(spark, odd_dir), duck_for(odd_dir).sql(query), rel=1e-8, abs_=1e-9)

@@ -181,6 +181,9 @@ def test_pair_statistics_tiles_agree_with_brute_force(spark):
     by = defaultdict(dict)
     for s, d, v in rows:
         by[s][d] = v
+    for values in by.values():  # sums are taken from each symbol's mean
+        known = [v for v in values.values() if v is not None]
+        values.update({d: v - sum(known) / len(known) for d, v in values.items() if v is not None})
     syms = sorted(by)
     expected_pairs = {(a, b) for a in syms for b in syms if a <= b and set(by[a]) & set(by[b])}
     assert set(tiled) == expected_pairs

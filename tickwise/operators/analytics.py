@@ -22,6 +22,7 @@ from tickwise.operators.store import write_table
 from tickwise.session import new_work_dir
 
 ANNUALISE = math.sqrt(252)
+RATIO_NOISE = 1e-14  # changes computed from prices differ by so much though they are equal
 
 
 def in_range(daily: DataFrame, start, end) -> DataFrame:
@@ -139,17 +140,30 @@ PAIR_STATS = T.StructType(
         T.StructField("saa", T.DoubleType()),
         T.StructField("sbb", T.DoubleType()),
         T.StructField("sab", T.DoubleType()),
+        *[T.StructField(c, T.DoubleType()) for c in ("least_a", "most_a", "least_b", "most_b")],
     ]
 )
 
 
+def _ranges(x: np.ndarray, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest value of each column of ``x`` over the dates that each column of the other side has too."""
+    least = np.full((x.shape[1], other.shape[1]), np.inf)
+    most = -least
+    for values, mine, theirs in zip(x, own > 0, other > 0):
+        both = mine[:, None] & theirs
+        np.minimum(least, values[:, None], out=least, where=both)
+        np.maximum(most, values[:, None], out=most, where=both)
+    return least, most
+
+
 def _tile_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     """Pair sums between the two symbol tiles of one chunk of dates, as matrix products.
 
     Rows carry ``side`` 0 (left tile), 1 (right tile) or 2 (both, when the two
     tiles are the same).  A missing or NULL value is masked out, so each pair
     is summed over the dates where both sides have a value.  Pairs are emitted
-    once, ordered ``symbol_a <= symbol_b``.
+    once, ordered ``symbol_a <= symbol_b``, with each side's least and greatest
+    value over their dates.
     """
     dates = pd.Index(sorted(pdf["date"].unique()))
 
@@ -173,6 +187,8 @@ def _tile_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     sq_a = (xa * xa).T @ mb
     sq_b = ma.T @ (xb * xb)
     cross = xa.T @ xb
+    least_a, most_a = _ranges(xa, ma, mb)
+    least_b, most_b = (r.T for r in _ranges(xb, mb, ma))
     if same:
         i, j = np.triu_indices(len(sa_sym))
     else:
@@ -196,6 +212,10 @@ def _tile_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
             "saa": pick(sq_a, sq_b),
             "sbb": pick(sq_b, sq_a),
             "sab": cross[i, j],
+            "least_a": pick(least_a, least_b),
+            "most_a": pick(most_a, most_b),
+            "least_b": pick(least_b, least_a),
+            "most_b": pick(most_b, most_a),
         }
     )
 
@@ -212,12 +232,15 @@ def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month", til
     month of dates for two tiles of symbols, pairs are never expanded per
     date, and the partial sums are then added up per pair (with a map-side
     partial aggregation).  The number of tiles comes from one count of the
-    distinct symbols.
+    distinct symbols.  Values are taken from their symbol's mean, so that sums
+    keep the digits of a series that hardly varies.
     """
-    rows = series.select(
+    value = F.col(value_col).cast("double")
+    means = series.groupBy("symbol").agg(F.avg(value).alias("_mean"))
+    rows = series.join(means, "symbol").select(
         "symbol",
         "date",
-        F.col(value_col).cast("double").alias("value"),
+        (value - F.col("_mean")).alias("value"),
         F.lit(1).alias("present"),
         F.date_trunc(chunk, "date").alias("_chunk"),
     )
@@ -237,7 +260,9 @@ def pair_statistics(series: DataFrame, value_col: str, chunk: str = "month", til
         lambda pdf: _tile_pair_sums(pdf.drop(columns=["_chunk", "_ta", "_tb"])), PAIR_STATS
     )
     return partial.groupBy("symbol_a", "symbol_b").agg(
-        *[F.sum(c).alias(c) for c in ["common", "n", "sa", "sb", "saa", "sbb", "sab"]]
+        *[F.sum(c).alias(c) for c in ("common", "n", "sa", "sb", "saa", "sbb", "sab")],
+        *[F.min(c).alias(c) for c in ("least_a", "least_b")],
+        *[F.max(c).alias(c) for c in ("most_a", "most_b")],
     )
 
 
@@ -247,10 +272,9 @@ def correlation_from_sums() -> F.Column:
     va = n * F.col("saa") - sa * sa
     vb = n * F.col("sbb") - sb * sb
     cov = n * F.col("sab") - sa * sb
-    flat_a = va <= F.lit(1e-10) * n * F.col("saa")
-    flat_b = vb <= F.lit(1e-10) * n * F.col("sbb")
-    corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))
-    return F.when((F.coalesce(n, F.lit(0)) < 2) | flat_a | flat_b, F.lit(None).cast("double")).otherwise(corr)
+    varied = (F.col("most_a") - F.col("least_a") > RATIO_NOISE) & (F.col("most_b") - F.col("least_b") > RATIO_NOISE)
+    corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(cov, F.sqrt(va) * F.sqrt(vb))))
+    return F.when((n >= 2) & varied, corr)
 
 
 def return_correlation(returns: DataFrame, members: DataFrame) -> DataFrame:
