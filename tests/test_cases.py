@@ -211,6 +211,21 @@ def test_scan_fails_on_a_drifted_file(spark, tmp_path):
         feeds.scan_daily_bars(spark, drifted)
 
 
+def test_scan_fails_on_one_drifted_file_of_three(spark, tmp_path):
+    from tickwise.sources import feeds
+    from tickwise.sources.tables import SCHEMAS, SchemaMismatch
+
+    landing = tmp_path / "landing with spaces"
+    landing.mkdir()
+    whole = spark.createDataFrame([], SCHEMAS["daily_feed"])
+    for i, rows in enumerate([whole, whole, whole]):
+        rows.coalesce(1).write.mode("append").parquet(str(landing))
+    assert feeds.scan_daily_bars(spark, str(landing), period="max").count() == 0
+    whole.drop("close").coalesce(1).write.mode("append").parquet(str(landing))
+    with pytest.raises(SchemaMismatch, match="missing column close"):
+        feeds.scan_daily_bars(spark, str(landing))
+
+
 def test_unpivot_skips_absent_tickers_and_empty_days(spark):
     from tickwise.sources import feeds
 
@@ -224,6 +239,21 @@ def test_unpivot_skips_absent_tickers_and_empty_days(spark):
     assert feeds.unpivot_symbols(wide, ["ABSENT"]).count() == 0
 
 
+def test_downloads_with_columns_of_their_own(spark):
+    """Two wide downloads made up for the test, the second with other tickers and fields."""
+    from tickwise.sources import feeds
+
+    one = ",AAA,AAA,NA,NA\n,Close,Volume,Close,Volume\n2024-01-02,1.5,100.0,,\n2024-01-03,0.1,,7.0,5.0\n"
+    two = ',"B,B"\n,Open\n2024-01-02 09:30:00,3.25\n'
+    rows = [(1, one, None), (2, one, ["NA", "gone"]), (3, two, None), (4, two, []), (5, ",A\n,Close\n", None)]
+    got = feeds.unpivot_downloads(spark.createDataFrame(rows, "batch_id long, content string, tickers array<string>")).collect()
+    assert sorted((r.batch_id, r.symbol, str(r.timestamp), r.open, r.close, r.volume) for r in got) == [
+        (1, "AAA", "2024-01-02 00:00:00", None, 1.5, 100.0), (1, "AAA", "2024-01-03 00:00:00", None, 0.1, None),
+        (1, "NA", "2024-01-03 00:00:00", None, 7.0, 5.0), (2, "NA", "2024-01-03 00:00:00", None, 7.0, 5.0),
+        (3, "B,B", "2024-01-02 09:30:00", 3.25, None, None),
+    ]
+
+
 @pytest.mark.parametrize("period,start", [("1y", dt.date(2024, 1, 1)), ("1mo", dt.date(2024, 12, 1)),
                                           ("5d", dt.date(2024, 12, 27)), ("ytd", dt.date(2025, 1, 1)),
                                           ("max", None), ("3mo", dt.date(2024, 10, 1))])

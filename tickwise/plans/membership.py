@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import membership as M
 from tickwise.operators import registry as R
-from tickwise.operators.store import write_table
+from tickwise.operators.store import VersionedTable
 from tickwise.plans import layers
 from tickwise.plans.warehouse import Warehouse
 from tickwise.session import new_work_dir
@@ -31,7 +31,7 @@ def extract_html_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def parsed_pages(spark: SparkSession, pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Parse every page's tables once and store the rows, for the rules to share."""
     folder = folder or new_work_dir(spark, "parsed-pages")
-    return write_table(html.table_rows(pages), os.path.join(folder, "table_rows"), mode="overwrite")
+    return VersionedTable(spark, os.path.join(folder, "table_rows")).write(html.table_rows(pages))
 
 
 def _constituents(spark: SparkSession, data_dir: str, rule: M.IndexRule) -> DataFrame:
@@ -56,7 +56,7 @@ def _members(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
     pages = _pages(spark, data_dir)
     run = os.path.join(wh.root, "runs", "membership")
     found = M.all_members(pages, parsed_pages(spark, pages, run))
-    return write_table(found, os.path.join(run, "members"), mode="overwrite")
+    return VersionedTable(spark, os.path.join(run, "members")).write(found)
 
 
 def _warehouse(spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse | None) -> Warehouse:

@@ -9,7 +9,10 @@ are skipped.
 from __future__ import annotations
 
 import datetime as dt
+import io
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,3 +103,31 @@ def unpivot_symbols(wide: DataFrame, tickers: list[str], time_col: str = "timest
     long = wide.select(time_col, F.inline(bars))
     has_value = F.greatest(*[F.col(k).isNotNull() for k in VENDOR_FIELDS])
     return long.where(has_value).select("symbol", time_col, *VENDOR_FIELDS)
+
+
+def _long_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for downloads in frames:
+        for batch_id, content, asked in downloads[["batch_id", "content", "tickers"]].itertuples(index=False):
+            names = pd.read_csv(io.StringIO(content), header=None, nrows=2, dtype=str, keep_default_na=False).to_numpy()
+            values = pd.read_csv(io.StringIO(content), header=None, skiprows=2, names=range(names.shape[1]), float_precision="round_trip")
+            times = pd.to_datetime(values[0])
+            places: dict[str, dict[str, int]] = {}
+            for place, (ticker, field) in enumerate(zip(*names[:, 1:]), 1):
+                places.setdefault(ticker, {})[field] = place
+            for ticker in places if asked is None else sorted(set(asked) & places.keys()):
+                own = {k: values[places[ticker][v]] if v in places[ticker] else None for k, v in VENDOR_FIELDS.items()}
+                bars = pd.DataFrame({"batch_id": batch_id, "symbol": ticker, "timestamp": times, **own})
+                yield bars[bars[list(own)].notna().any(axis=1)]
+
+
+def unpivot_downloads(downloads: DataFrame) -> DataFrame:
+    """Per-symbol bars from wide downloads as the vendor's client saves them, each with columns of its own.
+
+    A row holds one download: batch_id, content (CSV text whose first column is
+    the time, under a line of tickers and a line of fields) and tickers (those
+    asked for; NULL for all).  Tickers absent from a download are skipped, as
+    are times at which a ticker has no value.  Each download is split where it
+    lies, so no task needs to know the symbols of the others.
+    """
+    schema = "batch_id long, symbol string, timestamp timestamp_ntz, open double, high double, low double, close double, volume double"
+    return downloads.select("batch_id", "content", "tickers").mapInPandas(_long_frames, schema)

@@ -9,9 +9,16 @@ silently yielding NULL columns.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
+
+READABLE = ("file", "hdfs", "s3", "gs", "abfs", "abfss")  # file systems whose footers Python workers can read
 
 S, L, D, TS, B, I, DT = (
     T.StringType(),
@@ -87,22 +94,49 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def _problems(found: T.StructType, declared: T.StructType) -> list[str]:
+    types = {f.name: f.dataType for f in found.fields}
+    missing = [f"missing column {f.name}" for f in declared.fields if f.name not in types]
+    return missing + [
+        f"{f.name} is {types[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+        for f in declared.fields
+        if f.name in types and types[f.name] != f.dataType
+    ]
+
+
+def _check_footers(declared: T.StructType):
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                files, name = fs.FileSystem.from_uri(path)
+                with files.open_input_file(name) as source:
+                    found = from_arrow_schema(pq.read_schema(source), prefer_timestamp_ntz=True)
+                if problems := _problems(found, declared):
+                    yield pa.record_batch([pa.array([path]), pa.array(["; ".join(problems)])], ["path", "problems"])
+
+    return check
+
+
 def check_schema(spark: SparkSession, path: str, declared: T.StructType, every_file: bool = False) -> None:
     """Fail if the files at ``path`` lack a declared column or type it differently.
 
-    By default one footer is compared.  With ``every_file`` all footers are
-    read and merged (``mergeSchema``, a metadata-only job), so one drifted file
-    among many conflicts with the rest instead of going unseen.
+    By default one footer is compared.  With ``every_file`` a Spark job reads
+    the footer of each file, so one drifted file among many is found and named.
+    On file systems that only Spark's readers open, all footers are merged
+    instead, which shows a changed type but not a column that some files lack.
     """
-    reader = spark.read.option("mergeSchema", "true") if every_file else spark.read
-    found = {f.name: f.dataType for f in reader.parquet(path).schema.fields}
-    problems = []
-    for f in declared.fields:
-        if f.name not in found:
-            problems.append(f"missing column {f.name}")
-        elif found[f.name] != f.dataType:
-            problems.append(f"{f.name} is {found[f.name].simpleString()}, declared {f.dataType.simpleString()}")
-    if problems:
+    reader = spark.read
+    if every_file:
+        files = spark.read.schema(declared).parquet(path).inputFiles()
+        if all(f.split(":", 1)[0] in READABLE for f in files):
+            paths = spark.createDataFrame([(f,) for f in files], "path string")
+            tasks = min(len(files), 10 * spark.sparkContext.defaultParallelism) or 1
+            drifted = paths.repartition(tasks).mapInArrow(_check_footers(declared), "path string, problems string").take(10)
+            if drifted:
+                raise SchemaMismatch("\n".join(f"{r['path']}: {r['problems']}" for r in drifted))
+            return
+        reader = spark.read.option("mergeSchema", "true")
+    if problems := _problems(reader.parquet(path).schema, declared):
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
