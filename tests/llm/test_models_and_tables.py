@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickwise.llm import similar_vectors as vectors
-from tickwise.llm.archives import payload_of, read_records, read_responses, write_archives
+from tickwise.llm.archives import archive_round_trip, payload_of, read_records, read_responses, write_archives
 from tickwise.llm.quality_model import score_quality
 from tickwise.llm.similar_vectors import similar_vectors
 from tickwise.llm.toxicity import drop_toxic, machine_for, score_documents, words_of_labelled
@@ -63,14 +65,33 @@ def test_archives(spark, tmp_path):
     path = str(tmp_path / "warc")
     write_archives(spark.createDataFrame([(i, None, h) for i, h in pages.items()], "page_id long, url string, html string"), path)
     records = read_records(spark, path)
-    got = {r["record_id"]: bytes(r["payload"]).decode() for r in read_responses(records).collect()}
-    assert got == {f"<urn:page:{i}>": h or "" for i, h in pages.items() if i != 4}
-    assert [r["refers_to"] for r in records.where("type = 'revisit'").collect()] == ["<urn:page:3>"]
-    lost = read_responses(records.where("segment is null or segment <> 2")).where("record_id = '<urn:page:3>'")
+    responses = {r["page_id"]: r for r in read_responses(records).collect()}
+    assert {i: bytes(r["payload"]).decode() for i, r in responses.items()} == {i: h or "" for i, h in pages.items() if i != 4}
+    assert [(r["page_id"], r["refers_to"]) for r in records.where("type = 'revisit'").collect()] == [(4, responses[3]["record_id"])]
+    lost = read_responses(records.where("segment is null or segment <> 2")).where("page_id = 3")
     assert lost.first()["payload"] is None
     assert payload_of([b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nab"], None) is None
 
 
+def test_pages_delivered_twice_or_without_an_id(spark, tmp_path):
+    long, other = "é" * 80_000, "x" * 100
+    pages = [(1, long), (1, long), (2, long), (None, long), (None, other), (None, "short"), (3, "short"), (3, None)]
+    spark.createDataFrame([(i, None, h) for i, h in pages], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+
+    def told(page, text, kind, first=None):
+        return page, len((text or "").encode()), hashlib.sha256((text or "").encode()).hexdigest(), kind, first
+
+    want = [told(i, h, "response") for i, h in [pages[0], *pages[4:]]] + [told(i, long, "revisit", 1) for i in (1, 2, None)]
+    assert Counter(map(tuple, archive_round_trip(spark, str(tmp_path)).collect())) == Counter(want)
+
+
+def test_vectors_with_repeated_or_missing_ids(spark):
+    rows = [(9, [1.0, 0.0], 1), (9, [1.0, 0.0], 1), (5, [1.0, 0.1], 1), (None, [1.0, 0.0], 1), (7, [0.0, 1.0], 1), (7, [0.0, 1.0], 2), (None, None, 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    want = [(9, 3, 5, False)] * 2 + [(5, 3, 5, True), (None, 3, 5, False), (None, 0, None, True)] + [(7, 0, 7, True)] * 2
+    assert Counter(map(tuple, similar_vectors(df).collect())) == Counter(want)
+
+
 def test_vectors(spark):
     nan, rows = float("nan"), [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [1.0, 0.1], 1), (4, [1.0, 0.0], 2), (5, [0.0, 1.0], 1)]
     rows += [(6, None, 1), (7, [0.0, 0.0], 1), (8, [nan, 1.0], 1), (9, [1.0, None], 1), (10, [1.0, 0.0], None)]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import Steps, documents_of
+from tickwise.llm.storage import LAST, ROW, Steps, documents_of
 
 SEGMENT = 64 << 10  # bytes of a record's block before it is cut
 CHUNK = 8 << 10  # bytes of a transfer chunk
@@ -24,7 +24,8 @@ SHORTEST_REVISIT = 100  # payloads with fewer bytes are always stored
 END = "\r\n\r\n"
 
 RECORD = (
-    "record_id string, type string, target string, refers_to string, origin string, segment int, total long, block binary"
+    "record_id string, type string, page_id long, target string, refers_to string, "
+    "origin string, segment int, total long, block binary"
 )
 
 
@@ -44,9 +45,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Archive records as text, without the blank lines that end each."""
     for batch in batches:
         rows = []
-        for page, url, html, digest, first in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "digest", "first"))):
+        for row, page, url, html, digest, first in zip(*(batch.column(c).to_pylist() for c in (ROW, "page_id", "url", "html", "digest", "first"))):
             http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
-            own, fields = f"<urn:page:{page}>", {"WARC-Payload-Digest": f"sha256:{digest}"}
+            own, fields = f"<urn:page:{row}>", {"WARC-Payload-Digest": f"sha256:{digest}"}
+            if page is not None:
+                fields["Page-ID"] = page
             if url is not None:
                 fields["WARC-Target-URI"] = "%20".join(url.split())
             if first is None:
@@ -57,7 +60,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 blocks = [http]
                 fields |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{first}>"}
             for n, block in enumerate(blocks, 1):
-                part = {"WARC-Record-ID": own if n == 1 else f"<urn:page:{page}:{n}>"}
+                part = {"WARC-Record-ID": own if n == 1 else f"<urn:page:{row}:{n}>"}
                 if n > 1:
                     part |= {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": own}
                 if len(blocks) > 1:
@@ -75,14 +78,17 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     Of pages with equal payloads of ``SHORTEST_REVISIT`` bytes or more, the one
     with the smallest ``page_id`` is stored; the others become revisit records
-    that refer to it.  A NULL page is stored as an empty payload.
+    that refer to it.  A NULL page is stored as an empty payload.  Records are
+    named by stored row numbers and carry the ``page_id``, which may be NULL or
+    occur again: a page delivered twice is stored once and revisited once.
     """
     payload = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"), F.octet_length(payload).alias("n"))
-    copies = pages.where(F.col("n") >= SHORTEST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("times"))
-    pages = pages.join(copies.where("times > 1").drop("times"), "digest", "left")
-    first = F.when(F.col("first") != F.col("page_id"), F.col("first"))
-    records = pages.withColumn("first", first).mapInArrow(_records, "value string")
+    rows = Steps(pages.sparkSession, "archives").number(pages.select("page_id", "url", "html"))
+    rows = rows.withColumns({"digest": F.sha2(payload, 256), "n": F.octet_length(payload)})
+    place = F.struct(F.coalesce("page_id", F.lit(LAST)).alias("place"), ROW)
+    copies = rows.where(F.col("n") >= SHORTEST_REVISIT).groupBy("digest").agg(F.min(place).alias("least"), F.count("*").alias("times"))
+    rows = rows.join(copies.where("times > 1").select("digest", F.col(f"least.{ROW}").alias("first")), "digest", "left")
+    records = rows.withColumn("first", F.when(F.col("first") != F.col(ROW), F.col("first"))).mapInArrow(_records, "value string")
     records.write.options(lineSep=END, compression="gzip", maxRecordsPerFile=RECORDS).text(path)
 
 
@@ -106,16 +112,16 @@ def _parsed(data: bytes) -> Iterator[tuple]:
         head = {k.lower(): v for k, v in head.items()}
         start = end + 4
         stop = start + int(head["content-length"])
-        number, total = head.get("warc-segment-number"), head.get("warc-segment-total-length")
+        page, number, total = head.get("page-id"), head.get("warc-segment-number"), head.get("warc-segment-total-length")
         yield (
-            head["warc-record-id"], head["warc-type"], head.get("warc-target-uri"), head.get("warc-refers-to"),
+            head["warc-record-id"], head["warc-type"], page and int(page), head.get("warc-target-uri"), head.get("warc-refers-to"),
             head.get("warc-segment-origin-id"), number and int(number), total and int(total), data[start:stop],
         )
         at = data.find(b"WARC/", stop)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
+    types = [pa.string()] * 2 + [pa.int64()] + [pa.string()] * 3 + [pa.int32(), pa.int64(), pa.binary()]
     names = [c.split()[0] for c in RECORD.split(", ")]
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -166,24 +172,25 @@ def payload_of(blocks: list[bytes], total: int | None) -> bytes | None:
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         payloads = [payload_of(b, t) for b, t in zip(batch.column("blocks").to_pylist(), batch.column("total").to_pylist())]
-        yield batch.select(["record_id", "target"]).append_column("payload", pa.array(payloads, pa.binary()))
+        yield batch.select(["record_id", "page_id", "target"]).append_column("payload", pa.array(payloads, pa.binary()))
 
 
 def read_responses(records: DataFrame) -> DataFrame:
-    """Responses made whole: record_id, target and payload, NULL where segments are missing or damaged.
+    """Responses made whole: record_id, page_id, target and payload, NULL where segments are missing or damaged.
 
     Only segmented records are grouped; the others never leave their task.
     """
     first = F.col("type") == "response"
-    whole = records.where(first & F.col("segment").isNull()).select("record_id", "target", "total", F.array("block").alias("blocks"))
+    whole = records.where(first & F.col("segment").isNull()).select("record_id", "page_id", "target", "total", F.array("block").alias("blocks"))
     parts = records.where(F.col("segment").isNotNull()).withColumn("origin", F.coalesce("origin", "record_id"))
     joined = parts.groupBy("origin").agg(
+        F.max("page_id").alias("page_id"),
         F.max(F.when(first, F.col("target"))).alias("target"),
         F.coalesce(F.max("total"), F.lit(-1)).alias("total"),  # without a last segment the length can't be right
         F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),
     )
-    joined = joined.select(F.col("origin").alias("record_id"), "target", "total", F.col("parts.block").alias("blocks"))
-    return whole.union(joined).mapInArrow(_decode, "record_id string, target string, payload binary")
+    joined = joined.select(F.col("origin").alias("record_id"), "page_id", "target", "total", F.col("parts.block").alias("blocks"))
+    return whole.union(joined).mapInArrow(_decode, "record_id string, page_id long, target string, payload binary")
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,13 +200,9 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(documents_of(spark, folder, "pages"), path)
     records = read_records(spark, path)
     digest = F.sha2("payload", 256).alias("payload_digest")
-    stored = read_responses(records).select("record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), digest)
+    stored = read_responses(records).select("record_id", "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"), digest)
     stored = steps.store(stored, "responses")
-    again = records.where("type = 'revisit'").select(F.col("record_id").alias("own"), F.col("refers_to").alias("record_id"))
-
-    def page(column: str):
-        return F.regexp_extract(column, r"<urn:page:(-?\d+)", 1).cast("long")
-
-    responses = stored.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"))
-    revisits = again.join(stored, "record_id", "left").select(page("own"), "payload_bytes", "payload_digest", F.lit("revisit"), page("record_id"))
+    again = records.where("type = 'revisit'").select(F.col("page_id").alias("own"), F.col("refers_to").alias("record_id"))
+    responses = stored.select("page_id", "payload_bytes", "payload_digest", F.lit("response").alias("record_type"), F.lit(None).cast("long").alias("refers_to"))
+    revisits = again.join(stored, "record_id", "left").select("own", "payload_bytes", "payload_digest", F.lit("revisit"), "page_id")
     return responses.union(revisits)

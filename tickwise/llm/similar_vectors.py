@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
-from tickwise.llm.storage import Steps, documents_of
+from tickwise.llm.storage import ROW, Steps, documents_of
 
 LEAST_COSINE = 0.98
 PASSES, TOGETHER = 16, 4  # passes over every label, and how many share a shuffle
@@ -163,16 +163,8 @@ def _links_in_classes(classes: DataFrame, distinct: DataFrame, times: DataFrame)
     return counts.groupBy("first").agg(F.sum("others").alias("others"))
 
 
-def similar_vectors(vectors: DataFrame) -> DataFrame:
-    """Links and classes of vectors with equal labels and a cosine of at least 0.98.
-
-    Returns vec_id, n_links, component_id and kept (whether the vector stands
-    for its class).  Vectors that are NULL, zero, or hold NULL, NaN or infinite
-    components, and those without a label, link with nothing.  Equal vectors
-    are compared once and counted as often as they occur, so any number of
-    copies costs one row in each pass.
-    """
-    steps = Steps(vectors.sparkSession, "similar-vectors")
+def _links_and_classes(vectors: DataFrame, steps: Steps) -> DataFrame:
+    """For vectors with unique ids: vec_id, n_links and class, the smallest id that links lead to."""
     e = F.col("embedding")
     sound = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
     usable = vectors.where(e.isNotNull() & F.col("label").isNotNull() & sound)
@@ -187,10 +179,29 @@ def similar_vectors(vectors: DataFrame) -> DataFrame:
     classes = _classes(distinct, steps)
     linked = _links_in_classes(classes, distinct, times)
     known = member.join(linked, "first", "left").join(classes.withColumnRenamed("node", "first"), "first", "left")
-    known = known.select("vec_id", (F.col("times") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("component_id"))
+    known = known.select("vec_id", (F.col("times") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "first").alias("class"))
     result = vectors.select("vec_id").join(known, "vec_id", "left")
-    result = result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-    return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return result.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("class", "vec_id").alias("class"))
+
+
+def similar_vectors(vectors: DataFrame) -> DataFrame:
+    """Links and classes of vectors with equal labels and a cosine of at least 0.98.
+
+    Returns vec_id, n_links, component_id and kept (whether the vector stands
+    for its class).  Vectors that are NULL, zero, or hold NULL, NaN or infinite
+    components, and those without a label, link with nothing.  Equal vectors
+    are compared once and counted as often as they occur, so any number of
+    copies costs one row in each pass.  Rows that share an id, or have none,
+    count as vectors of their own.
+    """
+    steps = Steps(vectors.sparkSession, "similar-vectors")
+    numbered = steps.number(vectors.select("vec_id", "label", "embedding"))
+    found = _links_and_classes(numbered.select(F.col(ROW).alias("vec_id"), "label", "embedding"), steps)
+    named = numbered.select(ROW, "vec_id").join(found.withColumnRenamed("vec_id", ROW), ROW)
+    # A class is named after its smallest id.
+    least = named.groupBy("class").agg(F.min("vec_id").alias("component_id"))
+    result = named.join(least, "class").select("vec_id", "n_links", "component_id")
+    return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def near_copy_vectors(spark: SparkSession, folder: str) -> DataFrame:
