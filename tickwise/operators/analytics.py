@@ -414,3 +414,21 @@ def trend_detection(daily: DataFrame, as_of, short: int = 20, long: int = 50) ->
     agg = daily.groupBy("symbol").agg(mean_since(short).alias(f"ma_{short}"), mean_since(long).alias(f"ma_{long}"))
     up = F.coalesce(F.col(f"ma_{short}") > F.col(f"ma_{long}"), F.lit(False))
     return agg.withColumn("trend", F.when(up, "Uptrend").otherwise("Downtrend"))
+
+
+def monthly_returns(daily: DataFrame) -> DataFrame:
+    """Percent change from the last close of the month before to the last of the month; none without a close in both."""
+    months = daily.groupBy("symbol", F.trunc("date", "month").alias("month")).agg(F.max_by("daily_close", "date").alias("_last"))
+    series = series_window("month")
+    before = F.when(F.lag("month").over(series) == F.add_months("month", -1), F.lag("_last").over(series))
+    change = (F.try_divide(F.col("_last"), before) - 1) * 100
+    return months.select("symbol", "month", change.alias("return_pct")).where(F.col("return_pct").isNotNull())
+
+
+def sector_returns(monthly: DataFrame, sectors: DataFrame, benchmark: str) -> DataFrame:
+    """Per sector and month: its stocks with a return, their mean return, and the benchmark's."""
+    of_sector = monthly.join(sectors, "symbol").groupBy("sector", "month").agg(
+        F.count("*").alias("stocks"), F.avg("return_pct").alias("return_pct")
+    )
+    own = monthly.where(F.col("symbol") == benchmark).select("month", F.col("return_pct").alias("benchmark_pct"))
+    return of_sector.join(own, "month", "left").select("sector", "month", "stocks", "return_pct", "benchmark_pct")

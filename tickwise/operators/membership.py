@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.exprs import ntz
@@ -171,3 +171,35 @@ def membership_edits(members: DataFrame, index_names: DataFrame, now: dt.datetim
         F.lit(True).alias("is_active"),
     )
     return idx.unionByName(stocks)
+
+
+def members_by_page(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every member on every page of the three indices: index_symbol, page_id, symbol."""
+    parts = [constituents(pages, rule, parsed).select(F.lit(rule.index_symbol).alias("index_symbol"), "page_id", "symbol") for rule in RULES]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
+def membership_stays(members: DataFrame) -> DataFrame:
+    """When each stock joined and left each index, from the members found on each fetch date.
+
+    ``members`` has index_symbol, stock_symbol and date.  A stay is a run of
+    successive fetches of an index that all have the stock; it ends with the
+    index's next fetch, or not yet (NULL).
+    """
+    members = members.distinct()
+    in_index = Window.partitionBy("index_symbol").orderBy("date")  # a row for each fetch date of an index
+    fetches = members.select("index_symbol", "date").distinct()
+    fetches = fetches.select("index_symbol", "date", F.row_number().over(in_index).alias("_n"), F.lead("date").over(in_index).alias("_next"))
+    of_stock = Window.partitionBy("index_symbol", "stock_symbol").orderBy("date")
+    runs = members.join(fetches, ["index_symbol", "date"]).withColumn("_run", F.col("_n") - F.row_number().over(of_stock))
+    stays = runs.groupBy("index_symbol", "stock_symbol", "_run").agg(
+        F.min("date").alias("added_date"), F.max_by("_next", "date").alias("removed_date")
+    )
+    return stays.drop("_run")
+
+
+def latest_sectors(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The sector of each member of the composite index, from the latest page that lists it; blank ones are left out."""
+    found = constituents(pages, COMPOSITE, parsed).join(pages.select("page_id", "fetched_at"), "page_id")
+    latest = found.groupBy("symbol").agg(F.max_by(F.struct(_strip(F.col("sector")).alias("sector")), F.struct("fetched_at", "page_id")).alias("m"))
+    return latest.select("symbol", "m.sector").where("sector <> ''")

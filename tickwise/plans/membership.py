@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators import analytics as A
 from tickwise.operators import membership as M
 from tickwise.operators import registry as R
 from tickwise.operators.store import VersionedTable
@@ -94,3 +95,21 @@ def resolve_index_membership(spark: SparkSession, data_dir: str, now: dt.datetim
         "index_symbol", F.coalesce("members", F.lit(0)).cast("bigint").alias("members")
     )
     return report.withColumn("status", F.when(F.col("members") > 0, "success").otherwise("failed"))
+
+
+def index_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each stock joined and left each index, worked out from all fetched pages.
+
+    All pages of an index fetched on one day count as one fetch; a day whose
+    pages show no member is left out.
+    """
+    pages = _pages(spark, data_dir).where(F.col("fetched_at").isNotNull())
+    members = M.members_by_page(pages, parsed_pages(spark, pages)).join(pages.select("page_id", F.to_date("fetched_at").alias("date")), "page_id")
+    return M.membership_stays(members.select("index_symbol", F.col("symbol").alias("stock_symbol"), "date"))
+
+
+def sector_performance(spark: SparkSession, data_dir: str, benchmark: str = "^QXC") -> DataFrame:
+    """Monthly return of each sector of the composite index, the plain mean of its stocks, beside the benchmark's own."""
+    pages = _pages(spark, data_dir)
+    sectors = M.latest_sectors(pages, parsed_pages(spark, pages.where(F.col("index_symbol") == M.COMPOSITE.index_symbol)))
+    return A.sector_returns(A.monthly_returns(layers.daily(spark, data_dir)), sectors, benchmark)
