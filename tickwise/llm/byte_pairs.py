@@ -52,7 +52,9 @@ class Splitter:
 
     def __init__(self, stand_ins: dict[int, str] | None = None):
         self.stand_ins = _kinds_seen_otherwise() if stand_ins is None else stand_ins
-        self.odd = re.compile(f"[{''.join(map(chr, sorted(self.stand_ins)))}]" if self.stand_ins else r"(?!)")
+        # Rare characters beyond the first 65536 all count as odd: a search for thousands of single ones among them is slow.
+        near = "".join(re.escape(chr(c)) for c in sorted(self.stand_ins) if c < 0x10000)
+        self.odd = re.compile(f"[{near}\U00010000-\U0010ffff]")
         self.pieces = regex.compile(PIECES).findall
 
     def __call__(self, text: str) -> list[str]:
