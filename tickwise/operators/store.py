@@ -103,6 +103,57 @@ class VersionedTable:
                 self._made.remove(version)
 
 
+class DatedTable:
+    """A table stored by the date of its ``timestamp``, of which single dates are replaced.
+
+    As with prices, a write counts once a manifest names its folder.  It is meant for one
+    writer; a second one at the same time gets an error instead of undoing the first.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark, self.root, self.schema = spark, root, schema
+        self._made: set[str] = set()
+
+    def _manifest(self, version: int) -> str:
+        return os.path.join(self.root, "manifest", f"v={version:08d}")
+
+    def _version(self) -> int:
+        return max(_numbers(self.spark, os.path.join(self.root, "manifest")), default=0)
+
+    def _folders(self, version: int) -> dict[str, str]:
+        """The folder that holds each date with rows."""
+        return json.loads(read_text(self.spark, self._manifest(version))) if version else {}
+
+    def read(self, dates: list[str] | None = None) -> DataFrame:
+        held = self._folders(self._version())
+        paths = [os.path.join(self.root, "data", folder, f"date={date}") for date, folder in sorted(held.items()) if dates is None or date in dates]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+
+    def replace(self, dates: list[str], rows: DataFrame) -> None:
+        """Put ``rows``, all of them on ``dates``, in place of what these dates hold."""
+        version, folder = self._version(), uuid.uuid4().hex
+        columns = self.spark.createDataFrame([], self.schema).columns
+        rows = rows.select(*columns, F.date_format("timestamp", "yyyy-MM-dd").alias("date"))
+        path = os.path.join(self.root, "data", folder)
+        rows.hint("rebalance", "date").write.partitionBy("date").parquet(path)
+        self._made.add(folder)
+        written = {name[5:]: folder for name in names_in(self.spark, path) if name.startswith("date=")}
+        kept = {date: f for date, f in self._folders(version).items() if date not in dates}
+        if not publish_text(self.spark, self.root, self._manifest(version + 1), json.dumps(kept | written)):
+            raise RuntimeError(f"another writer changed {self.root} meanwhile")
+
+    def clean_up(self, keep: dt.timedelta = KEPT) -> None:
+        """Remove data that this object wrote and no version of the last ``keep`` names."""
+        limit = time.time() - keep.total_seconds()
+        published = _numbers(self.spark, os.path.join(self.root, "manifest"))
+        needed = {f for v in published if published.get(v + 1, limit) >= limit for f in self._folders(v).values()}
+        data = os.path.join(self.root, "data")
+        for folder, at in names_in(self.spark, data).items():
+            if folder in self._made and folder not in needed and at < limit:
+                remove_own(self.spark, os.path.join(data, folder))
+                self._made.remove(folder)
+
+
 class AppendLog:
     """An append-only table written one run at a time under ``run=<key>``.
 

@@ -1,4 +1,4 @@
-"""Momentum mart, stored trading signals, a test of crossover signals on history, and gaps to load again."""
+"""Momentum mart, stored trading signals, a test of crossover signals on history, volatility forecasts, and gaps to load again."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators import analytics as A
+from tickwise.operators import forecast as V
 from tickwise.operators import momentum as M
 from tickwise.operators import quality as Q
 from tickwise.operators import signals
@@ -37,6 +39,25 @@ def crossover_backtest(spark: SparkSession, data_dir: str, benchmark: str = BENC
     return M.crossover_trades(events, layers.close_only(spark, data_dir), benchmark)
 
 
+def volatility_forecast(spark: SparkSession, data_dir: str, split: dt.date = dt.date(2024, 1, 1), warehouse: Warehouse | None = None,
+                        train: bool = True) -> DataFrame:
+    """Each symbol's expected volatility over its next 20 trading days, for every date from ``split`` on, and what it came to.
+
+    The model learns from what was known before ``split`` and is stored as the
+    table ``volatility_model``; with ``train`` off, the stored one is used.
+    """
+    wh = warehouse or Warehouse.fresh(spark, "volatility")
+    # Training and forecasts both read the history: its windows are computed once.
+    history = wh.mart("volatility_history").write(V.volatility_history(A.daily_returns(layers.daily(spark, data_dir))))
+    models = wh.mart("volatility_model")
+    if train:
+        model = V.train_volatility(history, split)
+        models.write(spark.createDataFrame([(model.intercept, model.weights, model.trained_before)], V.VolatilityModel.SCHEMA))
+    model = V.VolatilityModel(**models.read().first().asDict())
+    later = history.where(F.col("date") >= F.lit(split))
+    return later.select("symbol", "date", model.forecast().alias("forecast_vol"), "actual_vol")
+
+
 def backfill_plan(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2025, 1, 1), benchmark: str = BENCHMARK) -> DataFrame:
     """Date ranges to request again, as active symbols lack their bars."""
     return Q.missing_ranges(layers.registry(spark, data_dir), layers.close_only(spark, data_dir), as_of, benchmark)
