@@ -107,9 +107,13 @@ class Encoder:
         """The encoding of two encoded strings side by side."""
         i, j = len(left) - 1, 1
         while True:
-            window = self.window(left[i:] + right[:j])
-            before = i == 0 or self.window(pair := (left[i - 1], window[0])) == pair
-            after = j == len(right) or self.window(pair := (window[-1], right[j])) == pair
+            ids = left[i:] + right[:j]
+            window = self.windows.get(ids) or self.window(ids)
+            if window == ids:
+                return left + right
+            # An outer token that has not changed fits its neighbour as before.
+            before = i == 0 or window[0] == left[i] or self.window(pair := (left[i - 1], window[0])) == pair
+            after = j == len(right) or window[-1] == right[j - 1] or self.window(pair := (window[-1], right[j])) == pair
             if before and after:
                 return left[:i] + window + right[j:]
             i -= not before
