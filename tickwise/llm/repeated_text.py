@@ -13,7 +13,7 @@ The corpus has no single suffix array here.  Instead:
 2.  Under each key a region equal to an earlier one is a repeat as a whole.
     The others, where repeats begin and end, go on with their bytes.
 3.  Those few regions are dealt by key, their suffixes are sorted, and the
-    previous smaller position in suffix order decides for each window.
+    previous and next smaller positions in suffix order decide for each window.
 """
 
 from __future__ import annotations
@@ -161,16 +161,8 @@ def _slices(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return take
 
 
-def previous_factors(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
-    """For each position in ``places``, whether its longest previous factor reaches ``length``.
-
-    ``places`` are positions in ``data`` in order of precedence, each with
-    ``length`` bytes after it.  Suffixes are sorted by prefix doubling as far as
-    ``length``; ties stand by precedence, so the neighbour before a suffix in
-    its run is the previous smaller position, and matches ``length`` bytes.
-    """
-    if not len(places):
-        return np.zeros(0, bool)
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """For each position with ``length`` bytes after it, the rank of these bytes: by prefix doubling, equal bytes get equal ranks."""
     rank = data.astype(np.uint64)
     width = 1
     while width < 8 and 2 * width <= length:  # the first bytes fit a number
@@ -181,11 +173,31 @@ def previous_factors(data: np.ndarray, places: np.ndarray, length: int) -> np.nd
         _, rank = np.unique(rank, return_inverse=True)
         rank = (rank[:-step].astype(np.uint64) << np.uint64(32)) | rank[step:].astype(np.uint64)
         width += step
-    own = rank[places]
-    order = np.argsort(own, kind="stable")
-    found = np.zeros(len(places), bool)
-    found[order[1:]] = own[order[1:]] == own[order[:-1]]
-    return found
+    return rank
+
+
+def previous_factors(data: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """For each position in ``places``, its longest previous factor as far as it matters: ``length``, or 0 if it is shorter.
+
+    ``places`` are positions in ``data`` in order of precedence, each with
+    ``length`` bytes after it.  The longest match of a suffix with an earlier one
+    is with the previous or the next smaller position in suffix order.  It
+    reaches ``length`` if that neighbour stands in the same run of suffixes whose
+    first ``length`` bytes are equal.
+    """
+    if not len(places):
+        return np.zeros(0, np.int64)
+    rank = suffix_ranks(data, length)[places]
+    order = np.argsort(rank)
+    run = np.cumsum(np.concatenate([[0], rank[order[1:]] != rank[order[:-1]]]))
+    # Each run lies below those before it and above those after it, so that a minimum never looks beyond its own.
+    below, above = order - run * len(places), order + run * len(places)
+    matched = np.zeros(len(places), bool)
+    matched[1:] = np.minimum.accumulate(below)[:-1] < below[1:]  # a previous smaller position
+    matched[:-1] |= np.minimum.accumulate(above[::-1])[::-1][1:] < above[:-1]  # a next smaller position
+    factors = np.zeros(len(places), np.int64)
+    factors[order[matched]] = length
+    return factors
 
 
 def _sorted_suffixes(length: int, limit: int = 1 << 20) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -198,7 +210,7 @@ def _sorted_suffixes(length: int, limit: int = 1 << 20) -> Callable[[Iterator[pa
         n = sizes - length + 1
         region = np.repeat(np.arange(len(parts)), n)
         shift = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        found = previous_factors(data, base[region] + shift, length)
+        found = previous_factors(data, base[region] + shift, length) >= length
         # Join the windows found into runs.
         edge = np.flatnonzero(np.diff(np.concatenate([[0], found.astype(np.int8), [0]])))
         at, to = edge[::2], edge[1::2]
