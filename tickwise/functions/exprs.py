@@ -35,6 +35,8 @@ def volume_to_long(c: Column | str) -> Column:
 # Whether rounding absorbs floating-point noise (decimal intent, the default)
 # or rounds the binary value exactly as stored.
 NOISE_ALLOWANCE = True
+NOISE = 1e-12  # as a share of the value: sums over hundreds of prices differ by less
+LEAST_NOISE = 1e-9  # in units of the last digit: small differences of large prices carry the noise of these
 
 
 def round_half_away(c: Column | str, digits: int) -> Column:
@@ -49,7 +51,7 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     c = col_of(c)
     scale = float(10 ** digits)
     scaled = F.abs(c) * F.lit(scale)
-    excess = F.lit(1e-6) if NOISE_ALLOWANCE else F.lit(0.0)
+    excess = scaled * F.lit(NOISE) + F.lit(LEAST_NOISE) if NOISE_ALLOWANCE else F.lit(0.0)
     rounded = F.signum(c) * F.floor(scaled + F.lit(0.5) + excess) / F.lit(scale)
     return F.when(F.rint(c) == c, c).otherwise(rounded) + F.lit(0.0)
 

@@ -16,7 +16,7 @@ def rnd(expr: str, digits: int) -> str:
     """Half-away-from-zero rounding with the same noise allowance as the Spark helper."""
     scale = f"{10 ** digits}.0"
     scaled = f"(abs({expr}) * {scale})"
-    excess = "1e-6" if exprs.NOISE_ALLOWANCE else "0.0"
+    excess = f"{scaled} * {exprs.NOISE} + {exprs.LEAST_NOISE}" if exprs.NOISE_ALLOWANCE else "0.0"
     return f"(sign({expr}) * floor({scaled} + 0.5 + {excess}) / {scale} + 0.0)"
 
 
