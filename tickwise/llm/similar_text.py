@@ -14,6 +14,7 @@ of the difference, and then exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ WORDS = 5
 COUNTERS, PARTS = 1 << 20, 64  # shingle counts kept by hash: 4 MB at any corpus size
 SKETCH_BITS = 2048
 PRUNED = 2  # times that sets with too few shared blocks are left out
+SHARES = 3  # keys are sorted in so many turns, as all at once take up to three times the disk space of the texts
 TILE = 2_000  # sets compared with each other at once
 
 PROFILE = f"doc_id long, {ROW} long, set_id long, n_shingles long, part int, counts binary"
@@ -113,10 +115,11 @@ def _bands(size: int) -> list[int]:
     return sorted({own, lower})
 
 
-def _block_keys(counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _block_keys(counts, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The blocks under which each set is looked for: as many of its rarest as a partner may miss, and a quarter more.
 
     Partners share at least this quarter of the smaller set; ``need`` is what that comes to at least.
+    Of the keys, those of one of the ``SHARES`` are given out; equal keys are in the same share.
     """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +139,8 @@ def _block_keys(counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
                     parity = mix(np.bitwise_xor.reduceat(shingles, start) + np.uint64(band))
                     rarest = np.lexsort((parity, np.minimum.reduceat(common, start)))
                     # Sets of sizes a <= b with similarity 3/4 differ in at most (a + b) / 7 <= a / 3 shingles.
-                    keys.append(parity[rarest[: n // 3 + max(1, n // 4)]])
+                    found = parity[rarest[: n // 3 + max(1, n // 4)]]
+                    keys.append(found[found % np.uint64(SHARES) == share])
                     sets.append(np.full(len(keys[-1]), own))
                     needs.append(np.full(len(keys[-1]), max(1, 3 * n // 4 // 4), np.int32))
             if keys:
@@ -250,12 +254,18 @@ def _classes(docs: DataFrame, steps: Steps) -> DataFrame:
     texts = docs.select("doc_id", ROW, "text")
     profile = steps.store(texts.mapInArrow(_profile, PROFILE), "profile")
     counts = spark.sparkContext.broadcast(shingle_counts(profile))
-    rows = texts.select("text").mapInArrow(_block_keys(counts), "key long, set_id long, need int")
-    for turn in range(PRUNED):
-        shared = rows.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, rows.schema)
-        shared = steps.store(shared, f"shared-{turn}")
-        strong = shared.groupBy("set_id").agg(F.count("*").alias("n"), F.max("need").alias("least")).where("n >= least")
-        rows = shared.join(strong.select("set_id"), "set_id").select("key", "set_id", "need")
+
+    def shared(keys: DataFrame, name: str) -> DataFrame:
+        return steps.store(keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_shared, keys.schema), name)
+
+    def strong(rows: DataFrame) -> DataFrame:
+        sets = rows.groupBy("set_id").agg(F.count("*").alias("n"), F.max("need").alias("least")).where("n >= least")
+        return rows.join(sets.select("set_id"), "set_id").select("key", "set_id", "need")
+
+    shares = [texts.select("text").mapInArrow(_block_keys(counts, i), "key long, set_id long, need int") for i in range(SHARES)]
+    rows = strong(reduce(DataFrame.union, [shared(keys, f"shared-0-{i}") for i, keys in enumerate(shares)]))
+    for turn in range(1, PRUNED):
+        rows = strong(shared(rows, f"shared-{turn}"))
     edges = rows.select("key", "set_id").repartition("key").sortWithinPartitions("key").mapInArrow(_neighbours, "a long, b long").distinct()
     groups = components(edges, steps, "candidates")
 
