@@ -86,3 +86,14 @@ def test_generate_answers_keeps_context_and_model(spark, data_dir):
         r = out[(p.conv_id, p.turn)]
         assert r.model == "echo" and r.data_context == p.messages[0].content
         assert r.response == "echo: " + p.messages[-1].content[:20]
+
+
+def test_general_text_joins_after_the_shuffles(spark):
+    """Chat turns and blocks made up for the test."""
+    turns = spark.createDataFrame([(1, 0, "user", "any news"), (1, 1, "user", "and AAA")], "conv_id long, turn int, role string, text string")
+    mentions = spark.createDataFrame([(1, 1, "AAA")], "conv_id long, turn int, symbol string")
+    blocks = spark.createDataFrame([("price", "AAA", "bars"), ("snapshot", None, "all"), ("ranges", None, "wide")], "kind string, symbol string, block string")
+    contexts = C.retrieve_context(C.questions(turns), mentions, blocks, with_general=False)
+    assert {r.turn: r.context for r in contexts.collect()} == {0: None, 1: "bars"}
+    prompts = C.assemble_prompts(turns, contexts, general=C.general_context(blocks)).collect()
+    assert {r.turn: r.messages[0].content for r in prompts} == {0: C.SYSTEM_PREFIX + "all\n\nwide", 1: C.SYSTEM_PREFIX + "bars"}

@@ -156,9 +156,23 @@ def context_blocks(prices: DataFrame, indicators: DataFrame, snapshot: DataFrame
     return per_symbol.unionByName(whole)
 
 
-def retrieve_context(questions_df: DataFrame, mentions: DataFrame, blocks: DataFrame) -> DataFrame:
+def general_context(blocks: DataFrame) -> Column:
+    """The snapshot and ranges blocks, for questions that mention no symbol; it grows with the number of symbols."""
+    text = F.concat_ws(
+        "\n\n",
+        blocks.where(F.col("kind") == "snapshot").select("block").scalar(),
+        blocks.where(F.col("kind") == "ranges").select("block").scalar(),
+    )
+    return F.when(text == "", F.lit(NO_DATA)).otherwise(text)
+
+
+def retrieve_context(questions_df: DataFrame, mentions: DataFrame, blocks: DataFrame, with_general: bool = True) -> DataFrame:
     """Per question: its mentioned symbols' price and indicator blocks (symbol order), else the
-    snapshot and ranges blocks; blocks joined by a blank line; a fixed message when none exist."""
+    snapshot and ranges blocks; blocks joined by a blank line; a fixed message when none exist.
+
+    Without ``with_general``, questions that mention no symbol have a NULL context, so
+    that a further join need not move the same long text for each of them.
+    """
     kind_order = F.when(F.col("kind") == "price", 0).otherwise(1)
     per_symbol = blocks.where(F.col("kind").isin("price", "indicators")).select(
         "symbol", kind_order.alias("_ko"), "block"
@@ -171,31 +185,31 @@ def retrieve_context(questions_df: DataFrame, mentions: DataFrame, blocks: DataF
         ).alias("_blocks"),
     )
     mentioned_text = F.array_join(F.transform("_blocks", lambda b: b["block"]), "\n\n")
-    general = F.concat_ws(
-        "\n\n",
-        blocks.where(F.col("kind") == "snapshot").select("block").scalar(),
-        blocks.where(F.col("kind") == "ranges").select("block").scalar(),
-    )
+    general = general_context(blocks) if with_general else F.lit(None).cast("string")
     rows = questions_df.select("conv_id", "turn").join(grouped, ["conv_id", "turn"], "left")
-    text = F.when(F.coalesce(F.col("mentioned"), F.lit(0)) > 0, mentioned_text).otherwise(general)
+    found_text = F.when(mentioned_text == "", F.lit(NO_DATA)).otherwise(mentioned_text)
     return rows.select(
         "conv_id",
         "turn",
         F.coalesce("mentioned", F.lit(0)).cast("int").alias("mentioned"),
-        F.when(F.coalesce(text, F.lit("")) == "", F.lit(NO_DATA)).otherwise(text).alias("context"),
+        F.when(F.col("mentioned") > 0, found_text).otherwise(general).alias("context"),
     )
 
 
-def assemble_prompts(turns: DataFrame, contexts: DataFrame, history: int = 6) -> DataFrame:
+def assemble_prompts(turns: DataFrame, contexts: DataFrame, history: int = 6, general: Column | None = None) -> DataFrame:
     """Per question: a system message holding its context, the last ``history`` earlier
-    user/assistant messages in turn order, then the question itself."""
+    user/assistant messages in turn order, then the question itself.
+
+    ``general`` is the text of questions whose context is NULL; it is put in after all shuffles.
+    """
+    context = F.col("context") if general is None else F.coalesce("context", general)
     convo = turns.where(F.col("role").isin("user", "assistant")).dropDuplicates(["conv_id", "turn"])
     w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(-history, -1)
     with_hist = convo.withColumn(
         "_hist", F.collect_list(F.struct(F.col("role"), F.col("text").alias("content"))).over(w)
     ).where(F.col("role") == "user")
     rows = with_hist.join(contexts, ["conv_id", "turn"])
-    system = F.array(F.struct(F.lit("system").alias("role"), F.concat(F.lit(SYSTEM_PREFIX), F.col("context")).alias("content")))
+    system = F.array(F.struct(F.lit("system").alias("role"), F.concat(F.lit(SYSTEM_PREFIX), context).alias("content")))
     question = F.array(F.struct(F.lit("user").alias("role"), F.col("text").alias("content")))
     return rows.select(
         "conv_id",

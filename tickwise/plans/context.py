@@ -60,14 +60,16 @@ def stored_blocks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return write_table(blocks, os.path.join(work, "blocks"))
 
 
-def retrieve_context(spark: SparkSession, data_dir: str, n: int = 10, blocks: DataFrame | None = None) -> DataFrame:
+def retrieve_context(spark: SparkSession, data_dir: str, n: int = 10, blocks: DataFrame | None = None,
+                     with_general: bool = True) -> DataFrame:
     blocks = blocks if blocks is not None else stored_blocks(spark, data_dir, n)
-    return C.retrieve_context(_questions(spark, data_dir), symbol_mentions(spark, data_dir), blocks)
+    return C.retrieve_context(_questions(spark, data_dir), symbol_mentions(spark, data_dir), blocks, with_general)
 
 
 def assemble_prompts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    contexts = retrieve_context(spark, data_dir, n)
-    return C.assemble_prompts(read_table(spark, data_dir, "chat_turns"), contexts)
+    blocks = stored_blocks(spark, data_dir, n)
+    contexts = retrieve_context(spark, data_dir, n, blocks, with_general=False)
+    return C.assemble_prompts(read_table(spark, data_dir, "chat_turns"), contexts, general=C.general_context(blocks))
 
 
 # Reference SQL (DuckDB) for the jobs above with their defaults.
