@@ -296,3 +296,17 @@ def test_jdbc_read_is_split_on_the_partition_column():
         scan_warehouse(Session(), table="t", jdbc_url="jdbc:x", partition_column="id")
     with pytest.raises(ValueError):
         scan_warehouse(Session(), table="t", query="q")
+
+
+def test_a_download_becomes_one_batch_of_bars():
+    """A download made up for the test: two tickers, one value missing as text."""
+    import pyarrow as pa
+
+    from tickwise.sources import feeds
+
+    content = ",AAA,AAA,B.B\n,Open,Close,Close\n2024-01-02,1.5,NA,\n2024-01-03 09:30:00,,2.5,3.5\n"
+    downloads = pa.record_batch([pa.array([7]), pa.array([content]), pa.nulls(1, pa.list_(pa.string()))], ["batch_id", "content", "tickers"])
+    (bars,) = feeds._long_bars([downloads])
+    got = [(r["symbol"], r["timestamp"], r["open"], r["close"]) for r in bars.to_pylist()]
+    first, second = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3, 9, 30)
+    assert got == [("AAA", first, 1.5, None), ("AAA", second, None, 2.5), ("B.B", second, None, 3.5)]

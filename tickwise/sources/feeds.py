@@ -8,11 +8,14 @@ are skipped.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import io
+import math
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +84,7 @@ def scan_intraday_bars(spark: SparkSession, path: str, start=dt.datetime(2024, 1
 
 
 VENDOR_FIELDS = {"open": "Open", "high": "High", "low": "Low", "close": "Close", "volume": "Volume"}
+MISSING = {"", "NA", "N/A", "<NA>", "null", "NULL", "None"}  # texts of downloads that stand for no value, besides NaN
 
 
 def unpivot_symbols(wide: DataFrame, tickers: list[str], time_col: str = "timestamp") -> DataFrame:
@@ -105,19 +109,27 @@ def unpivot_symbols(wide: DataFrame, tickers: list[str], time_col: str = "timest
     return long.where(has_value).select("symbol", time_col, *VENDOR_FIELDS)
 
 
-def _long_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for downloads in frames:
-        for batch_id, content, asked in downloads[["batch_id", "content", "tickers"]].itertuples(index=False):
-            names = pd.read_csv(io.StringIO(content), header=None, nrows=2, dtype=str, keep_default_na=False).to_numpy()
-            values = pd.read_csv(io.StringIO(content), header=None, skiprows=2, names=range(names.shape[1]), float_precision="round_trip")
-            times = pd.to_datetime(values[0])
+def _long_bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for batch_id, content, asked in zip(*(column.to_pylist() for column in batch.columns)):
+            lines = csv.reader(io.StringIO(content))
+            tickers, fields = next(lines), next(lines)
+            lines = [line for line in lines if line]
             places: dict[str, dict[str, int]] = {}
-            for place, (ticker, field) in enumerate(zip(*names[:, 1:]), 1):
+            for place, (ticker, field) in enumerate(zip(tickers[1:], fields[1:])):
                 places.setdefault(ticker, {})[field] = place
-            for ticker in places if asked is None else sorted(set(asked) & places.keys()):
-                own = {k: values[places[ticker][v]] if v in places[ticker] else None for k, v in VENDOR_FIELDS.items()}
-                bars = pd.DataFrame({"batch_id": batch_id, "symbol": ticker, "timestamp": times, **own})
-                yield bars[bars[list(own)].notna().any(axis=1)]
+            wanted = list(places) if asked is None else sorted(set(asked) & places.keys())
+            times = np.array([line[0] for line in lines], "datetime64[us]")
+            # A last column without values stands in for fields that a ticker lacks.
+            values = np.array([[math.nan if x in MISSING else float(x) for x in (*line[1:], "")] for line in lines]).reshape(len(lines), -1)
+            columns = np.array([[places[t].get(v, -1) for v in VENDOR_FIELDS.values()] for t in wanted], int).reshape(-1, len(VENDOR_FIELDS))
+            bars = values[:, columns].swapaxes(0, 1).reshape(-1, len(VENDOR_FIELDS))
+            known = np.flatnonzero(~np.isnan(bars).all(axis=1))
+            ticker, time = np.divmod(known, max(1, len(times)))
+            symbols = pa.array(wanted, pa.string()).take(pa.array(ticker))
+            own = [pa.array(column, from_pandas=True) for column in bars[known].T]
+            ids = pa.array([batch_id], pa.int64()).take(pa.array(np.zeros(len(known), int)))
+            yield pa.record_batch([ids, symbols, pa.array(times[time]), *own], ["batch_id", "symbol", "timestamp", *VENDOR_FIELDS])
 
 
 def unpivot_downloads(downloads: DataFrame) -> DataFrame:
@@ -130,4 +142,4 @@ def unpivot_downloads(downloads: DataFrame) -> DataFrame:
     lies, so no task needs to know the symbols of the others.
     """
     schema = "batch_id long, symbol string, timestamp timestamp_ntz, open double, high double, low double, close double, volume double"
-    return downloads.select("batch_id", "content", "tickers").mapInPandas(_long_frames, schema)
+    return downloads.select("batch_id", "content", "tickers").mapInArrow(_long_bars, schema)
