@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same, duck_for, rows_of
 from tickwise.operators import momentum as M
+from tickwise.plans import layers
 from tickwise.plans import trading as T
 from tickwise.plans.warehouse import Warehouse
 
@@ -39,3 +40,9 @@ def test_storing_signals_again_adds_no_rows(spark, small_dir):
     first = rows_of(T.trading_signals(spark, small_dir, wh).collect())
     T.trading_signals(spark, small_dir, wh)
     assert sorted(map(str, first)) == sorted(map(str, rows_of(wh.mart("trading_signals").read().collect())))
+
+
+def test_series_are_sorted_in_small_parts(spark, data_dir):
+    spark.conf.set(layers.PART_BYTES, "64m")
+    layers.close_only(spark, data_dir)
+    assert int(spark.conf.get(layers.PART_BYTES)) <= 4 << 20
