@@ -121,7 +121,7 @@ def _long_bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = list(places) if asked is None else sorted(set(asked) & places.keys())
             times = np.array([line[0] for line in lines], "datetime64[us]")
             # A last column without values stands in for fields that a ticker lacks.
-            values = np.array([[math.nan if x in MISSING else float(x) for x in (*line[1:], "")] for line in lines]).reshape(len(lines), -1)
+            values = np.array([[math.nan if x in MISSING else float(x) for x in (*line[1:], "")] for line in lines]).reshape(len(lines), len(tickers))
             columns = np.array([[places[t].get(v, -1) for v in VENDOR_FIELDS.values()] for t in wanted], int).reshape(-1, len(VENDOR_FIELDS))
             bars = values[:, columns].swapaxes(0, 1).reshape(-1, len(VENDOR_FIELDS))
             known = np.flatnonzero(~np.isnan(bars).all(axis=1))
