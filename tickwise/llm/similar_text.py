@@ -6,9 +6,11 @@ have shingles that only one of them holds, so sets similar enough must agree
 in many blocks even among those that each set lists first in a common order.
 Joining these finds every pair.  Rare blocks come first in the order, and sets
 that agree with others in too few blocks are left out, so that widespread
-passages bring nothing together by themselves.  What meets is compared by a
-parity sketch of one bit per shingle, whose Hamming distance is a lower bound
-of the difference, and then exactly.
+passages bring nothing together by themselves.  The sets left over must also
+agree in a quarter of their runs of three shingles, so that groups stay small in
+large corpora, where chains of single shared blocks would join most texts.  What
+meets is compared by a parity sketch of one bit per shingle, whose Hamming
+distance is a lower bound of the difference, and then exactly.
 """
 
 from __future__ import annotations
@@ -149,6 +151,28 @@ def _block_keys(counts, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     return keys
 
 
+def _run_keys(share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each set's runs of three shingles that follow each other by hash; after the last comes the first again.
+
+    Sets of similarity 3/4 differ in at most a quarter of the shingles that
+    either has.  Each of these breaks at most three runs, so a quarter stays whole.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(fold_case=True)
+        for batch in batches:
+            own, keys, sets, needs = batch.column("set_id").to_numpy(), [], [], []
+            for row, shingles in shingle_sets(hasher, batch.column("text")):
+                run = mix(shingles + mix(np.roll(shingles, -1) + mix(np.roll(shingles, -2))))
+                keys.append(run[run % np.uint64(SHARES) == share])
+                sets.append(np.full(len(keys[-1]), own[row]))
+                needs.append(np.full(len(keys[-1]), (len(shingles) + 3) // 4, np.int32))
+            if keys:
+                yield pa.record_batch([np.concatenate(keys).view(np.int64), np.concatenate(sets), np.concatenate(needs)], ["key", "set_id", "need"])
+
+    return keys
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by key and set: one row for each set of a key, for keys that several sets have."""
     names, last, held = ["key", "set_id", "need"], None, None
@@ -262,26 +286,32 @@ def _classes(docs: DataFrame, steps: Steps) -> DataFrame:
         sets = rows.groupBy("set_id").agg(F.count("*").alias("n"), F.max("need").alias("least")).where("n >= least")
         return rows.join(sets.select("set_id"), "set_id").select("key", "set_id", "need")
 
-    shares = [texts.select("text").mapInArrow(_block_keys(counts, i), "key long, set_id long, need int") for i in range(SHARES)]
-    rows = strong(reduce(DataFrame.union, [shared(keys, f"shared-0-{i}") for i, keys in enumerate(shares)]))
+    def agreeing(rows: DataFrame, keys_of: Callable, name: str) -> DataFrame:
+        shares = [rows.mapInArrow(keys_of(i), "key long, set_id long, need int") for i in range(SHARES)]
+        return strong(reduce(DataFrame.union, [shared(keys, f"{name}-{i}") for i, keys in enumerate(shares)]))
+
+    rows = agreeing(texts.select("text"), lambda i: _block_keys(counts, i), "shared-0")
     for turn in range(1, PRUNED):
         rows = strong(shared(rows, f"shared-{turn}"))
+    met = rows.select("set_id").distinct()
+    profile = profile.where("part is null").select("doc_id", ROW, "set_id", "n_shingles")
+    first = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min(ROW).alias(ROW))
+    texts = steps.store(texts.select(ROW, "text").join(first.join(met, "set_id"), ROW).select("set_id", "text"), "met")
+    rows = agreeing(texts, _run_keys, "runs")
     edges = rows.select("key", "set_id").repartition("key").sortWithinPartitions("key").mapInArrow(_neighbours, "a long, b long").distinct()
     groups = components(edges, steps, "candidates")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     own = F.pmod(F.xxhash64("set_id"), F.col("tiles"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    profile = profile.where("part is null").select("doc_id", ROW, "set_id", "n_shingles")
-    first = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min(ROW).alias(ROW))
     members = (
-        first.join(groups.withColumnRenamed("node", "set_id"), "set_id")
+        groups.withColumnRenamed("node", "set_id")
         .join(sizes, "component")
-        .select(ROW, "set_id", "component", own.alias("own"), other.alias("other"))
-        .select(ROW, "set_id", "component", F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
+        .select("set_id", "component", own.alias("own"), other.alias("other"))
+        .select("set_id", "component", F.concat_ws("-", F.least("own", "other"), F.greatest("own", "other")).alias("tile"))
     )
     compared = (
-        texts.join(members, ROW)
+        texts.join(members, "set_id")
         .repartition("component", "tile")
         .sortWithinPartitions("component", "tile")
         .mapInArrow(_compare, "a long, b long")
