@@ -46,3 +46,8 @@ def test_series_are_sorted_in_small_parts(spark, data_dir):
     spark.conf.set(layers.PART_BYTES, "64m")
     layers.close_only(spark, data_dir)
     assert int(spark.conf.get(layers.PART_BYTES)) <= 4 << 20
+
+
+def test_parts_of_the_series_grow_in_number_with_the_feed(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(layers, "PART_ROWS", layers.daily_feed(spark, data_dir).count() // 20)
+    assert layers.close_only(spark, data_dir).rdd.getNumPartitions() > 20
