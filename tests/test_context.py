@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from compare import assert_same
@@ -97,3 +99,13 @@ def test_general_text_joins_after_the_shuffles(spark):
     assert {r.turn: r.context for r in contexts.collect()} == {0: None, 1: "bars"}
     prompts = C.assemble_prompts(turns, contexts, general=C.general_context(blocks)).collect()
     assert {r.turn: r.messages[0].content for r in prompts} == {0: C.SYSTEM_PREFIX + "all\n\nwide", 1: C.SYSTEM_PREFIX + "bars"}
+
+
+def test_files_hold_the_general_context_once(spark, data_dir, tmp_path):
+    text = random.Random(1).randbytes(1_000_000).hex()
+    blocks = spark.createDataFrame([("snapshot", None, text)], "kind string, symbol string, block string")
+    contexts = X.retrieve_context(spark, data_dir, blocks=blocks)
+    contexts.coalesce(1).write.parquet(str(tmp_path / "contexts"))
+    written = spark.read.parquet(str(tmp_path / "contexts"))
+    assert written.where(written.context == text).count() > 3
+    assert sum(f.stat().st_size for f in (tmp_path / "contexts").glob("*.parquet")) < 2 * len(text)

@@ -15,6 +15,8 @@ from tickwise.plans.registry import active_symbols
 from tickwise.session import new_work_dir
 from tickwise.sources.tables import read_table
 
+DICTIONARY_BYTES = "parquet.dictionary.page.size"
+
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.questions(read_table(spark, data_dir, "chat_turns"))
@@ -62,6 +64,13 @@ def stored_blocks(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 def retrieve_context(spark: SparkSession, data_dir: str, n: int = 10, blocks: DataFrame | None = None,
                      with_general: bool = True) -> DataFrame:
+    """Each question's context.
+
+    Questions that mention no symbol share one text with lines for every symbol.
+    From here on Parquet files may keep 64 MB of different values of a column,
+    so that a file holds this text once instead of once for each question.
+    """
+    spark.conf.set(DICTIONARY_BYTES, str(64 << 20))
     blocks = blocks if blocks is not None else stored_blocks(spark, data_dir, n)
     return C.retrieve_context(_questions(spark, data_dir), symbol_mentions(spark, data_dir), blocks, with_general)
 
